@@ -1,9 +1,14 @@
 """Column expressions for recoding coded survey values.
 
-All functions return ``Column`` objects built from built-in Spark functions,
-so they stay inside whole-stage code generation.  Missing values follow the
-coded-data conventions of the study: a missing input gives a missing output,
-and codes listed as "missing" become NULL.
+Each recoding rule is built as Spark SQL expression text from its parameters
+(the ``*_sql`` functions) and turned into a ``Column`` with one ``F.expr``
+call.  Rules nest as text, so a whole recode is parsed once in the JVM rather
+than assembled from thousands of small client-side calls, and the result is a
+plain built-in expression that stays inside whole-stage code generation.
+
+Inputs are column names or SQL expressions.  Missing values follow the coded
+data's conventions: a missing input gives a missing output, and codes listed
+as "missing" become NULL.
 """
 
 from __future__ import annotations
@@ -14,136 +19,152 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def lit_sql(v) -> str:
+    """SQL literal text of a Python value."""
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, (int, float)):
+        return repr(v)
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def composite_key(*parts: Column | str, sep: str = "_", missing: str = "NA") -> Column:
+def _in_list(values: Iterable) -> str:
+    return ", ".join(lit_sql(v) for v in values)
+
+
+def composite_key_sql(*parts: str, sep: str = "_", missing: str = "NA") -> str:
+    inner = ", ".join(f"coalesce(CAST({p} AS STRING), {lit_sql(missing)})" for p in parts)
+    return f"concat_ws({lit_sql(sep)}, {inner})"
+
+
+def composite_key(*parts: str, sep: str = "_", missing: str = "NA") -> Column:
     """Join parts as decimal text with ``sep``; a NULL part is written ``missing``.
 
     ``concat_ws`` alone would skip NULL parts, which would make ``1_NA_2`` and
     ``1_2`` collide, so each part is coalesced first.
     """
-    return F.concat_ws(sep, *[F.coalesce(_col(p).cast("string"), F.lit(missing)) for p in parts])
+    return F.expr(composite_key_sql(*parts, sep=sep, missing=missing))
+
+
+def null_codes_sql(c: str, codes: Iterable[int]) -> str:
+    return f"CASE WHEN NOT ({c} IN ({_in_list(codes)})) THEN {c} END"
+
 
+def null_codes(c: str, codes: Iterable[int]) -> Column:
+    """Turn the listed codes into NULL; other values pass through, NULL stays NULL."""
+    return F.expr(null_codes_sql(c, codes))
 
-def null_codes(c: Column | str, codes: Iterable[int]) -> Column:
-    """Turn the listed codes into NULL; other values, NULL included, pass through."""
-    c = _col(c)
-    return F.when(~c.isin(list(codes)), c)
 
+def missing_code_sql(c: str, year: str, cutoff_year: int, old_codes: Iterable[int],
+                     new_codes: Iterable[int]) -> str:
+    """Whether ``c`` is a missing-value code under the rule of the row's year."""
+    return (f"CASE WHEN {year} <= {cutoff_year} THEN {c} IN ({_in_list(old_codes)}) "
+            f"ELSE {c} IN ({_in_list(new_codes)}) END")
 
-def versioned_null_codes(c: Column | str, year: Column | str, cutoff_year: int,
-                         old_codes: Iterable[int], new_codes: Iterable[int]) -> Column:
+
+def versioned_null_codes_sql(c: str, year: str, cutoff_year: int, old_codes: Iterable[int],
+                             new_codes: Iterable[int]) -> str:
+    return (f"CASE WHEN NOT ({missing_code_sql(c, year, cutoff_year, old_codes, new_codes)}) "
+            f"THEN {c} END")
+
+
+def versioned_null_codes(c: str, year: str, cutoff_year: int, old_codes: Iterable[int],
+                         new_codes: Iterable[int]) -> Column:
     """Null the codes that mean "missing" under the coding rule of each row's year.
 
     Years up to ``cutoff_year`` use ``old_codes``; later years use ``new_codes``.
     """
-    c, year = _col(c), _col(year)
-    is_missing = F.when(year <= cutoff_year, c.isin(list(old_codes))).otherwise(
-        c.isin(list(new_codes)))
-    return F.when(~is_missing, c)
+    return F.expr(versioned_null_codes_sql(c, year, cutoff_year, old_codes, new_codes))
 
 
-def missing_code_flag(c: Column | str, year: Column | str, cutoff_year: int,
-                      old_codes: Iterable[int], new_codes: Iterable[int]) -> Column:
-    """True when the value is a code that the year's rule marks as missing."""
-    c, year = _col(c), _col(year)
-    return F.coalesce(
-        F.when(year <= cutoff_year, c.isin(list(old_codes))).otherwise(c.isin(list(new_codes))),
-        F.lit(False))
+def missing_code_flag(c: str, year: str, cutoff_year: int, old_codes: Iterable[int],
+                      new_codes: Iterable[int]) -> Column:
+    """True when the value is a code that the year's rule marks as missing (false for NULL)."""
+    return F.expr(f"coalesce({missing_code_sql(c, year, cutoff_year, old_codes, new_codes)}, FALSE)")
 
 
-def scale_valid(c: Column | str, max_valid: int, divisor: float = 1.0) -> Column:
+def scale_valid(c: str, max_valid: int, divisor: float = 1.0) -> Column:
     """NULL for values above ``max_valid``; the rest divided by ``divisor``."""
-    c = _col(c)
-    return F.when(c <= max_valid, c / F.lit(divisor) if divisor != 1.0 else c)
+    body = c if divisor == 1.0 else f"{c} / {lit_sql(float(divisor))}"
+    return F.expr(f"CASE WHEN {c} <= {max_valid} THEN {body} END")
+
+
+def threshold_flag_sql(c: str, max_valid: int, minimum) -> str:
+    """``c >= minimum`` for valid values; NULL when ``c`` is NULL or above ``max_valid``."""
+    return f"CASE WHEN {c} <= {max_valid} THEN {c} >= {lit_sql(minimum)} END"
+
 
+def threshold_flag(c: str, max_valid: int, minimum) -> Column:
+    return F.expr(threshold_flag_sql(c, max_valid, minimum))
 
-def threshold_flag(c: Column | str, minimum: float) -> Column:
-    """``c >= minimum``; a missing measurement stays missing."""
-    return _col(c) >= minimum
 
+def label_codes_sql(c: str, labels: Sequence[tuple[int, object]]) -> str:
+    whens = " ".join(f"WHEN {c} = {lit_sql(code)} THEN {lit_sql(label)}" for code, label in labels)
+    return f"CASE {whens} END"
 
-def label_codes(c: Column | str, labels: Sequence[tuple[int, str]]) -> Column:
+
+def label_codes(c: str, labels: Sequence[tuple[int, object]]) -> Column:
     """Map codes to labels; unlisted codes and NULL become NULL."""
-    c = _col(c)
-    out = None
-    for code, label in labels:
-        out = (F.when(c == code, F.lit(label)) if out is None
-               else out.when(c == code, F.lit(label)))
-    return out
+    return F.expr(label_codes_sql(c, labels))
+
 
+def classify_ranges_sql(c: str, rules: Sequence[tuple[int, int, object]]) -> str:
+    whens = " ".join(f"WHEN {c} >= {lo} AND {c} <= {hi} THEN {lit_sql(label)}"
+                     for lo, hi, label in reversed(rules))
+    return f"CASE {whens} END"
 
-def classify_ranges(c: Column | str, rules: Sequence[tuple[int, int, str]]) -> Column:
+
+def classify_ranges(c: str, rules: Sequence[tuple[int, int, object]]) -> Column:
     """Map inclusive integer ranges to labels; when ranges overlap the last rule wins.
 
     Codes outside every range, and NULL, give NULL.
     """
-    c = _col(c)
-    out = None
-    for lo, hi, label in reversed(rules):
-        cond = (c >= lo) & (c <= hi)
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out
+    return F.expr(classify_ranges_sql(c, rules))
 
 
-def bin_left_closed(c: Column | str, breaks: Sequence[float], labels: Sequence[str]) -> Column:
-    """Labelled bins ``[b_i, b_{i+1})``; the last bin also includes its top edge."""
-    c = _col(c)
+def bin_left_closed_sql(c: str, breaks: Sequence[float], labels: Sequence[object]) -> str:
     if len(labels) != len(breaks) - 1:
         raise ValueError("need one label per bin")
-    out = None
+    whens = []
     for i, label in enumerate(labels):
-        lo, hi = breaks[i], breaks[i + 1]
-        cond = (c >= lo) & ((c <= hi) if i == len(labels) - 1 else (c < hi))
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out
+        top = "<=" if i == len(labels) - 1 else "<"
+        whens.append(f"WHEN {c} >= {breaks[i]} AND {c} {top} {breaks[i + 1]} THEN {lit_sql(label)}")
+    return f"CASE {' '.join(whens)} END"
 
 
-def bin_right_closed(c: Column | str, breaks: Sequence[float], labels: Sequence[str]) -> Column:
-    """Labelled bins ``(b_i, b_{i+1}]``; the first bin also includes its bottom edge."""
-    c = _col(c)
+def bin_left_closed(c: str, breaks: Sequence[float], labels: Sequence[object]) -> Column:
+    """Labelled bins ``[b_i, b_{i+1})``; the last bin also includes its top edge."""
+    return F.expr(bin_left_closed_sql(c, breaks, labels))
+
+
+def bin_right_closed_sql(c: str, breaks: Sequence[float], labels: Sequence[object]) -> str:
     if len(labels) != len(breaks) - 1:
         raise ValueError("need one label per bin")
-    out = None
+    whens = []
     for i, label in enumerate(labels):
-        lo, hi = breaks[i], breaks[i + 1]
-        cond = ((c >= lo) if i == 0 else (c > lo)) & (c <= hi)
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out
-
-
-def shift_left(c: Column, bits: Column | int) -> Column:
-    """``c << bits`` where ``bits`` may be a column."""
-    return F.call_function("shiftleft", c, bits if isinstance(bits, Column) else F.lit(bits))
+        bottom = ">=" if i == 0 else ">"
+        whens.append(f"WHEN {c} {bottom} {breaks[i]} AND {c} <= {breaks[i + 1]} THEN {lit_sql(label)}")
+    return f"CASE {' '.join(whens)} END"
 
 
-def shift_right(c: Column, bits: Column | int) -> Column:
-    """``c >> bits`` where ``bits`` may be a column."""
-    return F.call_function("shiftright", c, bits if isinstance(bits, Column) else F.lit(bits))
-
-
-def level_index(c: Column | str, levels: Sequence[str]) -> Column:
-    """1-based position of ``c`` in ``levels``; 0 when absent, NULL when ``c`` is NULL."""
-    return F.array_position(F.array(*[F.lit(v) for v in levels]), _col(c))
+def bin_right_closed(c: str, breaks: Sequence[float], labels: Sequence[object]) -> Column:
+    """Labelled bins ``(b_i, b_{i+1}]``; the first bin also includes its bottom edge."""
+    return F.expr(bin_right_closed_sql(c, breaks, labels))
 
 
-def category_bit(c: Column | str, categories: Sequence[str]) -> Column:
-    """A one-bit mask for the category's position in ``categories``; 0 for NULL or unknown."""
-    pos = level_index(c, categories)
-    return F.coalesce(F.when(pos > 0, shift_left(F.lit(1), (pos - 1).cast("int"))), F.lit(0))
+def mask_has_sql(mask: str, categories: Sequence[str], category: str) -> str:
+    return f"(({mask}) & {1 << list(categories).index(category)}) != 0"
 
 
-def mask_has(mask: Column | str, categories: Sequence[str], category: str) -> Column:
+def mask_has(mask: str, categories: Sequence[str], category: str) -> Column:
     """True when the bit of ``category`` is set in ``mask``."""
-    bit = 1 << list(categories).index(category)
-    return (_col(mask).bitwiseAND(F.lit(bit))) != 0
+    return F.expr(mask_has_sql(mask, categories, category))
 
 
-def mask_to_names(mask: Column | str, categories: Sequence[str]) -> Column:
+def mask_to_names(mask: str, categories: Sequence[str]) -> Column:
     """Sorted array of the category names whose bits are set in ``mask``."""
-    mask = _col(mask)
-    names = F.array(*[F.lit(v) for v in categories])
-    picked = F.filter(names, lambda name, i: shift_right(mask, i).bitwiseAND(F.lit(1)) == 1)
-    return F.array_sort(picked)
+    names = ", ".join(lit_sql(v) for v in categories)
+    return F.expr(f"array_sort(filter(array({names}), (name, i) -> "
+                  f"shiftright({mask}, i) & 1 = 1))")

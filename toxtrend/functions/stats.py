@@ -1,8 +1,8 @@
 """Statistical column expressions: rounding, Wald intervals and the normal tail.
 
-Spark has no ``erfc``; ``erfc_column`` evaluates it with a power series for
+Spark has no ``erfc``; ``erfc_sql`` evaluates it with a power series for
 small arguments and a continued fraction for large ones, both as higher-order
-array expressions that run in the JVM.  Its relative error is below 1e-12 on
+array expressions that run in the JVM.  Its relative error is below 1e-11 on
 the range the trend tests produce.
 """
 
@@ -20,70 +20,79 @@ _FRACTION_TERMS = 80
 _SWITCH = 2.5
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def round_half_even(c: str, digits: int) -> Column:
+    """Round to ``digits`` places, exact ties to even (6.25 gives 6.2)."""
+    return F.expr(f"bround(CAST({c} AS DOUBLE), {digits})")
 
 
-def round_half_even(c: Column | str, digits: int) -> Column:
-    """Round to ``digits`` places, exact ties to even (6.25 gives 6.2)."""
-    return F.bround(_col(c).cast("double"), digits)
+def percent_sql(x: str, n: str, digits: int = 1) -> str:
+    return f"bround(try_divide(100.0D * {x}, {n}), {digits})"
 
 
-def percent(x: Column | str, n: Column | str, digits: int = 1) -> Column:
+def percent(x: str, n: str, digits: int = 1) -> Column:
     """``100 * x / n`` rounded half to even; NULL when ``n`` is 0."""
-    return round_half_even(F.try_divide(F.lit(100.0) * _col(x), _col(n)), digits)
+    return F.expr(percent_sql(x, n, digits))
+
 
+def erfc_sql(x: str) -> str:
+    """SQL text of the complementary error function of a non-negative double ``x``.
 
-def erfc_column(x: Column | str) -> Column:
+    ``x`` should be a column name; it is referenced several times.
+    """
+    series = (
+        f"aggregate(sequence(1, {_SERIES_TERMS}), named_struct('term', {x}, 'total', {x}), "
+        f"(acc, k) -> named_struct('term', acc.term * (-{x} * {x}) / k, "
+        f"'total', acc.total + acc.term * (-{x} * {x}) / k / (2 * k + 1)), "
+        f"acc -> 1.0D - {2.0 / math.sqrt(math.pi)!r}D * acc.total)")
+    fraction = (
+        f"aggregate(sequence({_FRACTION_TERMS}, 1, -1), CAST({x} AS DOUBLE), "
+        f"(acc, k) -> {x} + (k / 2.0D) / acc, "
+        f"acc -> exp(-{x} * {x}) / {math.sqrt(math.pi)!r}D / acc)")
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} < {_SWITCH!r}D THEN {series} "
+            f"ELSE {fraction} END")
+
+
+def erfc_column(x: str) -> Column:
     """Complementary error function of a non-negative double column."""
-    x = _col(x).cast("double")
-    # erf(x) = 2/sqrt(pi) * sum_k (-1)^k x^(2k+1) / (k! (2k+1)); terms by recurrence.
-    series = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_SERIES_TERMS)),
-        F.struct(x.alias("term"), x.alias("total")),
-        lambda acc, k: F.struct(
-            (acc["term"] * (-1.0) * x * x / k).alias("term"),
-            (acc["total"] + acc["term"] * (-1.0) * x * x / k / (F.lit(2) * k + 1)).alias("total")),
-        lambda acc: F.lit(1.0) - F.lit(2.0 / math.sqrt(math.pi)) * acc["total"],
-    )
-    # erfc(x) = exp(-x^2)/sqrt(pi) / (x + (1/2)/(x + 1/(x + (3/2)/(x + ...)))), tail first.
-    fraction = F.aggregate(
-        F.sequence(F.lit(_FRACTION_TERMS), F.lit(1), F.lit(-1)),
-        x,
-        lambda acc, k: x + (k / 2.0) / acc,
-        lambda acc: F.exp(-x * x) / F.lit(math.sqrt(math.pi)) / acc,
-    )
-    return F.when(x.isNull(), None).when(x < _SWITCH, series).otherwise(fraction)
-
-
-def two_sided_p(z: Column | str) -> Column:
+    return F.expr(erfc_sql(x))
+
+
+def two_sided_p_sql(z: str) -> str:
+    """``erfc(|z| / sqrt 2)`` for a column name ``z``."""
+    u = f"(abs({z}) / {math.sqrt(2.0)!r}D)"
+    return erfc_sql(u)
+
+
+def two_sided_p(z: str) -> Column:
     """Two-sided normal p-value ``erfc(|z| / sqrt 2)``."""
-    return erfc_column(F.abs(_col(z)) / F.lit(math.sqrt(2.0)))
+    return F.expr(two_sided_p_sql(z))
 
 
-def shortest_decimal(c: Column | str) -> Column:
+def shortest_decimal_sql(v: str) -> str:
     """Text of a number with at most one decimal and no trailing ``.0``; -0 is ``0``.
 
     The value is rounded half to even first, so the formatter only sees a
     one-decimal value; adding 0.0 turns -0.0 into 0.0.
     """
-    v = F.bround(_col(c).cast("double"), 1) + F.lit(0.0)
-    text = F.regexp_replace(F.format_string("%.1f", v), r"\.0$", "")
-    return F.regexp_replace(text, r"^-0$", "0")
+    text = f"regexp_replace(format_string('%.1f', bround(CAST({v} AS DOUBLE), 1) + 0.0D), '\\\\.0$', '')"
+    return f"regexp_replace({text}, '^-0$', '0')"
+
+
+def wald_interval_sql(x: str, n: str, z_crit: float = 1.96) -> str:
+    p = f"try_divide(CAST({x} AS DOUBLE), CAST({n} AS DOUBLE))"
+    centre = f"bround({p} * 100.0D, 1)"
+    margin = f"(({z_crit!r}D * sqrt({p} * (1.0D - {p}) / {n})) * 100.0D)"
+    lower = f"bround({centre} - {margin}, 1)"
+    upper = f"bround({centre} + {margin}, 1)"
+    text = (f"concat({shortest_decimal_sql(centre)}, '% (', {shortest_decimal_sql(lower)}, "
+            f"'%, ', {shortest_decimal_sql(upper)}, '%)')")
+    return f"CASE WHEN {n} > 0 THEN {text} END"
 
 
-def wald_interval_text(x: Column | str, n: Column | str, z_crit: float = 1.96) -> Column:
+def wald_interval_text(x: str, n: str, z_crit: float = 1.96) -> Column:
     """``centre% (lower%, upper%)`` for a proportion ``x / n`` with a Wald interval.
 
     The centre is rounded to one place first and the bounds are built on that
     rounded centre, never clipped to 0-100.  NULL when ``n`` is 0.
     """
-    x, n = _col(x).cast("double"), _col(n).cast("double")
-    p = F.try_divide(x, n)
-    centre = F.bround(p * 100.0, 1)
-    margin = (F.lit(z_crit) * F.sqrt(p * (F.lit(1.0) - p) / n)) * 100.0
-    lower = F.bround(centre - margin, 1)
-    upper = F.bround(centre + margin, 1)
-    text = F.concat(shortest_decimal(centre), F.lit("% ("), shortest_decimal(lower),
-                    F.lit("%, "), shortest_decimal(upper), F.lit("%)"))
-    return F.when(n > 0, text)
+    return F.expr(wald_interval_sql(x, n, z_crit))

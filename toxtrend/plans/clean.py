@@ -11,7 +11,8 @@ Plan shape: the person rows are pre-aggregated per person key into two bit
 masks (the categories found, and the (sex, age group, alcohol) combinations
 seen), which is a fixed-width partial aggregate, so only one exchange on the
 person key is needed and a key that holds many repeated rows is combined on the
-map side.  Output rows are generated from the masks within that one stage.
+map side.  Output rows are generated from the masks within that one stage, and
+are distinct by construction, so no distinct step is needed.
 """
 
 from __future__ import annotations
@@ -20,105 +21,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxtrend.functions.recode import (
-    bin_left_closed, category_bit, classify_ranges, composite_key, label_codes,
-    mask_has, mask_to_names, null_codes, shift_left, shift_right, versioned_null_codes,
+    bin_left_closed_sql, classify_ranges_sql, composite_key_sql, label_codes_sql, lit_sql,
+    mask_has_sql, mask_to_names, null_codes_sql, threshold_flag_sql, versioned_null_codes_sql,
 )
 from toxtrend.study import CLEAN_COLUMNS, DRUG_SLOTS, PERSON_KEY, STUDY, StudyConfig
 
 
-def unique_id(cfg: StudyConfig = STUDY) -> Column:
-    """``st_case_veh_no_per_no_year`` with NULL parts written NA."""
-    return composite_key(*PERSON_KEY)
+# SQL text of the recoding rules -------------------------------------------------
 
-
-def within_hour(cfg: StudyConfig = STUDY) -> Column:
-    """True for deaths within an hour, NULL when hours (or the minutes it needs) are unknown."""
-    hrs = versioned_null_codes("lag_hrs", "year", cfg.recode_cutoff_year,
-                               cfg.lag_hrs_missing_old, cfg.lag_hrs_missing_new)
-    mins = null_codes("lag_mins", cfg.lag_mins_missing)
-    return (hrs < 1) | ((hrs == 1) & (mins == 0))
+def unique_id_sql() -> str:
+    """``st_case_veh_no_per_no_year`` with NULL parts written NA."""
+    return composite_key_sql(*PERSON_KEY)
 
 
-def cohort_filter(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
-    """Rows of fatally injured drivers in the study states who died within an hour.
+def lag_hours_sql(cfg: StudyConfig = STUDY) -> str:
+    return versioned_null_codes_sql("lag_hrs", "year", cfg.recode_cutoff_year,
+                                    cfg.lag_hrs_missing_old, cfg.lag_hrs_missing_new)
 
-    The driver, injury and state predicates are plain comparisons, so they reach
-    the Parquet scan as pushed filters.  A row whose one-hour test is unknown
-    is dropped.
-    """
-    return raw.filter(
-        (F.col("per_typ") == cfg.driver_code)
-        & (F.col("inj_sev") == cfg.fatal_code)
-        & F.col("state").isin(list(cfg.states))
-        & within_hour(cfg))
 
+def within_hour_sql(cfg: StudyConfig = STUDY) -> str:
+    """True for deaths within an hour; NULL when hours, or the minutes the test needs, are unknown."""
+    hrs = lag_hours_sql(cfg)
+    mins = null_codes_sql("lag_mins", cfg.lag_mins_missing)
+    return f"(({hrs}) < 1 OR (({hrs}) = 1 AND ({mins}) = 0))"
 
-def study_cohort(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
-    """The study cohort with its person key, one row per qualifying input row."""
-    return cohort_filter(raw, cfg).select(
-        unique_id(cfg).alias("unique_id"), "st_case", "veh_no", "per_no", "year", "state",
-        "received_at")
 
+def sex_label_sql(cfg: StudyConfig = STUDY) -> str:
+    return label_codes_sql("sex", cfg.sex_labels)
 
-def sex_label(cfg: StudyConfig = STUDY) -> Column:
-    return label_codes("sex", cfg.sex_labels)
 
+def age_sql(cfg: StudyConfig = STUDY) -> str:
+    return versioned_null_codes_sql("age", "year", cfg.recode_cutoff_year,
+                                    cfg.age_missing_old, cfg.age_missing_new)
 
-def recoded_age(cfg: StudyConfig = STUDY) -> Column:
-    return versioned_null_codes("age", "year", cfg.recode_cutoff_year,
-                                cfg.age_missing_old, cfg.age_missing_new)
 
+def age_group_sql(cfg: StudyConfig = STUDY, labels=None) -> str:
+    return bin_left_closed_sql(f"({age_sql(cfg)})", cfg.age_breaks,
+                               labels if labels is not None else cfg.age_labels)
 
-def age_group(age: Column, cfg: StudyConfig = STUDY) -> Column:
-    return bin_left_closed(age, cfg.age_breaks, cfg.age_labels)
 
-
-def alcohol_flag(cfg: StudyConfig = STUDY) -> Column:
+def alcohol_sql(cfg: StudyConfig = STUDY) -> str:
     """NULL when the blood alcohol code is missing or untested, else positive at the threshold."""
-    c = F.col("alc_res")
-    return F.when(c <= cfg.alc_res_max_valid, c >= cfg.alc_res_positive_min)
-
+    return threshold_flag_sql("alc_res", cfg.alc_res_max_valid, cfg.alc_res_positive_min)
 
-def drug_category(slot: str, cfg: StudyConfig = STUDY) -> Column:
-    return classify_ranges(slot, cfg.drug_rules)
 
-
-def recode_persons(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
-    """Cohort rows with sex and age labels, the alcohol flag and each slot's drug category."""
-    age = recoded_age(cfg)
-    return cohort_filter(raw, cfg).select(
-        unique_id(cfg).alias("unique_id"), "year",
-        sex_label(cfg).alias("sex"),
-        age.alias("age"),
-        age_group(age, cfg).alias("agecat"),
-        alcohol_flag(cfg).alias("alcohol"),
-        *[drug_category(s, cfg).alias(f"drug{i + 1}") for i, s in enumerate(DRUG_SLOTS)])
+def drug_category_sql(slot: str, cfg: StudyConfig = STUDY) -> str:
+    return classify_ranges_sql(slot, cfg.drug_rules)
 
 
-def _slot_mask(cfg: StudyConfig) -> Column:
-    """Bit mask of the categories found in one row's result slots."""
-    mask = F.lit(0)
-    for slot in DRUG_SLOTS:
-        mask = mask.bitwiseOR(category_bit(drug_category(slot, cfg), cfg.slot_categories))
-    return mask
-
-
-def person_masks(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
-    """Per person key: the category mask S, the variant mask V and the row count.
-
-    V has bit ``v`` set when a row had variant ``v`` of (sex, age group,
-    alcohol); see ``_variant_index``.  Both masks are merged with ``bit_or``,
-    which aggregates partially before the shuffle.
-    """
-    age = recoded_age(cfg)
-    rows = cohort_filter(raw, cfg).select(
-        *PERSON_KEY,
-        _slot_mask(cfg).alias("slot_mask"),
-        _variant_index(sex_label(cfg), age_group(age, cfg), alcohol_flag(cfg), cfg).alias("variant"))
-    return rows.groupBy(*PERSON_KEY).agg(
-        F.bit_or("slot_mask").alias("category_mask"),
-        F.bit_or(shift_left(F.lit(1).cast("long"), F.col("variant"))).alias("variant_mask"),
-        F.count(F.lit(1)).alias("n_rows"))
+def slot_mask_sql(cfg: StudyConfig = STUDY) -> str:
+    """Bit mask of the categories in a row's result slots; code ranges map straight to bits."""
+    cats = list(cfg.slot_categories)
+    bit_rules = [(lo, hi, 1 << cats.index(label)) for lo, hi, label in cfg.drug_rules]
+    return " | ".join(f"coalesce({classify_ranges_sql(s, bit_rules)}, 0)" for s in DRUG_SLOTS)
 
 
 def _levels(cfg: StudyConfig):
@@ -130,78 +85,116 @@ def _levels(cfg: StudyConfig):
     return sexes, ages, alcohol
 
 
-def _variant_index(sex: Column, agecat: Column, alcohol: Column, cfg: StudyConfig) -> Column:
-    """Index of the (sex, age group, alcohol) combination; NULL levels get the last slot."""
+def variant_index_sql(cfg: StudyConfig = STUDY) -> str:
+    """Index of a row's (sex, age group, alcohol) combination; a missing level takes the last slot."""
     sexes, ages, alcohol_levels = _levels(cfg)
+    sex_codes = [(code, i) for i, (code, _) in enumerate(cfg.sex_labels)]
+    sex_i = f"coalesce({label_codes_sql('sex', sex_codes)}, {len(sexes) - 1})"
+    age_i = f"coalesce({age_group_sql(cfg, list(range(len(ages) - 1)))}, {len(ages) - 1})"
+    alc = alcohol_sql(cfg)
+    alc_i = f"CASE WHEN {alc} THEN 0 WHEN NOT {alc} THEN 1 ELSE 2 END"
+    n_age, n_alc = len(ages), len(alcohol_levels)
+    return f"CAST({sex_i} * {n_age * n_alc} + {age_i} * {n_alc} + {alc_i} AS INT)"
 
-    def idx(c: Column, levels) -> Column:
-        known = [v for v in levels if v is not None]
-        pos = F.array_position(F.array(*[F.lit(v) for v in known]), c)
-        return F.coalesce(F.when(pos > 0, pos - 1), F.lit(len(known))).cast("int")
 
-    n_age, n_alc = len(ages), len(alcohol_levels)
-    return idx(sex, sexes) * (n_age * n_alc) + idx(agecat, ages) * n_alc + idx(alcohol, alcohol_levels)
+# Row-level plans -----------------------------------------------------------------
 
+def unique_id(cfg: StudyConfig = STUDY) -> Column:
+    return F.expr(unique_id_sql())
 
-def _variant_struct(v: Column, cfg: StudyConfig) -> dict[str, Column]:
-    sexes, ages, alcohol_levels = _levels(cfg)
-    n_age, n_alc = len(ages), len(alcohol_levels)
 
-    def pick(levels, i: Column, dtype: str) -> Column:
-        arr = F.array(*[F.lit(x).cast(dtype) for x in levels])
-        return F.element_at(arr, (i + 1).cast("int"))
+def cohort_filter(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
+    """Rows of fatally injured drivers in the study states who died within an hour.
 
-    return {
-        "sex": pick(sexes, F.floor(v / (n_age * n_alc)), "string"),
-        "agecat": pick(ages, F.floor(v / n_alc) % n_age, "string"),
-        "alcohol": pick(alcohol_levels, v % n_alc, "boolean"),
-    }
+    The driver, injury and state predicates are plain comparisons, so they reach
+    the Parquet scan as pushed filters.  A row whose one-hour test is unknown
+    is dropped.
+    """
+    return raw.filter(
+        f"per_typ = {cfg.driver_code} AND inj_sev = {cfg.fatal_code} "
+        f"AND state IN ({', '.join(str(s) for s in cfg.states)}) AND {within_hour_sql(cfg)}")
+
+
+def study_cohort(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
+    """The study cohort with its person key, one row per qualifying input row."""
+    return cohort_filter(raw, cfg).select(
+        unique_id(cfg).alias("unique_id"), "st_case", "veh_no", "per_no", "year", "state",
+        "received_at")
+
+
+def recode_persons(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
+    """Cohort rows with sex and age labels, the alcohol flag and each slot's drug category."""
+    return cohort_filter(raw, cfg).selectExpr(
+        f"{unique_id_sql()} AS unique_id", "year",
+        f"{sex_label_sql(cfg)} AS sex",
+        f"{age_sql(cfg)} AS age",
+        f"{age_group_sql(cfg)} AS agecat",
+        f"{alcohol_sql(cfg)} AS alcohol",
+        *[f"{drug_category_sql(s, cfg)} AS drug{i + 1}" for i, s in enumerate(DRUG_SLOTS)])
+
+
+def person_masks(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
+    """Per person key: the category mask S, the variant mask V and the row count.
+
+    V has bit ``v`` set when a row had variant ``v`` of (sex, age group,
+    alcohol); see ``variant_index_sql``.  Both masks are merged with
+    ``bit_or``, which aggregates partially before the shuffle.
+    """
+    rows = cohort_filter(raw, cfg).selectExpr(
+        *PERSON_KEY, f"{slot_mask_sql(cfg)} AS slot_mask", f"{variant_index_sql(cfg)} AS variant")
+    return rows.groupBy(*PERSON_KEY).agg(
+        F.expr("bit_or(slot_mask)").alias("category_mask"),
+        F.expr("bit_or(shiftleft(CAST(1 AS BIGINT), variant))").alias("variant_mask"),
+        F.expr("count(1)").alias("n_rows"))
 
 
 def _variant_rows(masks: DataFrame, cfg: StudyConfig) -> DataFrame:
     """One row per (person, variant seen), with the variant decoded.
 
     ``first_of_pair`` marks the lowest variant of each (sex, agecat) pair, so
-    drug rows, which do not depend on the alcohol flag, are made once per pair
-    and the output needs no distinct step.
+    drug rows, which do not depend on the alcohol flag, are made once per pair.
     """
     sexes, ages, alcohol_levels = _levels(cfg)
-    n_alc = len(alcohol_levels)
-    n_variants = len(sexes) * len(ages) * n_alc
-    vmask = F.col("variant_mask")
-    candidates = F.array(*[
-        F.when(vmask.bitwiseAND(F.lit(1 << i)) != 0, F.lit(i)) for i in range(n_variants)])
-    rows = masks.select(*PERSON_KEY, "category_mask", "variant_mask",
-                        F.explode(candidates).alias("v")).filter(F.col("v").isNotNull())
-    v = F.col("v")
-    pair_bits = shift_left(F.lit((1 << n_alc) - 1).cast("long"), v - v % n_alc)
-    lower_bits = shift_left(F.lit(1).cast("long"), v) - 1
-    first = vmask.bitwiseAND(pair_bits).bitwiseAND(lower_bits) == 0
-    var = _variant_struct(v, cfg)
-    return rows.select(*PERSON_KEY, "category_mask", var["sex"].alias("sex"),
-                       var["agecat"].alias("agecat"), var["alcohol"].alias("alcohol"),
-                       first.alias("first_of_pair"))
-
-
-def _candidate_rows(cfg: StudyConfig, one_row_per_drug: bool) -> Column:
-    """Candidate (drug_type, positive_for_drug, keep) rows of one variant row."""
-    s = F.col("category_mask")
-    first = F.col("first_of_pair")
+    n_age, n_alc = len(ages), len(alcohol_levels)
+    n_variants = len(sexes) * n_age * n_alc
+    candidates = ", ".join(f"CASE WHEN variant_mask & {1 << i} != 0 THEN {i} END"
+                           for i in range(n_variants))
+    rows = (masks.selectExpr(*PERSON_KEY, "category_mask", "variant_mask",
+                             f"explode(array({candidates})) AS v")
+            .filter("v IS NOT NULL"))
+
+    def pick(levels, index: str, dtype: str) -> str:
+        items = ", ".join(f"CAST({lit_sql(x)} AS {dtype})" for x in levels)
+        return f"element_at(array({items}), CAST({index} AS INT) + 1)"
+
+    first = (f"(variant_mask & shiftleft(CAST({(1 << n_alc) - 1} AS BIGINT), v - v % {n_alc})"
+             f" & (shiftleft(CAST(1 AS BIGINT), v) - 1)) = 0")
+    return rows.selectExpr(
+        *PERSON_KEY, "category_mask",
+        f"{pick(sexes, f'v div {n_age * n_alc}', 'STRING')} AS sex",
+        f"{pick(ages, f'(v div {n_alc}) % {n_age}', 'STRING')} AS agecat",
+        f"{pick(alcohol_levels, f'v % {n_alc}', 'BOOLEAN')} AS alcohol",
+        f"{first} AS first_of_pair")
+
+
+def _candidate_rows_sql(cfg: StudyConfig, one_row_per_drug: bool) -> str:
+    """Array of candidate (drug_type, positive_for_drug, keep) rows of one variant row."""
     all_bits = (1 << len(cfg.slot_categories)) - 1
 
-    def row(drug: str, flag: Column, keep: Column) -> Column:
-        return F.struct(F.lit(drug).alias("drug_type"),
-                        flag.cast("boolean").alias("positive_for_drug"), keep.alias("keep"))
+    def row(drug: str, flag: str, keep: str) -> str:
+        return (f"named_struct('drug_type', {lit_sql(drug)}, "
+                f"'positive_for_drug', CAST({flag} AS BOOLEAN), 'keep', {keep})")
 
-    out = [row(cfg.alcohol_label, F.col("alcohol"), F.lit(True))]
+    out = [row(cfg.alcohol_label, "alcohol", "TRUE")]
     for d in cfg.drug_groups:
         bit = 1 << list(cfg.slot_categories).index(d)
-        has = s.bitwiseAND(F.lit(bit)) != 0
-        others = s.bitwiseAND(F.lit(all_bits & ~bit)) != 0
-        out.append(row(d, F.lit(None), first & (s == 0)))
-        out.append(row(d, F.lit(True), first & has))
-        out.append(row(d, F.lit(False), first & ((~has & (s != 0)) if one_row_per_drug else others)))
-    return F.array(*out)
+        has = f"(category_mask & {bit}) != 0"
+        others = f"(category_mask & {all_bits & ~bit}) != 0"
+        false_keep = f"(NOT ({has}) AND category_mask != 0)" if one_row_per_drug else f"({others})"
+        out.append(row(d, "NULL", "first_of_pair AND category_mask = 0"))
+        out.append(row(d, "TRUE", f"first_of_pair AND {has}"))
+        out.append(row(d, "FALSE", f"first_of_pair AND {false_keep}"))
+    return f"array({', '.join(out)})"
 
 
 def clean_long(raw: DataFrame, cfg: StudyConfig = STUDY, one_row_per_drug: bool = False) -> DataFrame:
@@ -213,12 +206,11 @@ def clean_long(raw: DataFrame, cfg: StudyConfig = STUDY, one_row_per_drug: bool
     seen (sex, agecat) pair gives the drug rows once.
     """
     variants = _variant_rows(person_masks(raw, cfg), cfg)
-    rows = (variants.select(*PERSON_KEY, "sex", "agecat",
-                            F.inline(_candidate_rows(cfg, one_row_per_drug)))
-            .filter(F.col("keep")))
-    return rows.select(
-        unique_id(cfg).alias("unique_id"), "sex", "year", "agecat", "drug_type",
-        "positive_for_drug")
+    rows = (variants.selectExpr(*PERSON_KEY, "sex", "agecat",
+                                f"inline({_candidate_rows_sql(cfg, one_row_per_drug)})")
+            .filter("keep"))
+    return rows.selectExpr(f"{unique_id_sql()} AS unique_id", "sex", "year", "agecat",
+                           "drug_type", "positive_for_drug")
 
 
 def person_drug_sets(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
@@ -235,32 +227,29 @@ def person_drug_indicators(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFram
     Drug flags are NULL when the person has no classified result; ``alcohol`` is
     true if any row is true, else NULL if any row is unknown, else false.
     """
-    rows = cohort_filter(raw, cfg).select(
-        *PERSON_KEY, _slot_mask(cfg).alias("slot_mask"), alcohol_flag(cfg).alias("alcohol"))
+    rows = cohort_filter(raw, cfg).selectExpr(
+        *PERSON_KEY, f"{slot_mask_sql(cfg)} AS slot_mask", f"{alcohol_sql(cfg)} AS alcohol")
     per = rows.groupBy(*PERSON_KEY).agg(
-        F.bit_or("slot_mask").alias("category_mask"),
+        F.expr("bit_or(slot_mask)").alias("category_mask"),
         any_three_valued("alcohol").alias("alcohol"))
-    s = F.col("category_mask")
     none_bit = 1 << list(cfg.slot_categories).index("None")
-    flags = [F.when(s != 0, mask_has(s, cfg.slot_categories, d)).alias(d.lower())
+    flags = [f"CASE WHEN category_mask != 0 THEN "
+             f"{mask_has_sql('category_mask', cfg.slot_categories, d)} END AS {d.lower()}"
              for d in cfg.drug_groups]
-    return per.select(
-        unique_id(cfg).alias("unique_id"), "year", "alcohol", *flags,
-        F.when(s != 0, s == none_bit).alias("none_only"))
+    return per.selectExpr(
+        f"{unique_id_sql()} AS unique_id", "year", "alcohol", *flags,
+        f"CASE WHEN category_mask != 0 THEN category_mask = {none_bit} END AS none_only")
 
 
-def any_three_valued(c: str | Column) -> Column:
+def any_three_valued(c: str) -> Column:
     """Aggregate OR: true if any value is true, else NULL if any is NULL, else false."""
-    c = F.col(c) if isinstance(c, str) else c
-    return (F.when(F.bool_or(c), F.lit(True))
-            .when(F.count(c) < F.count(F.lit(1)), F.lit(None).cast("boolean"))
-            .otherwise(F.lit(False)))
+    return F.expr(f"CASE WHEN bool_or({c}) THEN TRUE WHEN count({c}) < count(1) THEN NULL "
+                  f"ELSE FALSE END")
 
 
-def any_ignore_missing(c: str | Column) -> Column:
+def any_ignore_missing(c: str) -> Column:
     """Aggregate OR ignoring NULLs: an all-NULL group is false."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.count_if(c) > 0
+    return F.expr(f"count_if({c}) > 0")
 
 
 def clean_columns(df: DataFrame) -> DataFrame:

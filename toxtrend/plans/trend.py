@@ -1,12 +1,14 @@
 """Trend tests over the study years: Cochran-Armitage and logistic regression.
 
 Both tests need only yearly counts per tested group, so the clean table is
-first reduced on the cluster to ``(label, [group keys], year, x, n)`` rows.
-Each group's few yearly points (one per distinct year) are then collected into
-an array and the statistics are computed with array expressions in the JVM:
-the Cochran-Armitage statistic in closed form, and the logistic fit by Newton
-steps inside ``aggregate``.  Any number of labels and groups is handled by the
-same plan, and a degenerate group gives NULL statistics instead of an error.
+first reduced on the cluster: one aggregate collapses each (group, person,
+year) — combined map-side, since a person's rows sit together — and a second
+sums persons into years.  Each group's few yearly points (one per distinct
+year) are then collected into an array and the statistics are computed with
+array expressions in the JVM: the Cochran-Armitage statistic in closed form,
+and the logistic fit by Newton steps inside ``aggregate``.  Any number of
+labels and groups is handled by the same plan, and a degenerate group gives
+NULL statistics instead of an error.
 
 For ``Nonalcohol`` the two tests differ on purpose, as in the study: the
 Cochran-Armitage test counts people (a person is positive if any non-alcohol
@@ -18,63 +20,86 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from toxtrend.functions.stats import round_half_even, two_sided_p
+from toxtrend.functions.recode import lit_sql
+from toxtrend.functions.stats import two_sided_p_sql
 from toxtrend.operators.aggregates import FLAG
-from toxtrend.plans.clean import any_three_valued
 from toxtrend.study import STUDY, StudyConfig
 
-# Newton iterations of the logistic fit, and the step size that counts as converged.
+# Newton iterations of the logistic fit, and the relative step that counts as converged.
 NEWTON_STEPS = 30
 CONVERGED_STEP = 1e-7
 
 
-def drug_year_counts(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """True rows ``x`` and non-NULL rows ``n`` per drug type, group and year."""
-    return clean.groupBy(F.col("drug_type").alias("drug"), *by, "year").agg(
-        F.count_if(F.col(FLAG)).alias("x"), F.count(F.col(FLAG)).alias("n"))
-
-
 def _known(clean: DataFrame, by: Sequence[str]) -> DataFrame:
     for b in by:
         clean = clean.filter(F.col(b).isNotNull())
     return clean
 
 
-def ca_yearly_counts(clean: DataFrame, cfg: StudyConfig = STUDY, by: Sequence[str] = ()) -> DataFrame:
-    """Yearly counts for the Cochran-Armitage test of each study label.
+def _singles(cfg: StudyConfig) -> list[str]:
+    return [lab for lab in cfg.trend_labels if lab != cfg.pooled_label]
+
 
-    Single drug labels count rows; the pooled label first collapses each
-    (group, person, year) to one three-valued result and counts people.
+def yearly_counts_wide(clean: DataFrame, cfg: StudyConfig = STUDY, by: Sequence[str] = ()) -> DataFrame:
+    """Per (group, year): row counts per drug label, persons for the pooled label.
+
+    Columns ``r_<i>``, ``x_<i>``, ``n_<i>`` hold rows, true rows and non-NULL
+    rows of single label ``i``; ``pr``/``px``/``pn`` count persons with
+    non-alcohol rows, positive persons and persons with a known result;
+    ``nr``/``lx``/``ln`` are the pooled row counts for the logistic fit.
     """
     clean = _known(clean, by)
-    singles = [lab for lab in cfg.trend_labels if lab != cfg.pooled_label]
-    rows = drug_year_counts(clean.filter(F.col("drug_type").isin(singles)), by)
+    alc = lit_sql(cfg.alcohol_label)
+    per_person = []
+    for i, lab in enumerate(_singles(cfg)):
+        is_lab = f"drug_type = {lit_sql(lab)}"
+        per_person += [f"count_if({is_lab}) AS r_{i}",
+                       f"count_if({is_lab} AND {FLAG}) AS x_{i}",
+                       f"count(CASE WHEN {is_lab} THEN {FLAG} END) AS n_{i}"]
+    non_alc = f"drug_type != {alc}"
+    per_person += [
+        f"count_if({non_alc}) AS na_rows",
+        f"count_if({non_alc} AND {FLAG}) AS lx",
+        f"count(CASE WHEN {non_alc} THEN {FLAG} END) AS ln",
+    ]
+    persons = clean.groupBy(*by, "unique_id", "year").agg(*[F.expr(e) for e in per_person])
+    pooled_pos = "CASE WHEN lx > 0 THEN TRUE WHEN ln < na_rows THEN NULL ELSE FALSE END"
+    sums = [f"sum(r_{i}) AS r_{i}" for i in range(len(_singles(cfg)))]
+    sums += [f"sum(x_{i}) AS x_{i}" for i in range(len(_singles(cfg)))]
+    sums += [f"sum(n_{i}) AS n_{i}" for i in range(len(_singles(cfg)))]
+    sums += ["count_if(na_rows > 0) AS pr",
+             f"count_if(na_rows > 0 AND {pooled_pos}) AS px",
+             f"count(CASE WHEN na_rows > 0 THEN {pooled_pos} END) AS pn",
+             "sum(na_rows) AS nr", "sum(lx) AS lx", "sum(ln) AS ln"]
+    return persons.groupBy(*by, "year").agg(*[F.expr(e) for e in sums])
+
+
+def _long(wide: DataFrame, cfg: StudyConfig, by: Sequence[str], pooled: tuple[str, str, str]) -> DataFrame:
+    items = [f"named_struct('drug', {lit_sql(lab)}, 'r', r_{i}, 'x', x_{i}, 'n', n_{i})"
+             for i, lab in enumerate(_singles(cfg))]
     if cfg.pooled_label in cfg.trend_labels:
-        per_person = (clean.filter(F.col("drug_type") != cfg.alcohol_label)
-                      .groupBy(*by, "unique_id", "year")
-                      .agg(any_three_valued(FLAG).alias("pos")))
-        pooled = per_person.groupBy(*by, "year").agg(
-            F.count_if("pos").alias("x"), F.count("pos").alias("n"))
-        rows = rows.unionByName(pooled.withColumn("drug", F.lit(cfg.pooled_label)))
-    return rows.select("drug", *by, "year", "x", "n")
+        r, x, n = pooled
+        items.append(f"named_struct('drug', {lit_sql(cfg.pooled_label)}, 'r', {r}, 'x', {x}, 'n', {n})")
+    rows = wide.selectExpr(*by, "year", f"inline(array({', '.join(items)}))").filter("r > 0")
+    return rows.selectExpr("drug", *by, "year", "x", "n")
+
+
+def ca_yearly_counts(clean: DataFrame, cfg: StudyConfig = STUDY, by: Sequence[str] = ()) -> DataFrame:
+    """Yearly ``(drug, [group], year, x, n)`` for the Cochran-Armitage test of each label.
+
+    Single drug labels count rows; the pooled label counts people.  Only years
+    in which the label has rows appear.
+    """
+    return _long(yearly_counts_wide(clean, cfg, by), cfg, by, ("pr", "px", "pn"))
 
 
 def logistic_yearly_counts(clean: DataFrame, cfg: StudyConfig = STUDY,
                            by: Sequence[str] = ()) -> DataFrame:
     """Yearly counts for the logistic test; the pooled label sums every non-alcohol row."""
-    clean = _known(clean, by)
-    per_drug = drug_year_counts(clean, by)
-    singles = [lab for lab in cfg.trend_labels if lab != cfg.pooled_label]
-    rows = per_drug.filter(F.col("drug").isin(singles))
-    if cfg.pooled_label in cfg.trend_labels:
-        pooled = (per_drug.filter(F.col("drug") != cfg.alcohol_label)
-                  .groupBy(*by, "year").agg(F.sum("x").alias("x"), F.sum("n").alias("n"))
-                  .withColumn("drug", F.lit(cfg.pooled_label)))
-        rows = rows.unionByName(pooled)
-    return rows.select("drug", *by, "year", "x", "n")
+    return _long(yearly_counts_wide(clean, cfg, by), cfg, by, ("nr", "lx", "ln"))
 
 
 def yearly_trend_counts(clean: DataFrame, cfg: StudyConfig = STUDY, by: Sequence[str] = ()) -> DataFrame:
@@ -86,16 +111,15 @@ def yearly_trend_counts(clean: DataFrame, cfg: StudyConfig = STUDY, by: Sequence
 
 
 def _points(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group with its yearly points sorted by year."""
-    return counts.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(
-            F.col("year").cast("double").alias("year"),
-            F.col("x").cast("double").alias("x"),
-            F.col("n").cast("double").alias("n")))).alias("pts"))
+    """One row per group with its yearly points sorted by year and scored 1..k."""
+    pts = ("transform(array_sort(collect_list(named_struct('year', CAST(year AS DOUBLE), "
+           "'x', CAST(x AS DOUBLE), 'n', CAST(n AS DOUBLE)))), (p, i) -> named_struct("
+           "'year', p.year, 'x', p.x, 'n', p.n, 's', CAST(i + 1 AS DOUBLE)))")
+    return counts.groupBy(*keys).agg(F.expr(pts).alias("pts"))
 
 
-def _sum(arr: Column, f) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, p: acc + f(p))
+def _sum(body: str) -> str:
+    return f"aggregate(pts, 0.0D, (acc, p) -> acc + {body})"
 
 
 def cochran_armitage(counts: DataFrame, keys: Sequence[str] = ("drug",)) -> DataFrame:
@@ -107,45 +131,34 @@ def cochran_armitage(counts: DataFrame, keys: Sequence[str] = ("drug",)) -> Data
     which equals the textbook form and is free of cancellation.  Z has no
     sign; both Z and the p-value are NULL when ``N`` is 0 or the variance is 0.
     """
-    pts = F.transform(F.col("pts"), lambda p, i: F.struct(
-        p["x"].alias("x"), p["n"].alias("n"), (i + 1).cast("double").alias("s")))
-    base = _points(counts, keys).select(*keys, pts.alias("pts"))
-    big_x = _sum(F.col("pts"), lambda p: p["x"])
-    big_n = _sum(F.col("pts"), lambda p: p["n"])
-    stats = base.select(
-        *keys, "pts", F.size("pts").cast("int").alias("k_years"),
-        big_x.alias("X"), big_n.alias("N"),
-        F.try_divide(_sum(F.col("pts"), lambda p: p["n"] * p["s"]), big_n).alias("sbar"))
-    p_hat = F.try_divide(F.col("X"), F.col("N"))
-    t_stat = _sum(F.col("pts"), lambda p: (p["x"] - p_hat * p["n"]) * (p["s"] - F.col("sbar")))
-    var = _sum(F.col("pts"), lambda p: p["n"] * (p["s"] - F.col("sbar")) * (p["s"] - F.col("sbar")))
-    den2 = p_hat * (F.lit(1.0) - p_hat) * var
-    z = F.when((F.col("N") > 0) & (den2 > 0), F.abs(t_stat) / F.sqrt(den2))
-    out = stats.select(*keys, "k_years", F.col("X").cast("long").alias("positive"),
-                       F.col("N").cast("long").alias("trials"), z.alias("z"))
-    return out.select(*keys, "k_years", "positive", "trials",
-                      (F.col("z") * F.col("z")).alias("chi_square"), "z",
-                      two_sided_p("z").alias("p_value"))
-
-
-def _newton_state(a: Column, b: Column, da: Column, db: Column) -> Column:
-    return F.struct(a.alias("a"), b.alias("b"), da.alias("da"), db.alias("db"))
-
-
-def _information(pts: Column, centre: Column, a: Column, b: Column, finish) -> Column:
-    """Score and Fisher information sums at (a, b), passed to ``finish``."""
-    zero = F.struct(*[F.lit(0.0).alias(k) for k in ("g0", "g1", "h0", "h1", "h2")])
-
-    def merge(acc, p):
-        t = p["year"] - centre
-        mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-(a + b * t)))
-        r = p["x"] - p["n"] * mu
-        w = p["n"] * mu * (F.lit(1.0) - mu)
-        return F.struct((acc["g0"] + r).alias("g0"), (acc["g1"] + r * t).alias("g1"),
-                        (acc["h0"] + w).alias("h0"), (acc["h1"] + w * t).alias("h1"),
-                        (acc["h2"] + w * t * t).alias("h2"))
-
-    return F.aggregate(pts, zero, merge, finish)
+    keys = list(keys)
+    base = _points(counts, keys).selectExpr(
+        *keys, "pts", "CAST(size(pts) AS INT) AS k_years",
+        f"{_sum('p.x')} AS X", f"{_sum('p.n')} AS N",
+        f"try_divide({_sum('p.n * p.s')}, {_sum('p.n')}) AS sbar")
+    parts = base.selectExpr(
+        *keys, "k_years", "X", "N",
+        f"{_sum('(p.x - try_divide(X, N) * p.n) * (p.s - sbar)')} AS t_stat",
+        f"try_divide(X, N) * (1.0D - try_divide(X, N)) * "
+        f"{_sum('p.n * (p.s - sbar) * (p.s - sbar)')} AS den2")
+    z = parts.selectExpr(
+        *keys, "k_years", "CAST(X AS BIGINT) AS positive", "CAST(N AS BIGINT) AS trials",
+        "CASE WHEN N > 0 AND den2 > 0 THEN abs(t_stat) / sqrt(den2) END AS z")
+    return z.selectExpr(*keys, "k_years", "positive", "trials", "z * z AS chi_square", "z",
+                        f"{two_sided_p_sql('z')} AS p_value")
+
+
+def _information_sql(a: str, b: str, finish: str) -> str:
+    """Score and Fisher information sums at (a, b) over ``pts``, passed to ``finish``."""
+    scored = (f"transform(pts, p -> named_struct('t', p.year - c, 'x', p.x, 'n', p.n, "
+              f"'mu', 1.0D / (1.0D + exp(-({a} + {b} * (p.year - c))))))")
+    zero = "named_struct('g0', 0.0D, 'g1', 0.0D, 'h0', 0.0D, 'h1', 0.0D, 'h2', 0.0D)"
+    merge = ("(acc, q) -> named_struct("
+             "'g0', acc.g0 + (q.x - q.n * q.mu), 'g1', acc.g1 + (q.x - q.n * q.mu) * q.t, "
+             "'h0', acc.h0 + q.n * q.mu * (1.0D - q.mu), "
+             "'h1', acc.h1 + q.n * q.mu * (1.0D - q.mu) * q.t, "
+             "'h2', acc.h2 + q.n * q.mu * (1.0D - q.mu) * q.t * q.t)")
+    return f"aggregate({scored}, {zero}, {merge}, s -> {finish})"
 
 
 def logistic_trend(counts: DataFrame, keys: Sequence[str] = ("drug",),
@@ -159,56 +172,51 @@ def logistic_trend(counts: DataFrame, keys: Sequence[str] = ("drug",),
     Fisher information; NULL when no finite estimate exists (a single year, a
     constant outcome, separation) or the steps did not converge.
     """
-    base = _points(counts, keys)
-    pts = F.col("pts")
-    n_tot = _sum(pts, lambda p: p["n"])
-    x_tot = _sum(pts, lambda p: p["x"])
-    years_used = F.size(F.filter(pts, lambda p: p["n"] > 0))
-    pre = base.select(*keys, "pts", n_tot.alias("N"), x_tot.alias("X"),
-                      years_used.alias("k"),
-                      F.try_divide(_sum(pts, lambda p: p["n"] * p["year"]), n_tot).alias("c"))
-    centre = F.col("c")
-
-    def step(state, _i):
-        def finish(acc):
-            det = acc["h0"] * acc["h2"] - acc["h1"] * acc["h1"]
-            da = F.try_divide(acc["h2"] * acc["g0"] - acc["h1"] * acc["g1"], det)
-            db = F.try_divide(acc["h0"] * acc["g1"] - acc["h1"] * acc["g0"], det)
-            return _newton_state(state["a"] + da, state["b"] + db, da, db)
-        return _information(pts, centre, state["a"], state["b"], finish)
-
-    start = _newton_state(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(0.0))
-    fit = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)
-    fitted = pre.select(*keys, "pts", "N", "X", "k", "c", fit.alias("fit"))
-
-    def finish_se(acc):
-        det = acc["h0"] * acc["h2"] - acc["h1"] * acc["h1"]
-        return F.sqrt(F.try_divide(acc["h0"], det))
-
-    se = _information(pts, centre, F.col("fit.a"), F.col("fit.b"), finish_se)
-    b = F.col("fit.b")
-    ok = ((F.col("k") >= 2) & (F.col("X") > 0) & (F.col("X") < F.col("N"))
-          & (F.abs(F.col("fit.db")) <= F.lit(CONVERGED_STEP) * F.greatest(F.lit(1.0), F.abs(b)))
-          & (F.abs(F.col("fit.da")) <= F.lit(CONVERGED_STEP) * F.greatest(F.lit(1.0), F.abs(F.col("fit.a")))))
-    est = fitted.select(
-        *keys, F.col("N").cast("long").alias("trials"), F.col("X").cast("long").alias("positives"),
-        F.when(ok, F.col("fit.a") - b * centre).alias("intercept"),
-        F.when(ok, b).alias("slope"),
-        F.when(ok, se).alias("se_slope"))
-    z = F.try_divide(F.col("slope"), F.col("se_slope"))
-    return est.select(*keys, "trials", "positives", "intercept", "slope", "se_slope",
-                      z.alias("z"), two_sided_p(z).alias("p_value"))
-
-
-def _label_order(cfg: StudyConfig) -> Column:
-    return F.array_position(F.array(*[F.lit(v) for v in cfg.trend_labels]), F.col("drug"))
+    keys = list(keys)
+    pre = _points(counts, keys).selectExpr(
+        *keys, "pts", f"{_sum('p.n')} AS N", f"{_sum('p.x')} AS X",
+        "size(filter(pts, p -> p.n > 0)) AS k",
+        f"try_divide({_sum('p.n * p.year')}, {_sum('p.n')}) AS c")
+    det = "(s.h0 * s.h2 - s.h1 * s.h1)"
+    da = f"try_divide(s.h2 * s.g0 - s.h1 * s.g1, {det})"
+    db = f"try_divide(s.h0 * s.g1 - s.h1 * s.g0, {det})"
+    update = f"named_struct('a', st.a + {da}, 'b', st.b + {db}, 'da', {da}, 'db', {db})"
+    fit = (f"aggregate(sequence(1, {steps}), "
+           f"named_struct('a', 0.0D, 'b', 0.0D, 'da', 0.0D, 'db', 0.0D), "
+           f"(st, it) -> {_information_sql('st.a', 'st.b', update)})")
+    fitted = pre.selectExpr(*keys, "pts", "N", "X", "k", "c", f"{fit} AS fit")
+    se = _information_sql("fit.a", "fit.b", f"sqrt(try_divide(s.h0, {det}))")
+    tol = repr(CONVERGED_STEP)
+    ok = (f"k >= 2 AND X > 0 AND X < N "
+          f"AND abs(fit.db) <= {tol} * greatest(1.0D, abs(fit.b)) "
+          f"AND abs(fit.da) <= {tol} * greatest(1.0D, abs(fit.a))")
+    est = fitted.selectExpr(
+        *keys, "CAST(N AS BIGINT) AS trials", "CAST(X AS BIGINT) AS positives",
+        f"CASE WHEN {ok} THEN fit.a - fit.b * c END AS intercept",
+        f"CASE WHEN {ok} THEN fit.b END AS slope",
+        f"CASE WHEN {ok} THEN {se} END AS se_slope")
+    with_z = est.selectExpr(*keys, "trials", "positives", "intercept", "slope", "se_slope",
+                            "try_divide(slope, se_slope) AS z")
+    return with_z.selectExpr("*", f"{two_sided_p_sql('z')} AS p_value")
+
+
+def _label_order_sql(cfg: StudyConfig) -> str:
+    return f"array_position(array({', '.join(lit_sql(v) for v in cfg.trend_labels)}), drug)"
+
+
+def in_label_order(stats: DataFrame, keys: Sequence[str], cfg: StudyConfig = STUDY) -> DataFrame:
+    """Sort a small result by label position in the report, then by the other keys.
+
+    The result has one row per label and group, so it is gathered into one
+    partition and sorted there, without a range-partitioning job.
+    """
+    return stats.coalesce(1).sortWithinPartitions(F.expr(_label_order_sql(cfg)), *keys[1:])
 
 
 def rounded_table(stats: DataFrame, keys: Sequence[str], cfg: StudyConfig = STUDY) -> DataFrame:
     """``z`` to one place and ``p_value`` to three, half to even, in label order."""
-    return (stats.select(*keys, round_half_even("z", 1).alias("z"),
-                         round_half_even("p_value", 3).alias("p_value"))
-            .orderBy(_label_order(cfg), *keys[1:]))
+    out = stats.selectExpr(*keys, "bround(z, 1) AS z", "bround(p_value, 3) AS p_value")
+    return in_label_order(out, keys, cfg)
 
 
 def trend_ca_table(clean: DataFrame, cfg: StudyConfig = STUDY, by: Sequence[str] = ()) -> DataFrame:
@@ -223,8 +231,8 @@ def trend_logistic_table(clean: DataFrame, cfg: StudyConfig = STUDY,
 
 
 def trend_ca_unrounded(clean: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
-    return cochran_armitage(ca_yearly_counts(clean, cfg), ["drug"]).orderBy(_label_order(cfg))
+    return in_label_order(cochran_armitage(ca_yearly_counts(clean, cfg), ["drug"]), ["drug"], cfg)
 
 
 def trend_logistic_fit_details(clean: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
-    return logistic_trend(logistic_yearly_counts(clean, cfg), ["drug"]).orderBy(_label_order(cfg))
+    return in_label_order(logistic_trend(logistic_yearly_counts(clean, cfg), ["drug"]), ["drug"], cfg)
