@@ -14,8 +14,11 @@ from toxtrend.plans import clean as C
 from toxtrend.plans import prevalence as P
 from toxtrend.plans import trend as T
 from toxtrend.session import run_dir
+from toxtrend.sources import csv_lines as CSV
+from toxtrend.sources import dbf as DBF
+from toxtrend.sources.files import read_csv_by_name, write_csv_by_year
 from toxtrend.sources.tables import load_table, read_table, save_table
-from toxtrend.study import CLEAN_COLUMNS, CLEAN_DDL, STUDY
+from toxtrend.study import CLEAN_COLUMNS, CLEAN_DDL, PERSON_COLUMNS, PERSON_TYPES, STUDY
 
 PERSON_RECORDS = "person_records"
 PERSON_CSV_LINES = "person_csv_lines"
@@ -157,3 +160,97 @@ def trend_logistic_by_drug_sex(spark: SparkSession, tables_dir: str) -> DataFram
 
 def trend_logistic_by_drug_agecat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.trend_logistic_table(clean_table(spark, tables_dir), STUDY, by=("agecat",))
+
+
+# Sources and sinks ------------------------------------------------------------------
+
+# Column order of the typed person table built from CSV files.
+PERSON_TABLE_ORDER = ("st_case", "veh_no", "per_no", "year", "state", "per_typ", "inj_sev",
+                      "lag_hrs", "lag_mins", "age", "alc_res", "drugres1", "drugres2",
+                      "drugres3", "sex")
+PERSON_TABLE_TYPES = {**PERSON_TYPES, "year": "int"}
+# Column types of the delivered person records, in their order.
+RECORD_TYPES = {"st_case": "bigint", "veh_no": "int", "per_no": "bigint", "year": "int",
+                "state": "int", "per_typ": "int", "inj_sev": "int", "lag_hrs": "int",
+                "lag_mins": "int", "age": "int", "alc_res": "int", "drugres1": "int",
+                "drugres2": "int", "drugres3": "int", "sex": "int", "drinking": "int",
+                "drugs": "int", "received_at": "timestamp"}
+
+
+def dbf_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, PERSON_DBF_FILES)
+
+
+def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, PERSON_CSV_LINES)
+
+
+def dbf_scan_person_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DBF.dbf_scan(dbf_files(spark, tables_dir))
+
+
+def dbf_deleted_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DBF.dbf_record_counts(dbf_files(spark, tables_dir))
+
+
+def _dbf_to_csv(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the live dBase records as yearly CSV (stored field names in the header); read back."""
+    rows = DBF.dbf_scan(dbf_files(spark, tables_dir)).select("year", *PERSON_COLUMNS)
+    path = write_csv_by_year(rows, f"{out_dir}/yearly_csv",
+                             header_names={c: c.upper() for c in PERSON_COLUMNS})
+    return read_csv_by_name(spark, path, PERSON_TABLE_TYPES, ("year", *PERSON_COLUMNS))
+
+
+def dbf_to_csv_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dbf_to_csv(spark, tables_dir, run_dir(spark, "dbf_to_csv_by_year"))
+
+
+def csv_scan_person_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CSV.csv_scan(csv_lines(spark, tables_dir))
+
+
+def csv_header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CSV.header_layouts(csv_lines(spark, tables_dir))
+
+
+def csv_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CSV.csv_quarantine(csv_lines(spark, tables_dir))
+
+
+def _ingest_csv(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Parse the CSV lines, write the quarantine and the typed table by year; reload the table."""
+    good, bad = CSV.split_scan(csv_lines(spark, tables_dir))
+    save_table(bad, f"{out_dir}/quarantine", partition_by=())
+    path = save_table(good.select(*PERSON_TABLE_ORDER), f"{out_dir}/person_table")
+    return load_table(spark, path, PERSON_TABLE_ORDER)
+
+
+def csv_to_person_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_csv(spark, tables_dir, run_dir(spark, "csv_to_person_table"))
+
+
+def person_records_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the person records as yearly CSV and read them back with their types."""
+    path = write_csv_by_year(person_records(spark, tables_dir),
+                             f"{run_dir(spark, 'person_records_to_csv')}/yearly_csv")
+    return read_csv_by_name(spark, path, RECORD_TYPES)
+
+
+def clean_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return save_clean(spark, clean_table(spark, tables_dir), "clean_table_roundtrip")
+
+
+def clean_from_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job from CSV lines: parse, quarantine, clean, save by year, reload."""
+    out_dir = run_dir(spark, "clean_from_csv_files")
+    persons = _ingest_csv(spark, tables_dir, out_dir)
+    path = save_table(C.clean_long(persons, STUDY), f"{out_dir}/clean_long")
+    return load_table(spark, path, CLEAN_COLUMNS, CLEAN_DDL)
+
+
+def clean_from_dbf_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job from dBase files: decode, write yearly CSV, clean, save by year, reload."""
+    out_dir = run_dir(spark, "clean_from_dbf_files")
+    persons = _dbf_to_csv(spark, tables_dir, out_dir)
+    path = save_table(C.clean_long(persons, STUDY), f"{out_dir}/clean_long")
+    return load_table(spark, path, CLEAN_COLUMNS, CLEAN_DDL)
