@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from toxtrend.operators.aggregates import table_shape
+from toxtrend.plans import audits as A
 from toxtrend.plans import clean as C
+from toxtrend.plans import profiles as PR
 from toxtrend.plans import prevalence as P
 from toxtrend.plans import trend as T
 from toxtrend.session import run_dir
@@ -254,3 +257,66 @@ def clean_from_dbf_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     persons = _dbf_to_csv(spark, tables_dir, out_dir)
     path = save_table(C.clean_long(persons, STUDY), f"{out_dir}/clean_long")
     return load_table(spark, path, CLEAN_COLUMNS, CLEAN_DDL)
+
+
+# Audits and profiles ------------------------------------------------------------
+
+def drug_code_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.drug_code_categories(person_records(spark, tables_dir))
+
+
+def cohort_attrition_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.cohort_attrition_by_year(person_records(spark, tables_dir))
+
+
+def sentinel_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.sentinel_code_audit(person_records(spark, tables_dir))
+
+
+def raw_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.raw_key_repeats(person_records(spark, tables_dir))
+
+
+def exact_duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.exact_duplicate_raw_rows(person_records(spark, tables_dir))
+
+
+def conflicting_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.conflicting_flag_counts(clean_table(spark, tables_dir))
+
+
+def rows_by_year_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.rows_by_year_state(person_records(spark, tables_dir))
+
+
+def untested_person_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.untested_person_counts(person_records(spark, tables_dir))
+
+
+def age_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.age_group_counts(person_records(spark, tables_dir))
+
+
+def approx_distinct_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_distinct_persons(person_records(spark, tables_dir))
+
+
+def approx_age_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_age_quartiles(person_records(spark, tables_dir))
+
+
+def clean_table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_shape(clean_table(spark, tables_dir))
+
+
+def distinct_person_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    return clean_table(spark, tables_dir).agg(F.countDistinct("unique_id").alias("persons"))
+
+
+def clean_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PR.clean_table_profile(clean_table(spark, tables_dir))
+
+
+def raw_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PR.numeric_profile(person_records(spark, tables_dir))
