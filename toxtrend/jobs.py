@@ -14,6 +14,7 @@ from toxtrend.operators.aggregates import table_shape
 from toxtrend.plans import audits as A
 from toxtrend.plans import clean as C
 from toxtrend.plans import profiles as PR
+from toxtrend.plans import revisions as RV
 from toxtrend.plans import prevalence as P
 from toxtrend.plans import trend as T
 from toxtrend.session import run_dir
@@ -320,3 +321,58 @@ def clean_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.numeric_profile(person_records(spark, tables_dir))
+
+
+# Revisions and incremental refresh ------------------------------------------------
+
+# Default split of the deliveries into an earlier and a later batch.
+DEFAULT_CUTOFF = "2006-01-01 00:00:00"
+
+
+def _table_schema(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def upsert_person_revisions(spark: SparkSession, tables_dir: str,
+                            cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Merge the deliveries into a person-keyed table in two batches, then re-merge the second.
+
+    Rows received before ``cutoff`` are merged first, later rows second; the
+    second batch is then merged again, which leaves the table unchanged.
+    """
+    from pyspark.sql import functions as F
+    raw = person_records(spark, tables_dir)
+    out = run_dir(spark, "upsert_person_revisions")
+    early = raw.filter(F.col("received_at") < F.lit(cutoff).cast("timestamp"))
+    late = raw.filter(F.col("received_at") >= F.lit(cutoff).cast("timestamp"))
+    v1 = RV.merge_into_table(spark, None, early, f"{out}/v1")
+    v2 = RV.merge_into_table(spark, v1, late, f"{out}/v2")
+    v3 = RV.merge_into_table(spark, v2, late, f"{out}/v3")
+    return load_table(spark, v3, A.RECORD_COLUMNS, _table_schema(raw.select(*A.RECORD_COLUMNS)))
+
+
+def clean_from_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the latest version of each person record, save it by year and reload it."""
+    latest = RV.latest_per_key(person_records(spark, tables_dir))
+    return save_clean(spark, C.clean_long(latest, STUDY), "clean_from_latest_snapshot")
+
+
+def incremental_clean_by_year(spark: SparkSession, tables_dir: str,
+                              cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Clean rows received before ``cutoff``, then refresh only the years that later rows touch.
+
+    The refresh rewrites each touched year partition from all rows of that
+    year, using dynamic partition overwrite; other partitions are not written.
+    """
+    from pyspark.sql import functions as F
+    raw = person_records(spark, tables_dir)
+    path = f"{run_dir(spark, 'incremental_clean_by_year')}/clean_long"
+    first = raw.filter(F.col("received_at") < F.lit(cutoff).cast("timestamp"))
+    save_table(C.clean_long(first, STUDY), path)
+    new_rows = raw.filter(F.col("received_at") >= F.lit(cutoff).cast("timestamp"))
+    touched = RV.years_in(new_rows)
+    if touched:
+        refreshed = C.clean_long(raw.filter(F.col("year").isin(touched)), STUDY)
+        (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year").parquet(path))
+    return load_table(spark, path, CLEAN_COLUMNS, CLEAN_DDL)
