@@ -22,6 +22,9 @@ from toxtrend.sources import csv_lines as CSV
 from toxtrend.sources import dbf as DBF
 from toxtrend.sources.files import read_csv_by_name, write_csv_by_year
 from toxtrend.sources.tables import load_table, read_table, save_table
+from toxtrend.streaming import csv_ingest as SI
+from toxtrend.streaming import deliveries as SD
+from toxtrend.streaming.runner import table_stream
 from toxtrend.study import CLEAN_COLUMNS, CLEAN_DDL, PERSON_COLUMNS, PERSON_TYPES, STUDY
 
 PERSON_RECORDS = "person_records"
@@ -376,3 +379,41 @@ def incremental_clean_by_year(spark: SparkSession, tables_dir: str,
         (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(path))
     return load_table(spark, path, CLEAN_COLUMNS, CLEAN_DDL)
+
+
+# Streaming ------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = run_dir(spark, job)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def stream_latest_person_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_latest_person_snapshot")
+    stream = table_stream(spark, tables_dir, PERSON_RECORDS)
+    return SD.stream_latest_snapshot(spark, stream, out, ck)
+
+
+def stream_late_arrivals_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_late_arrivals_by_year")
+    stream = table_stream(spark, tables_dir, PERSON_RECORDS)
+    return SD.stream_late_arrivals(spark, stream, out, ck).select(
+        "year", "rows", "late_rows", "last_received")
+
+
+def stream_clean_person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_clean_person_records")
+    stream = table_stream(spark, tables_dir, PERSON_RECORDS)
+    return SD.stream_clean(spark, stream, out, ck)
+
+
+def stream_prevalence_by_drug_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_prevalence_by_drug_year")
+    stream = table_stream(spark, tables_dir, PERSON_RECORDS)
+    return SD.stream_prevalence(spark, stream, out, ck)
+
+
+def stream_csv_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_csv_file_ingest")
+    stream = table_stream(spark, tables_dir, PERSON_CSV_LINES)
+    return SI.stream_csv_ingest(spark, stream, out, ck)

@@ -205,7 +205,13 @@ def clean_long(raw: DataFrame, cfg: StudyConfig = STUDY, one_row_per_drug: bool
     each seen (sex, agecat, alcohol) variant gives one alcohol row, and each
     seen (sex, agecat) pair gives the drug rows once.
     """
-    variants = _variant_rows(person_masks(raw, cfg), cfg)
+    return clean_from_masks(person_masks(raw, cfg), cfg, one_row_per_drug)
+
+
+def clean_from_masks(masks: DataFrame, cfg: StudyConfig = STUDY,
+                     one_row_per_drug: bool = False) -> DataFrame:
+    """The clean long table generated from per-person masks (see ``person_masks``)."""
+    variants = _variant_rows(masks, cfg)
     rows = (variants.selectExpr(*PERSON_KEY, "sex", "agecat",
                                 f"inline({_candidate_rows_sql(cfg, one_row_per_drug)})")
             .filter("keep"))
