@@ -260,3 +260,113 @@ def any_ignore_missing(c: str) -> Column:
 
 def clean_columns(df: DataFrame) -> DataFrame:
     return df.select(*CLEAN_COLUMNS)
+
+
+# Reference SQL (DuckDB, over a ``person_records`` view) ---------------------------
+# These state the cleaning rule the long way, as separate category rows joined back
+# to the cohort rows, so that tests can check the mask-based plan against them.
+
+COHORT_ROWS_SQL = """
+SELECT *,
+  concat_ws('_', coalesce(CAST(st_case AS VARCHAR), 'NA'), coalesce(CAST(veh_no AS VARCHAR), 'NA'),
+                 coalesce(CAST(per_no AS VARCHAR), 'NA'), coalesce(CAST(year AS VARCHAR), 'NA')) AS unique_id
+FROM person_records
+WHERE per_typ = 1 AND inj_sev = 4 AND state IN (6, 15, 17, 33, 44, 54)
+  AND (lag_hrs < 1 OR (lag_hrs = 1 AND lag_mins = 0))
+"""
+
+RECODED_ROWS_SQL = f"""
+SELECT unique_id, year,
+  CASE sex WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' END AS sex,
+  recoded_age AS age,
+  CASE WHEN recoded_age >= 0 AND recoded_age < 25 THEN '< 25 years'
+       WHEN recoded_age >= 25 AND recoded_age < 45 THEN '25--44 years'
+       WHEN recoded_age >= 45 AND recoded_age < 65 THEN '45--64 years'
+       WHEN recoded_age >= 65 AND recoded_age <= 1000 THEN '65 years +' END AS agecat,
+  CASE WHEN alc_res <= 94 THEN alc_res >= 1 END AS alcohol,
+  drugres1, drugres2, drugres3
+FROM (SELECT *, CASE WHEN year <= 2008 AND age = 99 THEN NULL
+                     WHEN year > 2008 AND age IN (998, 999) THEN NULL ELSE age END AS recoded_age
+      FROM ({COHORT_ROWS_SQL}) c) r
+"""
+
+
+def _category_sql(code: str) -> str:
+    return (f"CASE WHEN {code} = 1 THEN 'None' "
+            f"WHEN {code} BETWEEN 100 AND 295 THEN 'Narcotic' "
+            f"WHEN {code} BETWEEN 300 AND 395 THEN 'Depressant' "
+            f"WHEN {code} BETWEEN 400 AND 495 THEN 'Stimulant' "
+            f"WHEN {code} BETWEEN 600 AND 695 THEN 'Cannabinoid' "
+            f"WHEN {code} BETWEEN 500 AND 595 OR {code} BETWEEN 700 AND 996 THEN 'Other' END")
+
+
+PERSON_CATEGORIES_SQL = f"""
+SELECT DISTINCT unique_id, category FROM (
+  SELECT unique_id, {_category_sql('drugres1')} AS category FROM ({RECODED_ROWS_SQL}) a
+  UNION ALL SELECT unique_id, {_category_sql('drugres2')} FROM ({RECODED_ROWS_SQL}) b
+  UNION ALL SELECT unique_id, {_category_sql('drugres3')} FROM ({RECODED_ROWS_SQL}) c) s
+WHERE category IS NOT NULL
+"""
+
+STUDY_COHORT_SQL = f"""
+SELECT unique_id, st_case, veh_no, per_no, year, state, received_at FROM ({COHORT_ROWS_SQL}) c
+"""
+
+RECODE_PERSONS_SQL = f"""
+SELECT unique_id, year, sex, age, agecat, alcohol,
+  {_category_sql('drugres1')} AS drug1, {_category_sql('drugres2')} AS drug2,
+  {_category_sql('drugres3')} AS drug3
+FROM ({RECODED_ROWS_SQL}) r
+"""
+
+PERSON_DRUG_SETS_SQL = f"""
+SELECT p.unique_id, coalesce(list_sort(list(c.category) FILTER (WHERE c.category IS NOT NULL)), []) AS drug_set,
+       p.n_rows
+FROM (SELECT unique_id, count(*) AS n_rows FROM ({COHORT_ROWS_SQL}) c GROUP BY unique_id) p
+LEFT JOIN ({PERSON_CATEGORIES_SQL}) c ON c.unique_id = p.unique_id
+GROUP BY p.unique_id, p.n_rows
+"""
+
+PERSON_DRUG_INDICATORS_SQL = f"""
+SELECT p.unique_id, p.year,
+  CASE WHEN p.any_true THEN TRUE WHEN p.n_known < p.n_rows THEN NULL ELSE FALSE END AS alcohol,
+  CASE WHEN s.n > 0 THEN s.has_c END AS cannabinoid,
+  CASE WHEN s.n > 0 THEN s.has_d END AS depressant,
+  CASE WHEN s.n > 0 THEN s.has_n END AS narcotic,
+  CASE WHEN s.n > 0 THEN s.has_o END AS other,
+  CASE WHEN s.n > 0 THEN s.has_s END AS stimulant,
+  CASE WHEN s.n > 0 THEN s.n = 1 AND s.has_none END AS none_only
+FROM (SELECT unique_id, min(year) AS year, count(*) AS n_rows, count(alcohol) AS n_known,
+             coalesce(bool_or(alcohol), FALSE) AS any_true
+      FROM ({RECODED_ROWS_SQL}) r GROUP BY unique_id) p
+LEFT JOIN (SELECT unique_id, count(*) AS n,
+             bool_or(category = 'Cannabinoid') AS has_c, bool_or(category = 'Depressant') AS has_d,
+             bool_or(category = 'Narcotic') AS has_n, bool_or(category = 'Other') AS has_o,
+             bool_or(category = 'Stimulant') AS has_s, bool_or(category = 'None') AS has_none
+           FROM ({PERSON_CATEGORIES_SQL}) c GROUP BY unique_id) s ON s.unique_id = p.unique_id
+"""
+
+
+def _clean_long_sql(one_row_per_drug: bool) -> str:
+    flag = ("CASE WHEN c.category IS NULL THEN NULL "
+            + ("WHEN d.drug IN (SELECT category FROM ({cats}) x WHERE x.unique_id = r.unique_id) THEN TRUE "
+               if one_row_per_drug else "")
+            + "ELSE c.category = d.drug END")
+    flag = flag.replace("{cats}", PERSON_CATEGORIES_SQL)
+    return f"""
+SELECT unique_id, sex, year, agecat, drug_type, positive_for_drug FROM (
+  SELECT DISTINCT unique_id, sex, year, agecat, 'Alcohol' AS drug_type, alcohol AS positive_for_drug
+  FROM ({RECODED_ROWS_SQL}) a
+  UNION
+  SELECT DISTINCT r.unique_id, r.sex, r.year, r.agecat, d.drug AS drug_type, {flag} AS positive_for_drug
+  FROM ({RECODED_ROWS_SQL}) r
+  CROSS JOIN (VALUES ('Cannabinoid'), ('Depressant'), ('Narcotic'), ('Other'), ('Stimulant')) d(drug)
+  LEFT JOIN ({PERSON_CATEGORIES_SQL}) c ON c.unique_id = r.unique_id
+) t
+"""
+
+
+# The clean long table: one Alcohol row per distinct (sex, agecat, alcohol) of a person's
+# rows; for each drug group, NULL without categories, else (category = drug) per category.
+CLEAN_LONG_TABLE_SQL = _clean_long_sql(False)
+CLEAN_LONG_ONE_ROW_PER_DRUG_SQL = _clean_long_sql(True)
