@@ -146,3 +146,107 @@ def approx_age_quartiles(raw: DataFrame, cfg: StudyConfig = STUDY, accuracy: int
         F.percentile_approx("age", [0.25, 0.5, 0.75], accuracy).alias("q"))
     return agg.selectExpr("year", "rows", "CAST(q[0] AS INT) AS q1", "CAST(q[1] AS INT) AS median",
                           "CAST(q[2] AS INT) AS q3")
+
+
+# Reference SQL (DuckDB, over a ``person_records`` view) ---------------------------
+
+_DIED = "per_typ = 1 AND inj_sev = 4"
+_STATES = "state IN (6, 15, 17, 33, 44, 54)"
+_HOUR = "(lag_hrs < 1 OR (lag_hrs = 1 AND lag_mins = 0))"
+_ALL = ", ".join(RECORD_COLUMNS)
+_KEY = ", ".join(PERSON_KEY)
+_CATEGORY = ("CASE WHEN code = 1 THEN 'None' WHEN code BETWEEN 100 AND 295 THEN 'Narcotic' "
+             "WHEN code BETWEEN 300 AND 395 THEN 'Depressant' WHEN code BETWEEN 400 AND 495 THEN 'Stimulant' "
+             "WHEN code BETWEEN 600 AND 695 THEN 'Cannabinoid' "
+             "WHEN code BETWEEN 500 AND 595 OR code BETWEEN 700 AND 996 THEN 'Other' END")
+
+DRUG_CODE_CATEGORIES_SQL = f"""
+SELECT CAST(code AS INT) AS code, {_CATEGORY} AS category, count(*) AS slot_count
+FROM (SELECT drugres1 AS code FROM person_records UNION ALL SELECT drugres2 FROM person_records
+      UNION ALL SELECT drugres3 FROM person_records) s
+WHERE code IS NOT NULL GROUP BY code
+"""
+
+COHORT_ATTRITION_BY_YEAR_SQL = f"""
+SELECT r.year, r.raw_rows, r.drivers_died, r.in_states, r.within_hour,
+       coalesce(p.persons, 0) AS persons, coalesce(c.clean_rows, 0) AS clean_rows
+FROM (SELECT year, count(*) AS raw_rows, count(*) FILTER (WHERE {_DIED}) AS drivers_died,
+             count(*) FILTER (WHERE {_DIED} AND {_STATES}) AS in_states,
+             count(*) FILTER (WHERE {_DIED} AND {_STATES} AND {_HOUR}) AS within_hour
+      FROM person_records GROUP BY year) r
+LEFT JOIN (SELECT year, count(DISTINCT unique_id) AS persons FROM ({C.COHORT_ROWS_SQL}) k GROUP BY year) p
+  ON p.year = r.year
+LEFT JOIN (SELECT year, count(*) AS clean_rows FROM ({C.CLEAN_LONG_TABLE_SQL}) k GROUP BY year) c
+  ON c.year = r.year
+"""
+
+
+def _sentinel_part(name: str, rule: str) -> str:
+    return (f"SELECT year, '{name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {rule}) AS code_rows, "
+            f"count(*) FILTER (WHERE {name} IS NULL) AS null_rows FROM person_records GROUP BY year")
+
+
+SENTINEL_CODE_AUDIT_SQL = "\nUNION ALL\n".join([
+    _sentinel_part("age", "(year <= 2008 AND age = 99) OR (year > 2008 AND age IN (998, 999))"),
+    _sentinel_part("lag_hrs", "(year <= 2008 AND lag_hrs IN (99, 999)) OR (year > 2008 AND lag_hrs = 999)"),
+    _sentinel_part("lag_mins", "lag_mins = 99"),
+    _sentinel_part("alc_res", "alc_res > 94"),
+    _sentinel_part("sex", "sex NOT IN (1, 2)"),
+])
+
+EXACT_DUPLICATE_RAW_ROWS_SQL = f"""
+SELECT {_ALL}, count(*) AS copies FROM person_records GROUP BY {_ALL} HAVING count(*) >= 2
+"""
+
+RAW_KEY_REPEATS_SQL = f"""
+SELECT {_KEY}, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS versions,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM (SELECT {_ALL}, count(*) AS copies FROM person_records GROUP BY {_ALL}) v
+GROUP BY {_KEY} HAVING sum(copies) >= 2
+"""
+
+CONFLICTING_FLAG_COUNTS_SQL = f"""
+SELECT year, drug_type, count(*) AS persons,
+       count(*) FILTER (WHERE has_true AND has_false) AS conflicted,
+       count(*) FILTER (WHERE known = 0) AS unknown
+FROM (SELECT year, drug_type, unique_id, coalesce(bool_or(positive_for_drug), FALSE) AS has_true,
+             coalesce(bool_or(NOT positive_for_drug), FALSE) AS has_false,
+             count(positive_for_drug) AS known
+      FROM ({C.CLEAN_LONG_TABLE_SQL}) clean GROUP BY year, drug_type, unique_id) p
+GROUP BY year, drug_type
+"""
+
+ROWS_BY_YEAR_STATE_SQL = f"""
+SELECT year, state, count(*) AS rows, count(DISTINCT st_case) AS crashes,
+       count(*) FILTER (WHERE {_DIED}) AS drivers_died
+FROM person_records GROUP BY year, state
+"""
+
+UNTESTED_PERSON_COUNTS_SQL = f"""
+SELECT year, count(*) AS persons, count(*) FILTER (WHERE known = 0) AS no_alcohol,
+       count(*) FILTER (WHERE n_cats = 0) AS no_drug,
+       count(*) FILTER (WHERE known = 0 AND n_cats = 0) AS neither
+FROM (SELECT r.unique_id, min(r.year) AS year, count(r.alcohol) AS known,
+             coalesce(max(c.n), 0) AS n_cats
+      FROM ({C.RECODED_ROWS_SQL}) r
+      LEFT JOIN (SELECT unique_id, count(*) AS n FROM ({C.PERSON_CATEGORIES_SQL}) x GROUP BY unique_id) c
+        ON c.unique_id = r.unique_id
+      GROUP BY r.unique_id) p
+GROUP BY year
+"""
+
+AGE_GROUP_COUNTS_SQL = f"""
+SELECT year, agecat, count(*) AS rows, count(DISTINCT unique_id) AS persons
+FROM ({C.RECODED_ROWS_SQL}) r GROUP BY year, agecat
+"""
+
+CLEAN_TABLE_SHAPE_SQL = f"SELECT count(*) AS n_rows, CAST(6 AS INT) AS n_columns FROM ({C.CLEAN_LONG_TABLE_SQL}) c"
+DISTINCT_PERSON_COUNT_SQL = f"SELECT count(DISTINCT unique_id) AS persons FROM ({C.CLEAN_LONG_TABLE_SQL}) c"
+
+LATE_ARRIVALS_BY_YEAR_SQL = """
+SELECT year, count(*) AS rows,
+       count(*) FILTER (WHERE received_at >= make_timestamptz(year + 2, 1, 1, 0, 0, 0.0, 'UTC')) AS late_rows,
+       max(received_at) AS last_received
+FROM person_records GROUP BY year
+"""

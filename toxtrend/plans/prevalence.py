@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from toxtrend.functions.recode import bin_right_closed, composite_key
 from toxtrend.functions.stats import wald_interval_text
 from toxtrend.operators.aggregates import FLAG, prevalence, share_percent
-from toxtrend.plans.clean import any_ignore_missing
+from toxtrend.plans.clean import CLEAN_LONG_TABLE_SQL, any_ignore_missing
 from toxtrend.study import STUDY, StudyConfig
 
 
@@ -123,3 +123,85 @@ def endpoint_ci_table(clean: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
     agg = rows.groupBy("drug_type").agg(*aggs)
     return agg.select("drug_type", *[
         wald_interval_text(f"x_{y}", f"n_{y}").alias(str(y)) for y in years])
+
+
+# Reference SQL (DuckDB) over the clean long table -----------------------------------
+
+
+def _measures(where: str, keys: str) -> str:
+    return f"""
+SELECT {keys},
+  count(positive_for_drug) AS n_non_missing,
+  count(*) FILTER (WHERE positive_for_drug) AS positive_test,
+  round_even(100.0 * count(*) FILTER (WHERE positive_for_drug) / NULLIF(count(positive_for_drug), 0), 1)
+    AS perc_positive
+FROM ({CLEAN_LONG_TABLE_SQL}) clean {where}
+GROUP BY {keys}
+"""
+
+
+PERIOD_SQL = ("CASE WHEN year >= 1999 AND year <= 2002 THEN '1999-2002' "
+              "WHEN year > 2002 AND year <= 2006 THEN '2003-2006' "
+              "WHEN year > 2006 AND year <= 2010 THEN '2007-2010' END")
+
+PREVALENCE_BY_SEX_PERIOD_LONG_SQL = f"""
+SELECT drug_type, sex, period, n_non_missing, positive_test, perc_positive FROM (
+{_measures("WHERE sex IS NOT NULL", f"drug_type, sex, {PERIOD_SQL}")}
+) t(drug_type, sex, period, n_non_missing, positive_test, perc_positive)
+"""
+PREVALENCE_BY_DRUG_YEAR_AGE_SQL = _measures("WHERE drug_type <> 'Alcohol'", "drug_type, year, agecat")
+PREVALENCE_BY_YEAR_DRUG_SQL = _measures("WHERE drug_type <> 'Alcohol' AND agecat IS NOT NULL",
+                                        "year, drug_type")
+CANNABINOID_BY_YEAR_AGE_SQL = _measures("WHERE drug_type = 'Cannabinoid' AND agecat IS NOT NULL",
+                                        "year, agecat")
+PREVALENCE_BY_DRUG_YEAR_SQL = _measures("", "drug_type, year")
+PREVALENCE_BY_ALL_GROUPS_SQL = _measures("", "drug_type, year, sex, agecat")
+
+
+def _any_drug_sql(group: str) -> str:
+    return f"""
+SELECT year, {group}, count(*) AS persons, count(*) FILTER (WHERE positive) AS positive_persons,
+       100.0 * count(*) FILTER (WHERE positive) / count(*) AS perc_positive
+FROM (SELECT year, {group}, unique_id, coalesce(bool_or(positive_for_drug), FALSE) AS positive
+      FROM ({CLEAN_LONG_TABLE_SQL}) clean
+      WHERE drug_type <> 'Alcohol' AND {group} IS NOT NULL
+      GROUP BY year, {group}, unique_id) p
+GROUP BY year, {group}
+"""
+
+
+ANY_DRUG_BY_YEAR_SEX_SQL = _any_drug_sql("sex")
+ANY_DRUG_BY_YEAR_AGE_SQL = f"SELECT year, agecat, perc_positive FROM ({_any_drug_sql('agecat')}) a"
+
+
+def _text_sql(v: str) -> str:
+    return f"regexp_replace(printf('%.1f', round_even(CAST({v} AS DOUBLE), 1) + 0.0), '\\.0$', '')"
+
+
+def _interval_sql(x: str, n: str) -> str:
+    p = f"(CAST({x} AS DOUBLE) / NULLIF({n}, 0))"
+    centre = f"round_even({p} * 100.0, 1)"
+    margin = f"((1.96 * sqrt({p} * (1.0 - {p}) / {n})) * 100.0)"
+    lower, upper = f"round_even({centre} - {margin}, 1)", f"round_even({centre} + {margin}, 1)"
+
+    def fix(t: str) -> str:
+        return f"CASE WHEN {t} = '-0' THEN '0' ELSE {t} END"
+
+    return (f"CASE WHEN {n} > 0 THEN {fix(_text_sql(centre))} || '% (' || {fix(_text_sql(lower))} "
+            f"|| '%, ' || {fix(_text_sql(upper))} || '%)' END")
+
+
+PREVALENCE_CI_BY_DRUG_YEAR_SQL = f"""
+SELECT drug_type, year, n_non_missing, positive_test,
+       {_interval_sql('positive_test', 'n_non_missing')} AS percent
+FROM ({PREVALENCE_BY_DRUG_YEAR_SQL}) m
+"""
+
+ENDPOINT_CI_TABLE_SQL = f"""
+SELECT drug_type,
+  max(CASE WHEN year = 1999 THEN percent END) AS "1999",
+  max(CASE WHEN year = 2010 THEN percent END) AS "2010"
+FROM ({PREVALENCE_CI_BY_DRUG_YEAR_SQL}) c
+WHERE year IN (1999, 2010)
+GROUP BY drug_type
+"""

@@ -68,3 +68,33 @@ def clean_table_profile(clean: DataFrame, categories: Sequence[str] = CLEAN_CATE
     levels = counts.selectExpr("column_name", "coalesce(v, 'NA') AS statistic",
                                "CAST(n AS DOUBLE) AS value")
     return stats.unionByName(levels)
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------
+
+RAW_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, "
+    f"avg({c}) AS mean, quantile_cont({c}, 0.75) AS q3, CAST(max({c}) AS DOUBLE) AS max FROM person_records"
+    for c in RAW_NUMERIC)
+
+
+def _clean_profile_sql() -> str:
+    from toxtrend.plans.clean import CLEAN_LONG_TABLE_SQL
+    clean = f"({CLEAN_LONG_TABLE_SQL}) clean"
+    year = (f"SELECT 'year' AS column_name, s AS statistic, v AS value FROM (SELECT "
+            f"CAST(min(year) AS DOUBLE) AS mn, quantile_cont(year, 0.25) AS q1, "
+            f"quantile_cont(year, 0.5) AS med, avg(year) AS mean, quantile_cont(year, 0.75) AS q3, "
+            f"CAST(max(year) AS DOUBLE) AS mx FROM {clean}) y, "
+            f"LATERAL (VALUES ('min', mn), ('q1', q1), ('median', med), ('mean', mean), ('q3', q3), "
+            f"('max', mx)) t(s, v)")
+    ids = f"SELECT 'unique_id', 'count', CAST(count(*) AS DOUBLE) FROM {clean}"
+    parts = [year, ids]
+    for c in CLEAN_CATEGORIES:
+        text = f"lower(CAST({c} AS VARCHAR))" if c == "positive_for_drug" else c
+        parts.append(f"SELECT '{c}', coalesce({text}, 'NA'), CAST(count(*) AS DOUBLE) FROM {clean} "
+                     f"GROUP BY {text}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CLEAN_TABLE_PROFILE_SQL = _clean_profile_sql()
