@@ -56,3 +56,26 @@ def merge_into_table(spark: SparkSession, table_path: str | None, updates: DataF
 def years_in(rows: DataFrame) -> list[int]:
     """The distinct crash years of a batch of rows (a short list, one entry per year)."""
     return sorted(r[0] for r in rows.select("year").distinct().collect() if r[0] is not None)
+
+
+# Reference SQL (DuckDB, over a ``person_records`` view) ---------------------------
+# The latest row per key, ties on delivery time broken like the struct maximum
+# (later columns compared in order, a value above NULL).
+
+_REST = [c for c in RECORD_COLUMNS if c not in PERSON_KEY and c != TIME_COLUMN]
+
+LATEST_PER_KEY_SQL = f"""
+SELECT {', '.join(RECORD_COLUMNS)} FROM (
+  SELECT DISTINCT ON ({', '.join(PERSON_KEY)}) * FROM person_records
+  ORDER BY {', '.join(PERSON_KEY)}, {TIME_COLUMN} DESC NULLS LAST,
+           {', '.join(f'{c} DESC NULLS LAST' for c in _REST)}) t
+"""
+
+
+def clean_over_sql(source_sql: str) -> str:
+    """The reference clean-table SQL with ``person_records`` replaced by another row source."""
+    from toxtrend.plans.clean import CLEAN_LONG_TABLE_SQL
+    return CLEAN_LONG_TABLE_SQL.replace("FROM person_records", f"FROM ({source_sql}) source_rows")
+
+
+CLEAN_FROM_LATEST_SNAPSHOT_SQL = clean_over_sql(LATEST_PER_KEY_SQL)

@@ -236,3 +236,138 @@ def trend_ca_unrounded(clean: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
 
 def trend_logistic_fit_details(clean: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
     return in_label_order(logistic_trend(logistic_yearly_counts(clean, cfg), ["drug"]), ["drug"], cfg)
+
+
+# Reference SQL (DuckDB) over the clean long table -----------------------------------
+
+def _erfc_duck(u: str) -> str:
+    """erfc of a non-negative column ``u``: power series below 2.5, continued fraction above."""
+    series = (f"1.0 - 2.0 / sqrt(pi()) * list_sum(list_transform(range(0, 61), lambda k: "
+              f"power(-1.0, k) * power({u}, 2 * k + 1) / (exp(lgamma(k + 1.0)) * (2 * k + 1))))")
+    fraction = (f"exp(-{u} * {u}) / sqrt(pi()) / list_reduce(range(80, 0, -1), "
+                f"lambda acc, k: {u} + (k / 2.0) / acc, CAST({u} AS DOUBLE))")
+    return f"CASE WHEN {u} IS NULL THEN NULL WHEN {u} < 2.5 THEN {series} ELSE {fraction} END"
+
+
+def _with_p(inner: str, cols: str) -> str:
+    return (f"SELECT {cols}, {_erfc_duck('u')} AS p_value FROM "
+            f"(SELECT *, abs(z) / sqrt(2.0) AS u FROM ({inner}) i) w")
+
+
+def _clean_cte() -> str:
+    from toxtrend.plans.clean import CLEAN_LONG_TABLE_SQL
+    return f"clean AS ({CLEAN_LONG_TABLE_SQL})"
+
+
+_SINGLE_LABELS = "('Alcohol', 'Narcotic', 'Depressant', 'Stimulant', 'Cannabinoid', 'Other')"
+
+
+def _ca_counts_ctes(by: str | None) -> str:
+    b = f"{by}, " if by else ""
+    known = f" AND {by} IS NOT NULL" if by else ""
+    return f"""{_clean_cte()},
+counts AS (
+  SELECT drug_type AS drug, {b}year, count(*) FILTER (WHERE positive_for_drug) AS x,
+         count(positive_for_drug) AS n
+  FROM clean WHERE drug_type IN {_SINGLE_LABELS}{known} GROUP BY drug_type, {b}year
+  UNION ALL
+  SELECT 'Nonalcohol', {b}year, count(*) FILTER (WHERE pos), count(pos)
+  FROM (SELECT {b}unique_id, year, CASE WHEN bool_or(positive_for_drug) THEN TRUE
+                 WHEN count(positive_for_drug) < count(*) THEN NULL ELSE FALSE END AS pos
+        FROM clean WHERE drug_type <> 'Alcohol'{known} GROUP BY {b}unique_id, year) p
+  GROUP BY {b}year)"""
+
+
+def _ca_sql(by: str | None) -> str:
+    g = f", {by}" if by else ""
+    tg = f", t.{by}" if by else ""
+    on = f" AND s.{by} = t.{by}" if by else ""
+    inner = f"""
+WITH {_ca_counts_ctes(by)},
+scored AS (SELECT *, row_number() OVER (PARTITION BY drug{g} ORDER BY year) AS s FROM counts),
+tot AS (SELECT drug{g}, count(*) AS k, CAST(sum(x) AS DOUBLE) AS X, CAST(sum(n) AS DOUBLE) AS N,
+               CAST(sum(n * s) AS DOUBLE) / NULLIF(sum(n), 0) AS sbar FROM scored GROUP BY drug{g}),
+parts AS (SELECT t.drug{tg}, t.k, t.X, t.N,
+                 sum((s.x - t.X / NULLIF(t.N, 0) * s.n) * (s.s - t.sbar)) AS tstat,
+                 (t.X / NULLIF(t.N, 0)) * (1.0 - t.X / NULLIF(t.N, 0))
+                   * sum(s.n * (s.s - t.sbar) * (s.s - t.sbar)) AS den2
+          FROM scored s JOIN tot t ON s.drug = t.drug{on} GROUP BY t.drug{tg}, t.k, t.X, t.N)
+SELECT drug{g}, CAST(k AS INT) AS k_years, CAST(X AS BIGINT) AS positive, CAST(N AS BIGINT) AS trials,
+       CASE WHEN N > 0 AND den2 > 0 THEN abs(tstat) / sqrt(den2) END AS z
+FROM parts"""
+    return _with_p(inner, f"drug{g}, k_years, positive, trials, z * z AS chi_square, z")
+
+
+def _logistic_sql(by: str | None, steps: int = NEWTON_STEPS) -> str:
+    g = f", {by}" if by else ""
+    b = f"{by}, " if by else ""
+    known = f"WHERE {by} IS NOT NULL" if by else ""
+    ig = f", it.{by}" if by else ""
+    on_p = f" AND p.{by} = it.{by}" if by else ""
+    on_f = f" AND f.{by} = p.{by}" if by else ""
+    sums = ("sum(p.x - p.n * m.mu) AS g0, sum((p.x - p.n * m.mu) * p.t) AS g1, "
+            "sum(p.n * m.mu * (1.0 - m.mu)) AS h0, sum(p.n * m.mu * (1.0 - m.mu) * p.t) AS h1, "
+            "sum(p.n * m.mu * (1.0 - m.mu) * p.t * p.t) AS h2")
+    tol = repr(CONVERGED_STEP)
+    inner = f"""
+WITH RECURSIVE {_clean_cte()},
+per_drug AS (SELECT drug_type AS drug, {b}year, count(*) FILTER (WHERE positive_for_drug) AS x,
+                    count(positive_for_drug) AS n FROM clean {known} GROUP BY drug_type, {b}year),
+lcounts AS (SELECT drug, {b}year, x, n FROM per_drug WHERE drug IN {_SINGLE_LABELS}
+            UNION ALL SELECT 'Nonalcohol', {b}year, sum(x), sum(n) FROM per_drug
+            WHERE drug <> 'Alcohol' GROUP BY {b}year),
+grp AS (SELECT drug{g}, CAST(sum(n) AS DOUBLE) AS N, CAST(sum(x) AS DOUBLE) AS X,
+               count(*) FILTER (WHERE n > 0) AS k,
+               CAST(sum(n * year) AS DOUBLE) / NULLIF(sum(n), 0) AS c FROM lcounts GROUP BY drug{g}),
+pts AS (SELECT l.drug{', l.' + by if by else ''}, CAST(l.x AS DOUBLE) AS x, CAST(l.n AS DOUBLE) AS n,
+               CAST(l.year AS DOUBLE) - g.c AS t
+        FROM lcounts l JOIN grp g ON g.drug = l.drug{' AND g.' + by + ' = l.' + by if by else ''}),
+it(drug{g}, step, a, b, da, db) AS (
+  SELECT drug{g}, 0, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE FROM grp
+  UNION ALL
+  SELECT drug{g}, step + 1, a + da2, b + db2, da2, db2 FROM (
+    SELECT drug{g}, step, a, b,
+           (h2 * g0 - h1 * g1) / NULLIF(h0 * h2 - h1 * h1, 0) AS da2,
+           (h0 * g1 - h1 * g0) / NULLIF(h0 * h2 - h1 * h1, 0) AS db2
+    FROM (SELECT it.drug{ig}, it.step, it.a, it.b, {sums}
+          FROM it JOIN pts p ON p.drug = it.drug{on_p},
+          LATERAL (SELECT 1.0 / (1.0 + exp(-(it.a + it.b * p.t))) AS mu) m
+          WHERE it.step < {steps}
+          GROUP BY it.drug{ig}, it.step, it.a, it.b) s) u),
+fit AS (SELECT * FROM it WHERE step = {steps}),
+info AS (SELECT f.drug{', f.' + by if by else ''}, {sums.replace('m.mu', 'mm.mu')}
+         FROM fit f JOIN pts p ON p.drug = f.drug{on_f},
+         LATERAL (SELECT 1.0 / (1.0 + exp(-(f.a + f.b * p.t))) AS mu) mm
+         GROUP BY f.drug{', f.' + by if by else ''}),
+est AS (SELECT g.drug{', g.' + by if by else ''}, CAST(g.N AS BIGINT) AS trials, CAST(g.X AS BIGINT) AS positives,
+          (g.k >= 2 AND g.X > 0 AND g.X < g.N AND abs(f.db) <= {tol} * greatest(1.0, abs(f.b))
+           AND abs(f.da) <= {tol} * greatest(1.0, abs(f.a))) AS ok,
+          f.a - f.b * g.c AS a0, f.b AS b0, sqrt(i.h0 / NULLIF(i.h0 * i.h2 - i.h1 * i.h1, 0)) AS se0
+        FROM grp g JOIN fit f ON f.drug = g.drug{' AND f.' + by + ' = g.' + by if by else ''}
+        JOIN info i ON i.drug = g.drug{' AND i.' + by + ' = g.' + by if by else ''})
+SELECT drug{g}, trials, positives,
+       CASE WHEN ok THEN a0 END AS intercept, CASE WHEN ok THEN b0 END AS slope,
+       CASE WHEN ok THEN se0 END AS se_slope,
+       CASE WHEN ok THEN b0 END / NULLIF(CASE WHEN ok THEN se0 END, 0) AS z
+FROM est"""
+    return _with_p(inner, f"drug{g}, trials, positives, intercept, slope, se_slope, z")
+
+
+def _rounded(sql: str, by: str | None) -> str:
+    g = f", {by}" if by else ""
+    return f"SELECT drug{g}, round_even(z, 1) AS z, round_even(p_value, 3) AS p_value FROM ({sql}) r"
+
+
+YEARLY_TREND_COUNTS_SQL = f"""
+WITH {_ca_counts_ctes(None)}
+SELECT drug, year, x AS positive, n AS trials,
+       CAST(row_number() OVER (PARTITION BY drug ORDER BY year) AS INT) AS score FROM counts
+"""
+TREND_CA_UNROUNDED_SQL = _ca_sql(None)
+TREND_CA_TABLE_SQL = _rounded(_ca_sql(None), None)
+TREND_CA_BY_DRUG_SEX_SQL = _rounded(_ca_sql("sex"), "sex")
+TREND_CA_BY_DRUG_AGECAT_SQL = _rounded(_ca_sql("agecat"), "agecat")
+TREND_LOGISTIC_FIT_DETAILS_SQL = _logistic_sql(None)
+TREND_LOGISTIC_TABLE_SQL = _rounded(_logistic_sql(None), None)
+TREND_LOGISTIC_BY_DRUG_SEX_SQL = _rounded(_logistic_sql("sex"), "sex")
+TREND_LOGISTIC_BY_DRUG_AGECAT_SQL = _rounded(_logistic_sql("agecat"), "agecat")
