@@ -14,6 +14,7 @@ from toxtrend.operators.aggregates import table_shape
 from toxtrend.plans import audits as A
 from toxtrend.plans import clean as C
 from toxtrend.plans import profiles as PR
+from toxtrend.plans import report as REPORT
 from toxtrend.plans import revisions as RV
 from toxtrend.plans import prevalence as P
 from toxtrend.plans import trend as T
@@ -417,3 +418,13 @@ def stream_csv_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_csv_file_ingest")
     stream = table_stream(spark, tables_dir, PERSON_CSV_LINES)
     return SI.stream_csv_ingest(spark, stream, out, ck)
+
+
+# Report -------------------------------------------------------------------------
+
+def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean once, save the clean table, and write every report dataset from it."""
+    base = run_dir(spark, "report_tables")
+    path = save_table(clean_table(spark, tables_dir), f"{base}/clean_long")
+    clean = load_table(spark, path, CLEAN_COLUMNS, CLEAN_DDL)
+    return REPORT.write_report(spark, clean, f"{base}/report")
