@@ -34,6 +34,15 @@ def unique_id_sql() -> str:
     return composite_key_sql(*PERSON_KEY)
 
 
+# Per-person aggregates group by (unique_id, year).  The id is a one-to-one text
+# form of the person key, and grouping on it leaves the rows hash-partitioned on
+# the columns that later per-person steps group by (trend counts, "any drug"
+# tables, conflict audits), so those steps reuse the partitioning with no second
+# exchange of the clean table.
+PERSON_ID_COLUMNS = ("unique_id", "year")
+PERSON_ID = (f"{unique_id_sql()} AS unique_id", "year")
+
+
 def lag_hours_sql(cfg: StudyConfig = STUDY) -> str:
     return versioned_null_codes_sql("lag_hrs", "year", cfg.recode_cutoff_year,
                                     cfg.lag_hrs_missing_old, cfg.lag_hrs_missing_new)
@@ -141,8 +150,8 @@ def person_masks(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
     ``bit_or``, which aggregates partially before the shuffle.
     """
     rows = cohort_filter(raw, cfg).selectExpr(
-        *PERSON_KEY, f"{slot_mask_sql(cfg)} AS slot_mask", f"{variant_index_sql(cfg)} AS variant")
-    return rows.groupBy(*PERSON_KEY).agg(
+        *PERSON_ID, f"{slot_mask_sql(cfg)} AS slot_mask", f"{variant_index_sql(cfg)} AS variant")
+    return rows.groupBy(*PERSON_ID_COLUMNS).agg(
         F.expr("bit_or(slot_mask)").alias("category_mask"),
         F.expr("bit_or(shiftleft(CAST(1 AS BIGINT), variant))").alias("variant_mask"),
         F.expr("count(1)").alias("n_rows"))
@@ -159,7 +168,7 @@ def _variant_rows(masks: DataFrame, cfg: StudyConfig) -> DataFrame:
     n_variants = len(sexes) * n_age * n_alc
     candidates = ", ".join(f"CASE WHEN variant_mask & {1 << i} != 0 THEN {i} END"
                            for i in range(n_variants))
-    rows = (masks.selectExpr(*PERSON_KEY, "category_mask", "variant_mask",
+    rows = (masks.selectExpr(*PERSON_ID_COLUMNS, "category_mask", "variant_mask",
                              f"explode(array({candidates})) AS v")
             .filter("v IS NOT NULL"))
 
@@ -170,7 +179,7 @@ def _variant_rows(masks: DataFrame, cfg: StudyConfig) -> DataFrame:
     first = (f"(variant_mask & shiftleft(CAST({(1 << n_alc) - 1} AS BIGINT), v - v % {n_alc})"
              f" & (shiftleft(CAST(1 AS BIGINT), v) - 1)) = 0")
     return rows.selectExpr(
-        *PERSON_KEY, "category_mask",
+        *PERSON_ID_COLUMNS, "category_mask",
         f"{pick(sexes, f'v div {n_age * n_alc}', 'STRING')} AS sex",
         f"{pick(ages, f'(v div {n_alc}) % {n_age}', 'STRING')} AS agecat",
         f"{pick(alcohol_levels, f'v % {n_alc}', 'BOOLEAN')} AS alcohol",
@@ -212,17 +221,16 @@ def clean_from_masks(masks: DataFrame, cfg: StudyConfig = STUDY,
                      one_row_per_drug: bool = False) -> DataFrame:
     """The clean long table generated from per-person masks (see ``person_masks``)."""
     variants = _variant_rows(masks, cfg)
-    rows = (variants.selectExpr(*PERSON_KEY, "sex", "agecat",
+    rows = (variants.selectExpr(*PERSON_ID_COLUMNS, "sex", "agecat",
                                 f"inline({_candidate_rows_sql(cfg, one_row_per_drug)})")
             .filter("keep"))
-    return rows.selectExpr(f"{unique_id_sql()} AS unique_id", "sex", "year", "agecat",
-                           "drug_type", "positive_for_drug")
+    return rows.select(*CLEAN_COLUMNS)
 
 
 def person_drug_sets(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
     """Each cohort person's sorted set of slot categories and their row count."""
     return person_masks(raw, cfg).select(
-        unique_id(cfg).alias("unique_id"),
+        "unique_id",
         mask_to_names("category_mask", cfg.slot_categories).alias("drug_set"),
         "n_rows")
 
@@ -234,8 +242,8 @@ def person_drug_indicators(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFram
     true if any row is true, else NULL if any row is unknown, else false.
     """
     rows = cohort_filter(raw, cfg).selectExpr(
-        *PERSON_KEY, f"{slot_mask_sql(cfg)} AS slot_mask", f"{alcohol_sql(cfg)} AS alcohol")
-    per = rows.groupBy(*PERSON_KEY).agg(
+        *PERSON_ID, f"{slot_mask_sql(cfg)} AS slot_mask", f"{alcohol_sql(cfg)} AS alcohol")
+    per = rows.groupBy(*PERSON_ID_COLUMNS).agg(
         F.expr("bit_or(slot_mask)").alias("category_mask"),
         any_three_valued("alcohol").alias("alcohol"))
     none_bit = 1 << list(cfg.slot_categories).index("None")
@@ -243,7 +251,7 @@ def person_drug_indicators(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFram
              f"{mask_has_sql('category_mask', cfg.slot_categories, d)} END AS {d.lower()}"
              for d in cfg.drug_groups]
     return per.selectExpr(
-        f"{unique_id_sql()} AS unique_id", "year", "alcohol", *flags,
+        "unique_id", "year", "alcohol", *flags,
         f"CASE WHEN category_mask != 0 THEN category_mask = {none_bit} END AS none_only")
 
 
@@ -370,3 +378,7 @@ SELECT unique_id, sex, year, agecat, drug_type, positive_for_drug FROM (
 # rows; for each drug group, NULL without categories, else (category = drug) per category.
 CLEAN_LONG_TABLE_SQL = _clean_long_sql(False)
 CLEAN_LONG_ONE_ROW_PER_DRUG_SQL = _clean_long_sql(True)
+
+# One crash year (2010) of the clean table: the all-years rows of that year, since
+# the person key carries the year and the missing-value rule depends only on it.
+CLEAN_YEAR_2010_SQL = f"SELECT * FROM ({CLEAN_LONG_TABLE_SQL}) clean WHERE year = 2010"

@@ -205,3 +205,10 @@ FROM ({PREVALENCE_CI_BY_DRUG_YEAR_SQL}) c
 WHERE year IN (1999, 2010)
 GROUP BY drug_type
 """
+
+# The crosstab of percent positive: one column per sex and period, sorted as text.
+_WIDE_LEVELS = [f"{sex}_{period}" for sex in ("Female", "Male")
+                for period in ("1999-2002", "2003-2006", "2007-2010")]
+PREVALENCE_BY_SEX_PERIOD_WIDE_SQL = "SELECT drug_type, " + ", ".join(
+    f"max(CASE WHEN sex || '_' || period = '{level}' THEN perc_positive END) AS \"{level}\""
+    for level in _WIDE_LEVELS) + f" FROM ({PREVALENCE_BY_SEX_PERIOD_LONG_SQL}) l GROUP BY drug_type"
