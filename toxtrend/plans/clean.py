@@ -157,6 +157,18 @@ def person_masks(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
         F.expr("count(1)").alias("n_rows"))
 
 
+def merge_masks(masks: DataFrame) -> DataFrame:
+    """Combine mask rows of the same person (from separate batches) into one.
+
+    ``bit_or`` is associative, commutative and idempotent, so the merged masks
+    do not depend on how the person's rows were split into batches.
+    """
+    return masks.groupBy(*PERSON_ID_COLUMNS).agg(
+        F.expr("bit_or(category_mask)").alias("category_mask"),
+        F.expr("bit_or(variant_mask)").alias("variant_mask"),
+        F.expr("sum(n_rows)").alias("n_rows"))
+
+
 def _variant_rows(masks: DataFrame, cfg: StudyConfig) -> DataFrame:
     """One row per (person, variant seen), with the variant decoded.
 

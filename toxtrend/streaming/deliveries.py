@@ -1,95 +1,109 @@
 """Streaming jobs over person records as they are delivered.
 
-Each job is a streaming aggregation without a watermark, so no row is ever
-dropped for arriving late; the aggregate state lives in the query
-checkpoint.  In complete mode every micro-batch emits the full aggregate,
-which the sink writes as a new version of the output; the latest version is
-the current table.
+Every job here keeps a table whose value is an associative, commutative and
+idempotent aggregate of the delivered rows:
 
 - latest snapshot: per person key, the maximum of ``struct(received_at, ...)``;
-- late arrivals: per crash year, rows, late rows and the last delivery time;
-- clean table and prevalence: per person key, the category and variant masks
-  of the cleaning rule, from which each version of the clean table (and the
-  prevalence by drug and year) is generated.  A new row for a person changes
-  their masks, so their clean rows are replaced in the next version.
+- clean table and prevalence: per person, the ``bit_or`` of the category and
+  variant masks of the cleaning rule, from which the clean rows (and the
+  prevalence by drug and year) are generated;
+- late arrivals: per crash year, sums of rows and late rows and the last
+  delivery time.
+
+So no streaming state is kept.  Each micro-batch is reduced on its own with
+the job's aggregate (combined map-side, so repeated keys in a batch shrink
+before the shuffle) and written to its own batch folder; a replayed batch
+overwrites its folder, so each delivered row takes effect once however often
+the job restarts.  The current table is the same aggregate over all batch
+folders, computed when it is read (merge on read).  Each batch writes only
+the keys it touched, never the whole table, and there is no watermark, so no
+late row is dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxtrend.plans import clean as C
 from toxtrend.plans import prevalence as P
+from toxtrend.plans import revisions as RV
 from toxtrend.plans.audits import RECORD_COLUMNS
-from toxtrend.streaming.runner import latest_batch, run_to_end, write_batch
-from toxtrend.study import CLEAN_COLUMNS, PERSON_KEY, STUDY, StudyConfig
-
-
-def _latest_struct() -> F.Column:
-    rest = [c for c in RECORD_COLUMNS if c not in PERSON_KEY and c != "received_at"]
-    return F.max(F.struct(F.col("received_at"), *[F.col(c) for c in rest])).alias("best")
-
-
-def latest_snapshot_stream(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: the latest delivered row per person key."""
-    return stream.groupBy(*PERSON_KEY).agg(_latest_struct())
+from toxtrend.streaming.runner import batch_folders, run_to_end, write_batch
+from toxtrend.study import CLEAN_COLUMNS, STUDY, StudyConfig
 
 
-def unpack_latest(agg: DataFrame) -> DataFrame:
-    return agg.select(*[F.col(c) if c in PERSON_KEY else F.col(f"best.{c}").alias(c)
-                        for c in RECORD_COLUMNS])
-
-
-def late_arrivals_stream(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate per crash year: rows, rows delivered from 1 January of year + 2 on,
-    and the last delivery time."""
+def late_arrivals(rows: DataFrame) -> DataFrame:
+    """Per crash year: rows, rows delivered from 1 January of year + 2 on, and the last delivery time."""
     late = "received_at >= make_timestamp(year + 2, 1, 1, 0, 0, 0)"
-    return stream.groupBy("year").agg(
+    return rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.expr(f"count_if({late})").alias("late_rows"),
         F.max("received_at").alias("last_received"))
 
 
-def run_versions(spark: SparkSession, agg: DataFrame, out_root: str, checkpoint: str,
-                 shape, partition_by=()) -> DataFrame | None:
-    """Run a complete-mode aggregate to the end; each batch writes ``shape(batch)`` as a version."""
+def merge_late_arrivals(parts: DataFrame) -> DataFrame:
+    """Combine per-batch late-arrival counts into one row per year."""
+    return parts.groupBy("year").agg(
+        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"),
+        F.max("last_received").alias("last_received"))
+
+
+def append_reduced(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,
+                   reduce: Callable[[DataFrame], DataFrame],
+                   partition_by: Sequence[str] = ()) -> DataFrame | None:
+    """Run ``stream`` to the end, writing ``reduce(batch)`` of each micro-batch to its own folder.
+
+    Returns every batch output written so far (the ``batch_id`` folder column
+    dropped), or None before the first batch.
+    """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(shape(batch), out_root, batch_id, partition_by)
+        write_batch(reduce(batch), out_root, batch_id, partition_by)
 
-    run_to_end(agg, checkpoint, on_batch, output_mode="complete")
-    latest = latest_batch(spark, out_root)
-    return spark.read.parquet(latest) if latest else None
+    run_to_end(stream, checkpoint, on_batch, output_mode="append")
+    folders = batch_folders(spark, out_root)
+    if not folders:
+        return None
+    return spark.read.option("basePath", out_root).parquet(*folders).drop("batch_id")
 
 
 def stream_latest_snapshot(spark: SparkSession, stream: DataFrame, out_root: str,
                            checkpoint: str) -> DataFrame | None:
-    out = run_versions(spark, latest_snapshot_stream(stream), out_root, checkpoint,
-                       unpack_latest, partition_by=("year",))
-    return None if out is None else out.select(*RECORD_COLUMNS)
+    """Keep the latest delivered version of every person key."""
+    parts = append_reduced(spark, stream, out_root, checkpoint, RV.latest_per_key,
+                           partition_by=("year",))
+    return None if parts is None else RV.latest_per_key(parts.select(*RECORD_COLUMNS))
 
 
 def stream_late_arrivals(spark: SparkSession, stream: DataFrame, out_root: str,
                          checkpoint: str) -> DataFrame | None:
-    return run_versions(spark, late_arrivals_stream(stream), out_root, checkpoint, lambda b: b)
+    """Keep per-year counts of delivered and late rows."""
+    parts = append_reduced(spark, stream, out_root, checkpoint, late_arrivals)
+    return None if parts is None else merge_late_arrivals(parts)
 
 
-def _mask_stream(stream: DataFrame, cfg: StudyConfig) -> DataFrame:
-    return C.person_masks(stream, cfg)
+def _person_masks(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,
+                  cfg: StudyConfig) -> DataFrame | None:
+    parts = append_reduced(spark, stream, out_root, checkpoint,
+                           lambda batch: C.person_masks(batch, cfg), partition_by=("year",))
+    return None if parts is None else C.merge_masks(parts)
 
 
 def stream_clean(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,
                  cfg: StudyConfig = STUDY) -> DataFrame | None:
-    """Keep the clean long table current; each version is partitioned by year."""
-    out = run_versions(spark, _mask_stream(stream, cfg), out_root, checkpoint,
-                       lambda masks: C.clean_from_masks(masks, cfg), partition_by=("year",))
-    return None if out is None else out.select(*CLEAN_COLUMNS)
+    """Keep the clean long table current: a person's new rows widen their masks, and the
+    clean rows generated from the merged masks replace that person's earlier rows."""
+    masks = _person_masks(spark, stream, out_root, checkpoint, cfg)
+    return None if masks is None else C.clean_from_masks(masks, cfg).select(*CLEAN_COLUMNS)
 
 
 def stream_prevalence(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,
                       cfg: StudyConfig = STUDY) -> DataFrame | None:
     """Keep prevalence by drug type and year current as deliveries arrive."""
-    out = run_versions(spark, _mask_stream(stream, cfg), out_root, checkpoint,
-                       lambda masks: P.prevalence_by_drug_year(C.clean_from_masks(masks, cfg), cfg))
-    return None if out is None else out.select(
+    masks = _person_masks(spark, stream, out_root, checkpoint, cfg)
+    if masks is None:
+        return None
+    return P.prevalence_by_drug_year(C.clean_from_masks(masks, cfg), cfg).select(
         "drug_type", "year", "n_non_missing", "positive_test", "perc_positive")
