@@ -107,3 +107,15 @@ def test_csv_stream_counts_each_line_once_across_restarts(spark, scratch):
     assert sorted((r["file_name"], r["line_no"], r["age"], r["sex"]) for r in got.collect()) == \
         sorted((r["file_name"], r["line_no"], r["age"], r["sex"]) for r in want.collect())
     assert [(r["line_no"], r["reason"]) for r in quarantined(spark, out).collect()] == [(2, "field_count")]
+
+
+def test_merged_masks_do_not_depend_on_the_batch_split(spark):
+    batches = _deliveries(spark)
+    all_rows = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    per_batch = [C.person_masks(b) for b in batches]
+    merged = C.merge_masks(per_batch[0].unionByName(per_batch[1]).unionByName(per_batch[2]))
+    # merging the same batch twice changes nothing (a replayed batch)
+    replayed = C.merge_masks(merged.unionByName(per_batch[1]))
+    assert _multiset(merged.drop("n_rows")) == _multiset(C.person_masks(all_rows).drop("n_rows"))
+    assert _multiset(replayed.drop("n_rows")) == _multiset(merged.drop("n_rows"))
+    assert _multiset(C.clean_from_masks(merged)) == _multiset(C.clean_long(all_rows))
