@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -119,3 +120,25 @@ def test_merged_masks_do_not_depend_on_the_batch_split(spark):
     assert _multiset(merged.drop("n_rows")) == _multiset(C.person_masks(all_rows).drop("n_rows"))
     assert _multiset(replayed.drop("n_rows")) == _multiset(merged.drop("n_rows"))
     assert _multiset(C.clean_from_masks(merged)) == _multiset(C.clean_long(all_rows))
+
+
+def test_compaction_keeps_the_same_table_across_runs(spark, scratch):
+    batches = _deliveries(spark)
+    landing, schema = f"{scratch}/landing", batches[0].schema
+    _land(batches[:2], landing)
+    for name, reduce, merge in (("late", SD.late_arrivals, SD.merge_late_arrivals),
+                                ("masks", C.person_masks, C.merge_masks)):
+        SD.append_reduced(spark, _stream(spark, landing, schema), f"{scratch}/{name}_out",
+                          f"{scratch}/{name}_ck", reduce, merge, compact_every=2)
+        assert any(p.name.startswith("compacted_through=")
+                   for p in Path(f"{scratch}/{name}_out").iterdir())
+    _land(batches[2:], landing, first=2)
+    all_rows = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    late = SD.append_reduced(spark, _stream(spark, landing, schema), f"{scratch}/late_out",
+                             f"{scratch}/late_ck", SD.late_arrivals, SD.merge_late_arrivals,
+                             compact_every=2)
+    masks = SD.append_reduced(spark, _stream(spark, landing, schema), f"{scratch}/masks_out",
+                              f"{scratch}/masks_ck", C.person_masks, C.merge_masks, compact_every=2)
+    # yearly sums are not idempotent: rows merged into the compaction must not count again
+    assert _multiset(late) == _multiset(SD.late_arrivals(all_rows).select(*late.columns))
+    assert _multiset(C.clean_from_masks(masks)) == _multiset(C.clean_long(all_rows))

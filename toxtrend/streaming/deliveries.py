@@ -17,7 +17,9 @@ overwrites its folder, so each delivered row takes effect once however often
 the job restarts.  The current table is the same aggregate over all batch
 folders, computed when it is read (merge on read).  Each batch writes only
 the keys it touched, never the whole table, and there is no watermark, so no
-late row is dropped.
+late row is dropped.  Once enough batch folders have piled up, the merged
+table is written once as a compaction folder, and later reads combine it with
+the newer batch folders only.
 """
 
 from __future__ import annotations
@@ -31,7 +33,12 @@ from toxtrend.plans import clean as C
 from toxtrend.plans import prevalence as P
 from toxtrend.plans import revisions as RV
 from toxtrend.plans.audits import RECORD_COLUMNS
-from toxtrend.streaming.runner import batch_folders, run_to_end, write_batch
+from toxtrend.streaming.runner import (
+    COMPACTED_PREFIX, batch_folders, folder_id, latest_compaction, run_to_end, write_batch,
+)
+
+# Batch folders past the last compaction that trigger a new compaction.
+COMPACT_EVERY = 16
 from toxtrend.study import CLEAN_COLUMNS, STUDY, StudyConfig
 
 
@@ -52,43 +59,63 @@ def merge_late_arrivals(parts: DataFrame) -> DataFrame:
 
 
 def append_reduced(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,
-                   reduce: Callable[[DataFrame], DataFrame],
-                   partition_by: Sequence[str] = ()) -> DataFrame | None:
-    """Run ``stream`` to the end, writing ``reduce(batch)`` of each micro-batch to its own folder.
-
-    Returns every batch output written so far (the ``batch_id`` folder column
-    dropped), or None before the first batch.
+                   reduce: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+                   partition_by: Sequence[str] = (),
+                   compact_every: int = COMPACT_EVERY) -> DataFrame | None:
+    """Run ``stream`` to the end, writing ``reduce(batch)`` of each micro-batch to its own folder,
+    and return ``merge`` over the newest compaction and the batch folders after it.
+
+    ``merge`` must give rows of the same shape as ``reduce``.  When at least
+    ``compact_every`` batch folders follow the newest compaction, the merged
+    rows are written as a new compaction folder.  Returns None before the
+    first batch.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(reduce(batch), out_root, batch_id, partition_by)
 
     run_to_end(stream, checkpoint, on_batch, output_mode="append")
-    folders = batch_folders(spark, out_root)
-    if not folders:
+    compaction = latest_compaction(spark, out_root)
+    done_through = folder_id(compaction) if compaction else -1
+    folders = [f for f in batch_folders(spark, out_root) if folder_id(f) > done_through]
+    parts = []
+    if compaction:
+        parts.append(spark.read.parquet(compaction))
+    if folders:
+        parts.append(spark.read.option("basePath", out_root).parquet(*folders).drop("batch_id"))
+    if not parts:
         return None
-    return spark.read.option("basePath", out_root).parquet(*folders).drop("batch_id")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    merged = merge(rows)
+    if len(folders) >= compact_every:
+        path = f"{out_root.rstrip('/')}/{COMPACTED_PREFIX}{folder_id(folders[-1]):012d}"
+        writer = merged.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        merged = spark.read.parquet(path).select(*merged.columns)
+    return merged
 
 
 def stream_latest_snapshot(spark: SparkSession, stream: DataFrame, out_root: str,
                            checkpoint: str) -> DataFrame | None:
     """Keep the latest delivered version of every person key."""
-    parts = append_reduced(spark, stream, out_root, checkpoint, RV.latest_per_key,
-                           partition_by=("year",))
-    return None if parts is None else RV.latest_per_key(parts.select(*RECORD_COLUMNS))
+    latest = append_reduced(spark, stream, out_root, checkpoint, RV.latest_per_key,
+                            lambda rows: RV.latest_per_key(rows.select(*RECORD_COLUMNS)),
+                            partition_by=("year",))
+    return None if latest is None else latest.select(*RECORD_COLUMNS)
 
 
 def stream_late_arrivals(spark: SparkSession, stream: DataFrame, out_root: str,
                          checkpoint: str) -> DataFrame | None:
     """Keep per-year counts of delivered and late rows."""
-    parts = append_reduced(spark, stream, out_root, checkpoint, late_arrivals)
-    return None if parts is None else merge_late_arrivals(parts)
+    return append_reduced(spark, stream, out_root, checkpoint, late_arrivals, merge_late_arrivals)
 
 
 def _person_masks(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,
                   cfg: StudyConfig) -> DataFrame | None:
-    parts = append_reduced(spark, stream, out_root, checkpoint,
-                           lambda batch: C.person_masks(batch, cfg), partition_by=("year",))
-    return None if parts is None else C.merge_masks(parts)
+    return append_reduced(spark, stream, out_root, checkpoint,
+                          lambda batch: C.person_masks(batch, cfg), C.merge_masks,
+                          partition_by=("year",))
 
 
 def stream_clean(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_PREFIX = "batch_id="
+COMPACTED_PREFIX = "compacted_through="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -70,6 +71,21 @@ def batch_folders(spark: SparkSession, root: str) -> list[str]:
     return [f"{root.rstrip('/')}/{n}" for n in sorted(n for n in names if n.startswith(BATCH_PREFIX))]
 
 
+def folder_id(folder: str) -> int:
+    """The batch id at the end of a batch or compaction folder name."""
+    return int(folder.rstrip("/").rsplit("=", 1)[1])
+
+
+def latest_compaction(spark: SparkSession, root: str) -> str | None:
+    """The newest compaction folder under ``root``, if any."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    done = sorted(n for n in names if n.startswith(COMPACTED_PREFIX))
+    return f"{root.rstrip('/')}/{done[-1]}" if done else None
+
+
 def latest_batch(spark: SparkSession, root: str) -> str | None:
     folders = batch_folders(spark, root)
     return folders[-1] if folders else None
