@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from toxtrend import jobs
 from toxtrend.plans import clean, prevalence, trend
-from toxtrend.sources import dbf
+from toxtrend.sources import csv_lines, dbf
 
 from sqlcheck import duck, rows_of_spark, rows_of_sql
 
@@ -107,3 +107,16 @@ def test_report_listing_holds_each_dataset(spark, data_root):
     for name in by_name:
         numbers = sorted(r["row_no"] for r in listing if r["dataset"] == name)
         assert numbers == list(range(len(numbers)))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_one_pass_ingest_holds_rows_and_quarantine(spark, data_root, folder, scratch):
+    lines = jobs.csv_lines(spark, f"{data_root}/{folder}")
+    path = f"{scratch}/ingest"
+    csv_lines.staged_scan(lines).write.partitionBy("part", "year").parquet(path)
+    staged = spark.read.parquet(path)
+    quarantine = csv_lines.staged_quarantine(staged)
+    assert rows_of_spark(csv_lines.staged_rows(staged)) == rows_of_spark(csv_lines.csv_scan(lines))
+    assert rows_of_spark(quarantine) == rows_of_spark(csv_lines.csv_quarantine(lines))
+    if folder == "odd":
+        assert quarantine.count() > 0

@@ -1,4 +1,4 @@
-"""Column expressions for recoding coded survey values.
+"""Column expressions for recoding the coded values of person records.
 
 Each recoding rule is built as Spark SQL expression text from its parameters
 (the ``*_sql`` functions) and turned into a ``Column`` with one ``F.expr``

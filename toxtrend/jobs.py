@@ -226,11 +226,11 @@ def csv_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ingest_csv(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Parse the CSV lines, write the quarantine and the typed table by year; reload the table."""
-    good, bad = CSV.split_scan(csv_lines(spark, tables_dir))
-    save_table(bad, f"{out_dir}/quarantine", partition_by=())
-    path = save_table(good.select(*PERSON_TABLE_ORDER), f"{out_dir}/person_table")
-    return load_table(spark, path, PERSON_TABLE_ORDER)
+    """Parse the CSV lines once; write the typed rows and the quarantine as one table
+    partitioned by (part, year); reload the typed rows in table order."""
+    path = save_table(CSV.staged_scan(csv_lines(spark, tables_dir)), f"{out_dir}/ingest",
+                      partition_by=("part", "year"))
+    return CSV.staged_rows(spark.read.parquet(path)).select(*PERSON_TABLE_ORDER)
 
 
 def csv_to_person_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Each micro-batch holds whole delivered files (a file's lines arrive together
 in one source file), so every file is parsed under its own header inside the
-batch.  Typed rows and quarantined lines are written from ``foreachBatch``
-into a folder per batch id, rows partitioned by year; a batch replayed after a
-restart overwrites its own folders, so no line is lost or added twice.
+batch.  Typed rows and quarantined lines come from one parse and are written
+from ``foreachBatch`` into a folder per batch id, partitioned by (part, year);
+a batch replayed after a restart overwrites its own folder, so no line is lost
+or added twice.
 """
 
 from __future__ import annotations
@@ -17,25 +18,26 @@ from toxtrend.streaming.runner import batch_folders, run_to_end, write_batch
 
 def stream_csv_ingest(spark: SparkSession, stream: DataFrame, out_root: str,
                       checkpoint: str) -> DataFrame | None:
-    """Ingest all available files; return every typed row written so far."""
-    rows_root, bad_root = f"{out_root}/rows", f"{out_root}/quarantine"
+    """Ingest all available files; return every typed row written so far.
 
+    Each micro-batch is parsed once and written, rows and quarantine
+    together, to its own batch folder partitioned by (part, year).
+    """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = CSV.split_scan(batch)
-        write_batch(good, rows_root, batch_id, partition_by=("year",))
-        write_batch(bad, bad_root, batch_id)
+        write_batch(CSV.staged_scan(batch), out_root, batch_id, partition_by=("part", "year"))
 
     run_to_end(stream, checkpoint, on_batch, output_mode="append")
-    folders = batch_folders(spark, rows_root)
+    staged = _written(spark, out_root)
+    return None if staged is None else CSV.staged_rows(staged)
+
+
+def _written(spark: SparkSession, out_root: str) -> DataFrame | None:
+    folders = batch_folders(spark, out_root)
     if not folders:
         return None
-    out = spark.read.option("basePath", rows_root).parquet(*folders)
-    return out.select("file_name", "line_no", "year", *CSV.PERSON_COLUMNS)
+    return spark.read.option("basePath", out_root).parquet(*folders)
 
 
 def quarantined(spark: SparkSession, out_root: str) -> DataFrame | None:
-    folders = batch_folders(spark, f"{out_root}/quarantine")
-    if not folders:
-        return None
-    return spark.read.option("basePath", f"{out_root}/quarantine").parquet(*folders).select(
-        "file_name", "line_no", "line", "reason")
+    staged = _written(spark, out_root)
+    return None if staged is None else CSV.staged_quarantine(staged)
