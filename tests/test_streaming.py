@@ -142,3 +142,19 @@ def test_compaction_keeps_the_same_table_across_runs(spark, scratch):
     # yearly sums are not idempotent: rows merged into the compaction must not count again
     assert _multiset(late) == _multiset(SD.late_arrivals(all_rows).select(*late.columns))
     assert _multiset(C.clean_from_masks(masks)) == _multiset(C.clean_long(all_rows))
+
+
+def test_merge_into_table_rewrites_only_touched_years(spark, scratch):
+    batches = _deliveries(spark)
+    table = f"{scratch}/table"
+    RV.merge_into_table(spark, table, batches[0], f"{scratch}/staging_0")
+    years = sorted(r["year"] for r in batches[0].select("year").distinct().collect())
+    revision_years = {r["year"] for r in batches[1].select("year").distinct().collect()}
+    untouched = [y for y in years if y not in revision_years]
+    assert untouched
+    before = {y: sorted(p.name for p in Path(f"{table}/year={y}").iterdir()) for y in untouched}
+    RV.merge_into_table(spark, table, batches[1], f"{scratch}/staging_1")
+    after = {y: sorted(p.name for p in Path(f"{table}/year={y}").iterdir()) for y in untouched}
+    assert after == before
+    want = RV.latest_per_key(batches[0].unionByName(batches[1]))
+    assert _multiset(spark.read.parquet(table).select(*want.columns)) == _multiset(want)

@@ -342,17 +342,18 @@ def upsert_person_revisions(spark: SparkSession, tables_dir: str,
     """Merge the deliveries into a person-keyed table in two batches, then re-merge the second.
 
     Rows received before ``cutoff`` are merged first, later rows second; the
-    second batch is then merged again, which leaves the table unchanged.
+    second batch is then merged again, which leaves the table unchanged.  Each
+    merge rewrites only the year partitions its rows touch.
     """
     from pyspark.sql import functions as F
     raw = person_records(spark, tables_dir)
     out = run_dir(spark, "upsert_person_revisions")
+    table = f"{out}/table"
     early = raw.filter(F.col("received_at") < F.lit(cutoff).cast("timestamp"))
     late = raw.filter(F.col("received_at") >= F.lit(cutoff).cast("timestamp"))
-    v1 = RV.merge_into_table(spark, None, early, f"{out}/v1")
-    v2 = RV.merge_into_table(spark, v1, late, f"{out}/v2")
-    v3 = RV.merge_into_table(spark, v2, late, f"{out}/v3")
-    return load_table(spark, v3, A.RECORD_COLUMNS, _table_schema(raw.select(*A.RECORD_COLUMNS)))
+    for i, batch in enumerate((early, late, late)):
+        RV.merge_into_table(spark, table, batch, f"{out}/staging/merge_{i}")
+    return load_table(spark, table, A.RECORD_COLUMNS, _table_schema(raw.select(*A.RECORD_COLUMNS)))
 
 
 def clean_from_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

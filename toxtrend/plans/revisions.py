@@ -39,18 +39,36 @@ def merge_latest(table: DataFrame | None, updates: DataFrame, key: Sequence[str]
     return latest_per_key(rows, key, columns)
 
 
-def merge_into_table(spark: SparkSession, table_path: str | None, updates: DataFrame,
-                     out_path: str, key: Sequence[str] = PERSON_KEY,
-                     columns: Sequence[str] = RECORD_COLUMNS) -> str:
-    """Merge ``updates`` into the keyed table stored at ``table_path``; write the result to ``out_path``.
-
-    Each merge writes a new version of the table (partitioned by year), so a
-    failed merge leaves the previous version intact and a merge can be re-run.
+def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame, staging_path: str,
+                     key: Sequence[str] = PERSON_KEY, columns: Sequence[str] = RECORD_COLUMNS) -> str:
+    """Merge ``updates`` into the keyed table at ``table_path`` (partitioned by year) in place.
+
+    The key holds the year, so a merge can only change the year partitions its
+    updates touch: those partitions are merged with the updates, written to
+    ``staging_path`` (a fresh folder), and then replace the same partitions of
+    the table by dynamic partition overwrite.  Other partitions are neither
+    read nor written, so a merge costs the size of the years it touches, not
+    of the table.  The staged copy stays, so a failed replace can be re-run.
     """
-    current = spark.read.parquet(table_path) if table_path else None
-    merged = merge_latest(current, updates, key, columns)
-    merged.write.mode("overwrite").partitionBy("year").parquet(out_path)
-    return out_path
+    touched = [r[0] for r in updates.select("year").distinct().collect()]
+    if not touched:
+        return table_path
+    known = [y for y in touched if y is not None]
+    in_touched = F.col("year").isin(known) if known else F.lit(False)
+    if None in touched:
+        in_touched = in_touched | F.col("year").isNull()
+    current = (spark.read.parquet(table_path).filter(in_touched)
+               if _exists(spark, table_path) else None)
+    merge_latest(current, updates, key, columns).write.partitionBy("year").parquet(staging_path)
+    (spark.read.parquet(staging_path).select(*columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table_path))
+    return table_path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def years_in(rows: DataFrame) -> list[int]:
