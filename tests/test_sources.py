@@ -57,6 +57,22 @@ def test_dbf_rows_do_not_depend_on_partitioning(spark):
     assert len(one) == 5 * 38
 
 
+def test_dbf_rows_do_not_depend_on_the_piece_size(spark):
+    recs = [(i, i % 3) for i in range(40)]
+    files = spark.createDataFrame(
+        [("PERSON_2003.dbf", bytearray(make_dbf([("AGE", 4), ("SEX", 1)], recs, deleted={0, 13, 39}))),
+         ("PERSON_2004.dbf", bytearray(make_dbf([("AGE", 4), ("SEX", 1)], [])))],
+        "file_name string, content binary")
+    types = {"age": "int", "sex": "int"}
+    whole = DBF.dbf_scan(files, ["age", "sex"], types).collect()
+    for per in (1, 7, 40):
+        assert sorted(DBF.dbf_scan(files, ["age", "sex"], types, records_per_piece=per).collect()) == sorted(whole)
+        counts = {r["file_name"]: (r["declared_records"], r["live_records"], r["deleted_records"])
+                  for r in DBF.dbf_record_counts(files, records_per_piece=per).collect()}
+        assert counts == {"PERSON_2003.dbf": (40, 37, 3), "PERSON_2004.dbf": (0, 0, 0)}
+    assert sorted(r["record_no"] for r in whole) == [i for i in range(40) if i not in (0, 13, 39)]
+
+
 def test_dbf_truncated_file_keeps_whole_records(spark):
     content = make_dbf([("AGE", 3)], [(1,), (2,), (3,)], declared=5)
     files = spark.createDataFrame([("PERSON_2001.dbf", bytearray(content))], "file_name string, content binary")
