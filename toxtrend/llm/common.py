@@ -32,3 +32,14 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     hot = F.broadcast(groups.where(is_hot))
     return rows.join(hot, key).unionByName(
         rows.join(hot.select(key), key, "left_anti").join(groups.where(~is_hot), key, "left"))
+
+
+def with_place(docs: DataFrame) -> DataFrame:
+    """doc_id, text and a unique name of each document in two numbers, ``doc`` and ``row``.
+
+    ``doc`` is doc_id, which orders the documents; NULL comes last.  ``row`` is the row's place in
+    the files that ``docs`` must be read from, and tells repeated ids apart.
+    """
+    meta = docs.metadataColumn("_metadata")
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
+                       (F.shiftleft(F.xxhash64(meta["file_path"]), 40) + meta["row_index"]).alias("row"), "doc_id", text_or_empty().alias("text"))
