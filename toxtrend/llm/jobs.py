@@ -15,9 +15,12 @@ from toxtrend.llm.chat import conversation_digests
 from toxtrend.llm.common import word_count
 from toxtrend.llm.exact import exact_duplicates
 from toxtrend.llm.mixing import mix_sources
+from toxtrend.llm.neighbours import nearest
+from toxtrend.llm.phrases import remove_repeated_phrases
 from toxtrend.llm.pieces import encode_pieces
 from toxtrend.llm.placement import place_on_shards
 from toxtrend.llm.simhash import near_duplicates
+from toxtrend.llm.suffixes import cut_repeats
 from toxtrend.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from toxtrend.session import run_dir
 from toxtrend.sources.tables import read_table
@@ -50,6 +53,11 @@ def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every 20th vector, its 20 nearest among all others."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, run_dir(spark, "nearest_vectors"))
+
+
 def piece_encoding(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number and digest of its SentencePiece ids, and digest of the decoded text."""
     ids = encode_pieces(documents(spark, tables_dir), piece_model(tokenizer_dir))
@@ -76,6 +84,18 @@ def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, tables_dir), run_dir(spark, "near_dedup"))
 
 
+def phrase_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, how many an earlier document has already, and a digest of the rest."""
+    found = remove_repeated_phrases(documents(spark, tables_dir), run_dir(spark, "phrase_dedup"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its bytes, how many repeat elsewhere and in how many runs, and a digest of the rest."""
+    found = cut_repeats(documents(spark, tables_dir), run_dir(spark, "suffix_dedup"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words the mix takes."""
     sizes = f"{run_dir(spark, 'source_mix')}/sizes"
