@@ -99,11 +99,11 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def earlier_windows(docs: DataFrame, folder: str, width: int) -> DataFrame:
     """Runs of windows (doc, row, at, n) that an earlier document has, and where (``first``: doc, row, at)."""
     spark, key, place = docs.sparkSession, ["mark", "whole"], F.struct("doc", "row", "at", "n")
-    found = compare_suffixes(segment_suffixes(docs, width, MARK, word_tokens), f"{folder}/compared")
+    found = compare_suffixes(lambda some: segment_suffixes(some, width, MARK, word_tokens), docs, f"{folder}/compared")
     texts = found.groupBy(key).agg(F.min(place).alias("first"), F.bit_or("state").alias("state"))
     (texts.where(F.col("state").bitwiseAND(PARTLY) > 0).select("first.*", "mark").groupBy("doc", "row")
      .agg(F.collect_list(F.struct("at", "n", "mark")).alias("parts")).write.parquet(f"{folder}/partly"))
-    all_suffixes(docs, spark.read.parquet(f"{folder}/partly"), width, word_tokens).write.parquet(f"{folder}/windows")
+    all_suffixes(docs, broadcast_if_small(spark.read.parquet(f"{folder}/partly")), width, word_tokens).write.parquet(f"{folder}/windows")
     suffixes = found.drop("state").unionByName(spark.read.schema(SUFFIX).parquet(f"{folder}/windows"))
     suffixes.groupBy(key).agg(F.min(place).alias("first")).write.parquet(f"{folder}/firsts")
     return suffixes.join(spark.read.parquet(f"{folder}/firsts"), key).where("first.doc < doc")

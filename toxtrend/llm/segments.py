@@ -47,8 +47,11 @@ class Hashes:
         return mixed((self.sums[ends] - self.sums[starts]) * INVERSES[starts])
 
     def of_length(self, length: int) -> np.ndarray:
+        """Of all runs of ``length`` tokens; only the upper bits are well spread until ``mixed``."""
         n = len(self.sums) - length
-        return mixed((self.sums[length:] - self.sums[:n]) * INVERSES[:n])
+        out = self.sums[length:] - self.sums[:n]
+        out *= INVERSES[:n]
+        return out
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,10 +95,12 @@ def segments(tokens: np.ndarray, width: int, gram: int) -> list[np.ndarray]:
         hashes = Hashes(tokens[at:at + PIECE + width - 1])
         marks = hashes.of_length(gram)
         low = np.uint64(2 * PIECE - 1)  # the position takes the low bits, so the first of equals is smallest
-        chosen = _smallest(marks & ~low | np.arange(len(marks), dtype=np.uint64), width - gram + 1) & low
+        placed = marks & ~low
+        placed |= np.arange(len(marks), dtype=np.uint64)
+        chosen = _smallest(placed, width - gram + 1) & low
         first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
         count = np.diff(np.append(first, len(chosen)))
-        found.append((first + at, count, marks[chosen[first]], hashes.of(first, first + count + width - 1)))
+        found.append((first + at, count, mixed(marks[chosen[first]]), hashes.of(first, first + count + width - 1)))
     if not found:
         return [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
     return [np.concatenate(x) for x in zip(*found)]

@@ -11,6 +11,7 @@ the segment are sorted and compared in the same way.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxtrend.llm.common import with_place
-from toxtrend.llm.segments import BYTE_VALUES, Hashes, segments
+from toxtrend.llm.segments import BYTE_VALUES, Hashes, mixed, segments
 from toxtrend.session import broadcast_if_small
 
 # Bytes in a mark.  Longer marks mean more segments, but fewer that share only the mark.
@@ -29,6 +30,9 @@ MARK = 60
 SUFFIX = "doc long, row long, at int, n int, mark long, whole long"
 KEYS = ["mark", "whole", "doc", "row", "at"]
 
+# Splitters come from the suffixes of one in so many documents, and from so many suffixes for each bucket.
+SAMPLED_ONE_IN, SAMPLES_PER_BUCKET = 50, 100
+
 # What a comparison found: the suffix equals a neighbour, or only its first token does.
 EQUAL, PARTLY = 1, 2
 
@@ -65,11 +69,11 @@ def all_suffixes(docs: DataFrame, partly: DataFrame, length: int, tokens: Callab
             for doc, row, text, parts in zip(rows.column(0).to_numpy(), rows.column(1).to_numpy(), rows.column(2), rows.column(3)):
                 values = tokens(utf8(text))
                 first, count, mark = (parts.values.field(i).to_numpy() for i in range(3))
-                hashed = [Hashes(values[a:a + n + length - 1]).of_length(length) for a, n in zip(first, count)]
+                hashed = [Hashes(values[a:a + n + length - 1]).of_length(length) for a, n in zip(first.tolist(), count.tolist())]
                 at = np.concatenate([np.arange(a, a + n) for a, n in zip(first, count)])
                 yield _suffix_batch(np.full(len(at), doc), np.full(len(at), row), at, np.ones(len(at)),
-                                    np.repeat(mark, count), np.concatenate(hashed))
-    return (docs.join(broadcast_if_small(partly), ["doc", "row"]).select("doc", "row", "text", "parts").mapInArrow(cut, SUFFIX))
+                                    np.repeat(mark, count), mixed(np.concatenate(hashed)))
+    return (docs.join(partly, ["doc", "row"]).select("doc", "row", "text", "parts").mapInArrow(cut, SUFFIX))
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,16 +107,35 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(held, before, [0])
 
 
-def compare_suffixes(suffixes: DataFrame, folder: str) -> DataFrame:
-    """The suffixes that share their first token with another one, with ``state`` (EQUAL, PARTLY or both).
-
-    Buckets are ranges of all sort keys, so even equal suffixes are split over buckets if they
-    are many.  Only the two outer suffixes of each bucket go to the driver, to compare them
-    across the borders.  Rows can come twice, with the same or another state.
+def _in_buckets(splitters: list[tuple]):
+    """Number the bucket of each suffix: how many splitters are at or before it in the order of ``KEYS``."""
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.array([s[0] for s in splitters], np.int64)
+        for rows in batches:
+            mark = rows.column("mark").to_numpy()
+            bucket = np.searchsorted(marks, mark, "right").astype(np.int32)
+            tied = np.flatnonzero(np.searchsorted(marks, mark, "left") < bucket)  # only these need their other keys
+            if len(tied):
+                keys = zip(*(rows.column(k).take(pa.array(tied)).to_pylist() for k in KEYS))
+                bucket[tied] = [bisect_right(splitters, k) for k in keys]
+            yield rows.append_column("bucket", pa.array(bucket))
+    return numbered
+
+
+def compare_suffixes(suffixes: Callable[[DataFrame], DataFrame], docs: DataFrame, folder: str) -> DataFrame:
+    """The suffixes of ``docs`` that share their first token with another one, with ``state`` (EQUAL, PARTLY or both).
+
+    Splitters come from the suffixes of a sample of documents and have all sort keys, so even equal
+    suffixes are split over buckets if they are many.  Only the two outer suffixes of each bucket go to
+    the driver, to compare them across the borders.  Rows can come twice, with the same or another state.
     """
-    spark = suffixes.sparkSession
-    suffixes.repartitionByRange(*KEYS).sortWithinPartitions(*KEYS).mapInArrow(
-        _compared, f"{SUFFIX}, state int, edge int").write.parquet(folder)
+    spark = docs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sample = suffixes(docs.where(F.pmod(F.xxhash64("doc", "row"), F.lit(SAMPLED_ONE_IN)) == 0)).select(KEYS)
+    sampled = sorted(map(tuple, sample.orderBy(F.xxhash64(*KEYS)).limit(SAMPLES_PER_BUCKET * buckets).collect()))
+    splitters = [sampled[i * len(sampled) // buckets] for i in range(1, buckets)] if sampled else []
+    (suffixes(docs).mapInArrow(_in_buckets(splitters), f"{SUFFIX}, bucket int").repartitionById(buckets, "bucket").drop("bucket")
+     .sortWithinPartitions(*KEYS).mapInArrow(_compared, f"{SUFFIX}, state int, edge int").write.parquet(folder))
     found = spark.read.parquet(folder)
     outer = found.where("edge >= 0").orderBy("edge", *KEYS).collect()
     across = [(*(r[c] for c in ("doc", "row", "at", "n", "mark", "whole")), EQUAL if a["whole"] == b["whole"] else PARTLY)
@@ -120,6 +143,17 @@ def compare_suffixes(suffixes: DataFrame, folder: str) -> DataFrame:
     return found.where("state > 0").drop("edge").unionByName(spark.createDataFrame(across, f"{SUFFIX}, state int"))
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the overlapping spans of each document."""
+    for rows in batches:
+        spans = []
+        for each in rows.column(2):
+            start, to = (np.sort(each.values.field(i).to_numpy()) for i in range(2))
+            first = np.flatnonzero(np.concatenate([[True], start[1:] > to[:-1]]))
+            spans.append([{"at": a, "to": b} for a, b in zip(start[first].tolist(), to[np.append(first[1:], len(to)) - 1].tolist())])
+        yield pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(spans, pa.list_(pa.struct([("at", pa.int32()), ("to", pa.int32())])))], rows.schema.names)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         kept, sizes, removed, runs = [], [], [], []
@@ -144,17 +178,18 @@ def cut_repeats(docs: DataFrame, folder: str, length: int = 200) -> DataFrame:
     Every byte goes that is covered by a string of ``length`` bytes which also starts anywhere
     else, in the same document or another, all copies alike.  Texts are UTF-8 bytes, and what
     stays need not be valid UTF-8.  NULL and shorter texts stay whole.  Repeated rows are
-    documents of their own.  ``docs`` must be read from files; ``folder`` (shared) gets the suffixes.
+    documents of their own.  ``docs`` must be read from files; ``folder`` (shared) gets what was found.
     """
     spark, docs = docs.sparkSession, with_place(docs)
-    segment_suffixes(docs, length, min(MARK, length)).write.parquet(f"{folder}/suffixes")
-    found = compare_suffixes(spark.read.parquet(f"{folder}/suffixes"), f"{folder}/compared")
+    found = compare_suffixes(lambda some: segment_suffixes(some, length, min(MARK, length)), docs, f"{folder}/compared")
     (found.where(F.col("state").bitwiseAND(PARTLY) > 0).groupBy("doc", "row", "at").agg(F.max("n").alias("n"), F.max("mark").alias("mark"))
      .groupBy("doc", "row").agg(F.collect_list(F.struct("at", "n", "mark")).alias("parts")).write.parquet(f"{folder}/partly"))
-    windows = compare_suffixes(all_suffixes(docs, spark.read.parquet(f"{folder}/partly"), length), f"{folder}/windows")
+    partly = broadcast_if_small(spark.read.parquet(f"{folder}/partly"))
+    windows = compare_suffixes(lambda some: all_suffixes(some, partly, length), docs, f"{folder}/windows")
     repeated = found.unionByName(windows).where(F.col("state").bitwiseAND(EQUAL) > 0)
     span = F.struct("at", (F.col("at") + F.col("n") + F.lit(length - 1)).alias("to"))
-    repeated.groupBy("doc", "row").agg(F.collect_list(span).alias("spans")).write.parquet(f"{folder}/spans")
+    repeated.groupBy("doc", "row").agg(F.collect_list(span).alias("spans")).mapInArrow(
+        _merged, "doc long, row long, spans array<struct<at int, to int>>").write.parquet(f"{folder}/spans")
     spans = broadcast_if_small(spark.read.parquet(f"{folder}/spans"))
     return docs.join(spans, ["doc", "row"], "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long")
