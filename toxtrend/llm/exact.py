@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from toxtrend.llm.common import join_groups, text_or_empty
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk; files aren't allocated ahead, which would take megabytes for each partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(column: str = "text") -> Column:
@@ -35,8 +38,9 @@ def seen_digests(spark: SparkSession, digests: str, state: str) -> DataFrame:
     One row per digest: ``digest``, ``first`` (no_id, doc_id, file, row) and ``group_size``.
     """
     schema = spark.read.parquet(digests).schema
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (spark.readStream.schema(schema).parquet(digests).groupBy("digest")
          .agg(F.min("place").alias("first"), F.count("*").alias("group_size"))
@@ -44,10 +48,8 @@ def seen_digests(spark: SparkSession, digests: str, state: str) -> DataFrame:
          .trigger(availableNow=True).start().awaitTermination())
         entries = spark.read.format("statestore").load(state)
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     first, size = entries.schema["value"].dataType.names
     return entries.select("key.digest", F.col("value")[first].alias("first"), F.col("value")[size].alias("group_size"))
 

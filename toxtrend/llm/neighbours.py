@@ -108,7 +108,7 @@ def neighbour_graph(vectors: DataFrame, folder: str, count: int) -> DataFrame:
     for number in range(BUILD_ROUNDS + 1):
         lists = lists.select(_bucket("node", buckets), "members")
         needed = lists.select(F.col("bucket").alias("needed_in"), F.explode("members").alias("node")).distinct()
-        known = needed.join(vectors.join(least, "node"), "node")
+        known = needed.join(vectors.join(least, "node", "left").na.fill(float("-inf"), ["least"]), "node")
         found = lists.groupBy("bucket").cogroup(known.groupBy("needed_in")).applyInArrow(_compare_neighbours, edge)
         (edges.unionByName(found).groupBy(_bucket("node", buckets)).applyInArrow(_keep_best, edge)
          .write.parquet(f"{folder}/round-{number}"))
