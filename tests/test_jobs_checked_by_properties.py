@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from toxtrend import jobs
 from toxtrend.plans import clean, prevalence, trend
+from toxtrend.plans.report import numbered
 from toxtrend.sources import csv_lines, dbf
+from toxtrend.study import PERSON_COLUMNS
 
 from sqlcheck import duck, rows_of_spark, rows_of_sql
 
@@ -100,7 +102,7 @@ def test_report_listing_holds_each_dataset(spark, data_root):
     assert len(by_name) == 8
     for name, df in direct.items():
         want = Counter(json.dumps(json.loads(r[0]), sort_keys=True)
-                       for r in df.select(F.to_json(F.struct(*df.columns))).collect())
+                       for r in df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})).collect())
         got = Counter(json.dumps(row, sort_keys=True) for row in by_name[name])
         assert got == want, name
     # each dataset's rows are numbered 0, 1, ... in their written order
@@ -109,6 +111,21 @@ def test_report_listing_holds_each_dataset(spark, data_root):
         assert numbers == list(range(len(numbers)))
 
 
+def test_report_rows_are_in_level_order_with_missing_last(spark):
+    rows = spark.createDataFrame([(None, 2000), ("65 years +", 1999), ("< 25 years", 2001), ("< 25 years", None), ("25--44 years", 2000)],
+                                 "agecat string, year int")
+    assert [tuple(r) for r in numbered(rows).orderBy("row_no").collect()] == [
+        ("< 25 years", 2001, 0), ("< 25 years", None, 1), ("25--44 years", 2000, 2), ("65 years +", 1999, 3), (None, 2000, 4)]
+
+
+def test_a_file_without_a_year_in_its_name_is_quarantined(spark):
+    header = ",".join(PERSON_COLUMNS)
+    lines = [(f, n, text) for f in ("person_2001_1.csv", "notes.csv") for n, text in ((0, header), (1, ",".join("1" * len(PERSON_COLUMNS))))]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    assert [r["year"] for r in csv_lines.csv_scan(table).collect()] == [2001]
+    assert [(r["file_name"], r["reason"]) for r in csv_lines.csv_quarantine(table).collect()] == [("notes.csv", "file_name")]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_one_pass_ingest_holds_rows_and_quarantine(spark, data_root, folder, scratch):
     lines = jobs.csv_lines(spark, f"{data_root}/{folder}")

@@ -158,3 +158,18 @@ def test_merge_into_table_rewrites_only_touched_years(spark, scratch):
     assert after == before
     want = RV.latest_per_key(batches[0].unionByName(batches[1]))
     assert _multiset(spark.read.parquet(table).select(*want.columns)) == _multiset(want)
+
+
+def test_an_unfinished_compaction_is_ignored_and_redone(spark, scratch):
+    batches = _deliveries(spark)
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    schema = batches[0].schema
+    _land(batches, landing)
+    want = _multiset(SD.stream_late_arrivals(spark, _stream(spark, landing, schema), out, ck))
+    # A job died while it wrote this folder: some rows are there, the record of success isn't.
+    left = Path(out) / "compacted_through=000000000002"
+    SD.late_arrivals(batches[0]).write.parquet(str(left))
+    (left / "_SUCCESS").unlink()
+    again = SD.append_reduced(spark, _stream(spark, landing, schema), out, ck, SD.late_arrivals, SD.merge_late_arrivals, compact_every=2)
+    assert _multiset(again) == want
+    assert (left / "_SUCCESS").exists()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from toxtrend.plans import prevalence as P
@@ -31,18 +31,30 @@ REPORT_DATASETS: tuple[tuple[str, Callable[[DataFrame, StudyConfig], DataFrame]]
 )
 
 
+def numbered(rows: DataFrame, drug_types: tuple[str, ...] = STUDY.drug_types, ages: tuple[str, ...] = STUDY.age_labels) -> DataFrame:
+    """``rows`` with ``row_no``, their position from 0: by each column in turn, labels in level order, missing last."""
+    levels, keys = {"drug_type": drug_types, "agecat": ages}, []
+    for name in rows.columns:
+        column = F.col(f"`{name}`")
+        if name in levels:
+            place = F.array_position(F.array(*map(F.lit, levels[name])), column)
+            keys.append(F.when(place > 0, place).asc_nulls_last())
+        keys.append(column.asc_nulls_last())
+    return rows.withColumn("row_no", F.row_number().over(Window.orderBy(*keys)).cast("long") - 1)
+
+
 def write_report(spark: SparkSession, clean: DataFrame, out_dir: str,
                  cfg: StudyConfig = STUDY) -> DataFrame:
     """Write each report dataset under ``out_dir`` and return them all as (dataset, row_no, row)."""
     listings = []
     for name, build in REPORT_DATASETS:
         path = f"{out_dir}/{name}"
-        build(clean, cfg).coalesce(1).write.mode("overwrite").parquet(path)
+        numbered(build(clean, cfg), cfg.trend_labels if name.startswith("trend") else cfg.drug_types, cfg.age_labels).write.mode("overwrite").parquet(path)
         saved = spark.read.parquet(path)
         listings.append(saved.select(
             F.lit(name).alias("dataset"),
-            F.monotonically_increasing_id().alias("row_no"),
-            F.to_json(F.struct(*saved.columns)).alias("row")))
+            "row_no",
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in saved.columns if c != "row_no"]), {"ignoreNullFields": "false"}).alias("row")))
     out = listings[0]
     for part in listings[1:]:
         out = out.unionByName(part)

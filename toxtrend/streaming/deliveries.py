@@ -19,7 +19,8 @@ folders, computed when it is read (merge on read).  Each batch writes only
 the keys it touched, never the whole table, and there is no watermark, so no
 late row is dropped.  Once enough batch folders have piled up, the merged
 table is written once as a compaction folder, and later reads combine it with
-the newer batch folders only.
+the newer batch folders only.  A compaction counts once it is finished; one that was
+interrupted is ignored and written again.
 """
 
 from __future__ import annotations
@@ -36,10 +37,10 @@ from toxtrend.plans.audits import RECORD_COLUMNS
 from toxtrend.streaming.runner import (
     COMPACTED_PREFIX, batch_folders, folder_id, latest_compaction, run_to_end, write_batch,
 )
+from toxtrend.study import CLEAN_COLUMNS, STUDY, StudyConfig
 
 # Batch folders past the last compaction that trigger a new compaction.
 COMPACT_EVERY = 16
-from toxtrend.study import CLEAN_COLUMNS, STUDY, StudyConfig
 
 
 def late_arrivals(rows: DataFrame) -> DataFrame:

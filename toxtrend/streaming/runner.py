@@ -77,12 +77,16 @@ def folder_id(folder: str) -> int:
 
 
 def latest_compaction(spark: SparkSession, root: str) -> str | None:
-    """The newest compaction folder under ``root``, if any."""
+    """The newest finished compaction folder under ``root``, if any.
+
+    A write ends with its ``_SUCCESS`` file, so a folder without one was left by a job that died.
+    """
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return None
     names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    done = sorted(n for n in names if n.startswith(COMPACTED_PREFIX))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    done = sorted(n for n in names if n.startswith(COMPACTED_PREFIX) and fs.exists(path(f"{root.rstrip('/')}/{n}/_SUCCESS")))
     return f"{root.rstrip('/')}/{done[-1]}" if done else None
 
 
