@@ -122,7 +122,7 @@ def test_nearest_vectors_are_found(spark, scratch):
 
 
 def test_toxicity_ranks_held_out_documents(spark, data_root, scratch):
-    tables = os.path.join(data_root, "sf0.01")
+    tables = os.path.join(data_root, "sf0.1")  # enough labels to learn from
     docs, labels = jobs.documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet").dropDuplicates(["doc_id"])
     scored = jobs.toxicity(spark, tables).join(labels, "doc_id").where("held_out AND toxic IS NOT NULL").collect()
     good, bad = ([x["score"] for x in scored if x["toxic"] == t] for t in (0, 1))
