@@ -22,7 +22,7 @@ DEGREE, BUILD_ROUNDS = 20, 10
 LEAST_GAIN = 0.01
 
 # Vectors that a query keeps in mind, and how many of them it follows at once.
-BEAM, STEP = 400, 50
+BEAM, STEP = 400, 100
 
 BUCKET_ROWS = 8192
 
