@@ -3,7 +3,7 @@
 The graph starts with random neighbours.  In each round, the neighbours of every vector, in both
 directions, are joined with their vectors and compared with each other, since neighbours of
 neighbours are likely neighbours; each vector keeps the best it has seen.  A query then walks the
-graph greedily: it looks at the neighbours of the best vectors found so far until none is left to follow.
+graph greedily: it looks at the neighbours of the best vectors found so far, until hardly any is left to follow.
 
 Vectors are dealt into buckets of bounded size, so that numpy compares many at once.
 """
@@ -22,9 +22,9 @@ DEGREE, BUILD_ROUNDS = 20, 10
 LEAST_GAIN = 0.01
 
 # Vectors that a query keeps in mind, and how many of them it follows at once.
-BEAM, STEP = 400, 100
+BEAM, STEP = 600, 200
 
-BUCKET_ROWS = 8192
+BUCKET_ROWS = 4096
 
 
 def usable(vector: Column) -> Column:
@@ -79,7 +79,7 @@ def _keep_best(edges: pa.Table) -> pa.Table:
     return pa.table([node[keep], other[keep], score[keep]], ["node", "other", "score"])
 
 
-def _bucket(node: str, buckets: int) -> Column:
+def _bucket(node: str | Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(node), F.lit(buckets)).cast("int").alias("bucket")
 
 
@@ -121,6 +121,22 @@ def neighbour_graph(vectors: DataFrame, folder: str, count: int) -> DataFrame:
     return edges
 
 
+def _asks(reached: pa.Table) -> pa.Table:
+    """The nodes that each query has reached, each once, by the bucket that holds them."""
+    order = np.argsort(reached["query"].to_numpy(), kind="stable")
+    query, members = reached["query"].to_numpy()[order], reached["members"].combine_chunks().take(pa.array(order))
+    found = []
+    for first, last in zip(borders := np.flatnonzero(np.diff(query, prepend=query[0] - 1)), [*borders[1:], len(query)]):
+        bucket, node = (members[first:last].flatten().field(i).to_numpy() for i in range(2))
+        node, at = np.unique(node, return_index=True)
+        by_bucket = np.argsort(bucket[at], kind="stable")
+        bucket, node = bucket[at][by_bucket], node[by_bucket]
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        lists = pa.ListArray.from_arrays(pa.array([*starts, len(node)], pa.int32()), pa.array(node))
+        found.append(pa.table([np.full(len(starts), query[first]), bucket[starts], lists], ["query", "bucket", "nodes"]))
+    return pa.concat_tables(found)
+
+
 def _score(asked: pa.Table, vectors: pa.Table) -> pa.Table:
     """Inner products of queries with the nodes they ask for in a bucket; only those above ``least`` come out."""
     schema = pa.schema([("query", pa.int64()), ("node", pa.int64()), ("score", pa.float64()), ("followed", pa.bool_())])
@@ -153,27 +169,29 @@ def _keep_beam(seen: pa.Table) -> pa.Table:
 def search_graph(queries: DataFrame, vectors: DataFrame, edges: DataFrame, folder: str, count: int) -> DataFrame:
     """The best nodes found (query, node, score) for ``queries`` (query, node where it starts, vector)."""
     spark, buckets = vectors.sparkSession, count // BUCKET_ROWS + 1
-    both_ways(edges).write.parquet(f"{folder}/links")
+    placed = lambda node: F.struct(_bucket(node, buckets), node.alias("node"))
+    both_ways(edges).select("node", F.transform("members", placed).alias("members")).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     dealt = vectors.select(_bucket("node", buckets), "node", "vector")
     beam = spark.createDataFrame([], "query long, node long, score double, followed boolean")
     least = queries.select("query", F.lit(float("-inf")).alias("least"))
     # Besides its own place, each query starts at nodes all over the graph.
-    spread = vectors.where(F.pmod(F.xxhash64("node"), F.lit(count // 64 + 1)) == 0).select("node")
-    asked = queries.select("query", "node").unionByName(queries.select("query").crossJoin(F.broadcast(spread)))
-    number = 0
+    spread = vectors.where(F.pmod(F.xxhash64("node"), F.lit(count // 64 + 1)) == 0)
+    starts = spread.agg(F.collect_list(placed(F.col("node"))).alias("members"))
+    reached = queries.crossJoin(F.broadcast(starts)).select("query", F.concat("members", F.array(placed(F.col("node")))).alias("members"))
+    number, asking = 0, queries.count()
     while True:
-        asks = (asked.distinct().groupBy("query", _bucket("node", buckets)).agg(F.collect_list("node").alias("nodes"))
+        asks = (reached.groupBy(_bucket("query", buckets)).applyInArrow(_asks, "query long, bucket int, nodes array<long>")
                 .join(queries.select("query", "vector"), "query").join(least, "query"))
         found = asks.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(_score, "query long, node long, score double, followed boolean")
         (beam.unionByName(found).groupBy(F.pmod(F.xxhash64("query"), F.lit(buckets))).applyInArrow(
             _keep_beam, "query long, node long, score double, followed boolean, next boolean").write.parquet(f"{folder}/step-{number}"))
         seen = spark.read.parquet(f"{folder}/step-{number}")
-        if not seen.where("next").limit(1).count():
+        if seen.where("next").count() < max(asking, 1):  # what few queries still find changes next to nothing
             return seen.select("query", "node", "score")
         beam = seen.select("query", "node", "score", (F.col("followed") | F.col("next")).alias("followed"))
         least = seen.groupBy("query").agg(F.when(F.count("*") >= BEAM, F.min("score")).otherwise(float("-inf")).alias("least"))
-        asked = seen.where("next").select("query", "node").join(links, "node").select("query", F.explode("members").alias("node"))
+        reached = seen.where("next").select("query", "node").join(links, "node").select("query", "members")
         number += 1
 
 
