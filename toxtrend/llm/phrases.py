@@ -22,7 +22,7 @@ from toxtrend.llm.suffixes import PARTLY, SUFFIX, all_suffixes, compare_suffixes
 from toxtrend.session import broadcast_if_small
 
 # Words in a mark, and the words of phrases that an automaton holds on average.
-MARK, SHARD_WORDS = 5, 500_000
+MARK, SHARD_WORDS = 5, 100_000
 
 
 def _runs(width: int):
