@@ -97,16 +97,31 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def earlier_windows(docs: DataFrame, folder: str, width: int) -> DataFrame:
-    """Runs of windows (doc, row, at, n) that an earlier document has, and where (``first``: doc, row, at)."""
+    """Runs of windows (doc, row, at, n) that an earlier document has, and where (``first``: doc, row, at).
+
+    Segments that share only their mark with others are compared by window, once for each distinct
+    text, at its first place.  What is found there also holds for the other places of the text.
+    """
     spark, key, place = docs.sparkSession, ["mark", "whole"], F.struct("doc", "row", "at", "n")
     found = compare_suffixes(lambda some: segment_suffixes(some, width, MARK, word_tokens), docs, f"{folder}/compared")
     texts = found.groupBy(key).agg(F.min(place).alias("first"), F.bit_or("state").alias("state"))
     (texts.where(F.col("state").bitwiseAND(PARTLY) > 0).select("first.*", "mark").groupBy("doc", "row")
      .agg(F.collect_list(F.struct("at", "n", "mark")).alias("parts")).write.parquet(f"{folder}/partly"))
     all_suffixes(docs, broadcast_if_small(spark.read.parquet(f"{folder}/partly")), width, word_tokens).write.parquet(f"{folder}/windows")
-    suffixes = found.drop("state").unionByName(spark.read.schema(SUFFIX).parquet(f"{folder}/windows"))
-    suffixes.groupBy(key).agg(F.min(place).alias("first")).write.parquet(f"{folder}/firsts")
-    return suffixes.join(spark.read.parquet(f"{folder}/firsts"), key).where("first.doc < doc")
+    suffixes = found.unionByName(spark.read.schema(SUFFIX).parquet(f"{folder}/windows").withColumn("state", F.lit(0)))
+    suffixes.groupBy(key).agg(F.min(place).alias("first"), F.bit_or("state").alias("states")).write.parquet(f"{folder}/firsts")
+    # Later documents have the whole segment from the first; places in documents with the same id don't.
+    again = F.expr(f"first.doc = doc AND n > 1 AND states & {PARTLY} > 0 AND (first.row != row OR first.at != at)")
+    (suffixes.join(spark.read.parquet(f"{folder}/firsts"), key).where((F.col("first.doc") < F.col("doc")) | again)
+     .select("doc", "row", "at", "n", "first").write.parquet(f"{folder}/traced"))
+    traced = spark.read.parquet(f"{folder}/traced")
+    earlier = traced.where("first.doc < doc")
+    windows = (traced.where("first.doc = doc").distinct().withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+               .select("doc", F.col("row").alias("to_row"), (F.col("at") + F.col("step")).alias("to_at"),
+                       F.col("first.row").alias("row"), (F.col("first.at") + F.col("step")).alias("at")))
+    (windows.join(earlier.where("n = 1"), ["doc", "row", "at"])
+     .select("doc", F.col("to_row").alias("row"), F.col("to_at").alias("at"), "n", "first").write.parquet(f"{folder}/again"))
+    return earlier.unionByName(spark.read.parquet(f"{folder}/again"))
 
 
 def remove_repeated_phrases(docs: DataFrame, folder: str, width: int = 13) -> DataFrame:
@@ -118,8 +133,7 @@ def remove_repeated_phrases(docs: DataFrame, folder: str, width: int = 13) -> Da
     read from files; ``folder`` (shared) gets what is found on the way.
     """
     spark, docs = docs.sparkSession, with_place(docs)
-    earlier_windows(docs, folder, width).select("doc", "row", "at", "n", "first").write.parquet(f"{folder}/claims")
-    claims = spark.read.parquet(f"{folder}/claims")
+    claims = earlier_windows(docs, folder, width)
     shards = (claims.agg(F.sum("n")).first()[0] or 0) // SHARD_WORDS + 1
     shard = F.pmod(F.xxhash64("doc", "row"), F.lit(shards)).cast("int").alias("shard")
     by_doc = claims.groupBy("doc", "row").agg(F.collect_list(F.struct("at", "n", "first.doc", "first.row", F.col("first.at").alias("there"))).alias("claims"))
