@@ -56,8 +56,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", word_count().alias("size"))
-    taken = mix_sources(rows).where("copies > 0")
+    folder, meta = run_dir(spark, "pipeline-mix"), docs.metadataColumn("_metadata")
+    place = meta["file_path"].alias("file"), meta["row_index"].alias("row")
+    docs.select(*place, "doc_id", "source", word_count().alias("size")).write.parquet(f"{folder}/sizes")
+    mix_sources(spark.read.parquet(f"{folder}/sizes")).where("copies > 0").select("file", "row", "copies").write.parquet(f"{folder}/taken")
+    taken = docs.select(F.struct("*").alias("doc"), *place).join(broadcast_if_small(spark.read.parquet(f"{folder}/taken")), ["file", "row"])
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 

@@ -14,7 +14,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from toxtrend.llm import jobs
+from toxtrend.llm import jobs, mixing
 from toxtrend.llm.chat import conversation_digests, format_conversations
 from toxtrend.llm.exact import exact_duplicates
 from toxtrend.llm.mixing import mix_sources
@@ -104,6 +104,20 @@ def test_mix_meets_targets(spark):
     assert sum(target.values()) == pytest.approx(sum(x[2] for x in rows))
 
 
+@pytest.mark.parametrize("block_rows", [10_000, 100])
+def test_mix_makes_up_for_long_documents(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", block_rows)
+    r = random.Random(4)
+    rows = [(i, "abcdef"[i % 6], r.randint(1, 300)) for i in range(3000)]
+    rows += [(3000 + i, "abcdef"[i % 6], size) for i, size in enumerate([60_000] * 6 + [25_000] * 12)]
+    taken, target = defaultdict(int), {}
+    for x in mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect():
+        taken[x["source"]] += x["size"] * x["copies"]
+        target[x["source"]] = x["target"]
+        assert 0 <= x["copies"] <= 3
+    assert len(target) == 6 and all(abs(taken[s] - t) <= 0.005 * t for s, t in target.items())
+
+
 def test_nearest_vectors_are_found(spark, scratch):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 1.5, (1500, 1))

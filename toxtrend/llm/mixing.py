@@ -3,13 +3,19 @@
 Every source has a target number of words.  Of all document rates that meet the targets, the
 ones closest in relative entropy to "take each document once" are exponential tilts,
 ``rate = exp(tilt of the source)``; the tilts minimise a convex dual and are found by Newton
-steps.  The rates are then rounded into whole copies, without randomness.
+steps.  The rates are then rounded into whole copies, without randomness: from long to short
+documents, so that shorter ones make up for the words that longer ones take too many or too few.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from toxtrend.session import broadcast_if_small
 
@@ -57,15 +63,51 @@ def tilt(size: Column, target: Column, most: float) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.log(F.lit(float(most))), step)
 
 
+def _whole_copies(most: float):
+    """Choose the copies of documents that come block by block, long ones first."""
+    choices = range(math.ceil(most) + 1)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, owed, rest = None, 0.0, 0
+        for rows in batches:
+            copies = []
+            for source, number, size, rate, words in zip(*(rows.column(c).to_pylist() for c in ("source", "mix_block", "size", "mix_rate", "mix_words"))):
+                if (source, number) != block:
+                    block, owed, rest = (source, number), rate * words, words
+                if not size:
+                    copies.append(int(rate > 0))
+                    continue
+                rest -= size
+                # What is owed afterwards must be within reach of the rest, and is best what the rate gives them.
+                after = [owed - n * size for n in choices]
+                best = min(choices, key=lambda n: (max(0.0, -after[n], after[n] - most * rest), abs(after[n] - rate * rest)))
+                owed = after[best]
+                copies.append(best)
+            kept = rows.drop_columns(["mix_block", "mix_rate", "mix_words"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(copies, pa.int64())], [*kept.schema.names, "copies"])
+    return chosen
+
+
+def _with_copies(dealt: DataFrame, most: float) -> DataFrame:
+    """``dealt`` with ``copies`` in place of its columns mix_block and mix_rate."""
+    words = (dealt.groupBy(F.col("source").alias("in_source"), F.col("mix_block").alias("in_block"))
+             .agg(F.coalesce(F.sum("size"), F.lit(0)).alias("mix_words")))
+    rows = (dealt.join(broadcast_if_small(words), F.expr("source <=> in_source AND mix_block = in_block")).drop("in_source", "in_block")
+            .repartition("source", "mix_block").sortWithinPartitions("source", "mix_block", F.desc("size"), F.xxhash64("doc_id"), "doc_id"))
+    schema = StructType([f for f in rows.schema if f.name not in ("mix_block", "mix_rate", "mix_words")]).add("copies", LongType())
+    return rows.mapInArrow(_whole_copies(most), schema)
+
+
 def mix_sources(docs: DataFrame, weights=(5, 2, 1), most: float = 3.0) -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and ``copies`` (how often to take each document).
 
     ``docs`` needs ``doc_id``, ``source`` and ``size``, its number of words.  Within a source,
-    documents are dealt into blocks by a hash, ordered by size, and given a copy wherever the
-    running sum of rates passes a half.  The running sum carries over from block to block, so a
-    source's total is off by a few documents at most, and no block grows with the source.
+    documents are dealt into blocks by a hash, and each block meets its share of the target to
+    within about its shortest document, if its documents allow it.  Documents that are long even for
+    a block come first, in a block of their own, and the others share what these leave of the target.
+    No block grows with the source.
 
-    A source without words has target 0 and its documents keep one copy, which adds no words.
+    Documents without words keep one copy, which adds no words; a source of only such has target 0.
     NULL is a source of its own.  Repeated rows are separate documents.  Columns of ``docs``
     named like a result are replaced.
     """
@@ -76,18 +118,14 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), most: float = 3.0) -> DataFr
                          .otherwise(F.exp(tilt(F.col("source_size"), F.col("target"), most))))
              .withColumn("mix_blocks", F.ceil(F.col("source_rows") / BLOCK_ROWS))
              .withColumnRenamed("source", "mix_source").drop("source_rows"))
+    # At most BLOCK_ROWS documents can have more than this share of a source's words.
+    is_long = (F.col("mix_blocks") > 1) & (F.col("size") > F.col("source_size") / BLOCK_ROWS)
     dealt = (docs.join(broadcast_if_small(rates), F.expr("source <=> mix_source")).drop("mix_source")
-             .withColumn("mix_hash", F.xxhash64("doc_id", "size"))
-             .withColumn("mix_block", F.pmod("mix_hash", "mix_blocks")))
-    earlier = Window.partitionBy("before_source").orderBy("before_block").rowsBetween(Window.unboundedPreceding, -1)
-    before = (dealt.groupBy(F.col("source").alias("before_source"), F.col("mix_block").alias("before_block"))
-              .agg(F.count("*").alias("block_rows"))
-              .withColumn("mix_before", F.coalesce(F.sum("block_rows").over(earlier), F.lit(0))).drop("block_rows"))
-    in_block = Window.partitionBy("source", "mix_block").orderBy(F.desc("size"), "mix_hash", "doc_id")
-    place = F.col("mix_before") + F.row_number().over(in_block)
-    passed = lambda rows: F.floor(rows * F.col("mix_rate") + 0.5)
-    return (dealt.join(broadcast_if_small(before), F.expr("source <=> before_source AND mix_block = before_block"))
-            .withColumn("mix_place", place)
-            .withColumn("copies", passed(F.col("mix_place")) - passed(F.col("mix_place") - 1))
-            .drop("mix_rate", "mix_blocks", "mix_hash", "mix_block", "before_source", "before_block",
-                  "mix_before", "mix_place"))
+             .withColumn("mix_block", F.when(is_long, -1).otherwise(F.pmod(F.xxhash64("doc_id", "size"), "mix_blocks"))).drop("mix_blocks"))
+    long = _with_copies(dealt.where("mix_block = -1").select("doc_id", "source", "size", "mix_block", "mix_rate"), most)
+    taken = long.groupBy(F.col("source").alias("long_source")).agg(
+        F.sum("size").alias("long_size"), F.sum(F.col("size") * F.col("copies")).alias("long_taken"))
+    left = F.try_divide(F.col("target") - F.col("long_taken"), F.col("source_size") - F.col("long_size"))
+    rate = F.when((F.col("mix_block") >= 0) & left.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(float(most)), left)))
+    return _with_copies(dealt.join(broadcast_if_small(taken), F.expr("source <=> long_source"), "left")
+                        .withColumn("mix_rate", F.coalesce(rate, "mix_rate")).drop("long_source", "long_size", "long_taken"), most)
