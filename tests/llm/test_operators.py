@@ -18,7 +18,7 @@ from toxtrend.llm import jobs, mixing
 from toxtrend.llm.chat import conversation_digests, format_conversations
 from toxtrend.llm.exact import exact_duplicates
 from toxtrend.llm.mixing import mix_sources
-from toxtrend.llm.neighbours import nearest
+from toxtrend.llm.neighbours import nearest, neighbour_graph
 from toxtrend.llm.pieces import encode_pieces
 from toxtrend.llm.placement import lookup_table, place_on_shards
 from toxtrend.llm.simhash import near_duplicates
@@ -135,6 +135,22 @@ def test_nearest_vectors_are_found(spark, scratch):
     assert nearest(rows.limit(0), F.col("vec_id") == 0, f"{scratch}/none").count() == 0
 
 
+def test_one_very_long_vector_spoils_nothing(spark, scratch):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 12))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1] *= 1000
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    first = {x["query_id"]: x["vec_id"] for x in nearest(rows, F.col("vec_id") % 20 == 0, f"{scratch}/out").where("rank = 1").collect()}
+    assert all(first[q] == 1 for q in first if vectors[q] @ vectors[1] > 1)
+    graph = defaultdict(set)
+    for x in neighbour_graph(spark.read.parquet(f"{scratch}/out/vectors"), f"{scratch}/graph", 3000).collect():
+        graph[x["node"]].add(x["other"])
+    score = vectors @ vectors.T - (vectors ** 2).sum(axis=1) / 2  # the nearest by distance
+    hits = [len(graph[i] & set([j for j in np.argsort(-score[i])[:21].tolist() if j != i])) / 20 for i in range(2, 3000, 10)]
+    assert np.mean(hits) > 0.9
+
+
 def test_toxicity_ranks_held_out_documents(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.1")  # enough labels to learn from
     docs, labels = jobs.documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet").dropDuplicates(["doc_id"])

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 # Neighbours kept of each vector (and as many that point to it), and the rounds of building at most.
 DEGREE, BUILD_ROUNDS = 20, 10
 
-# Building ends when a round raises the sum of all similarities by less than this share.
-LEAST_GAIN = 0.01
+# Building ends when a round replaces less than this share of all edges.
+LEAST_NEW = 0.05
 
 # Vectors that a query keeps in mind, and how many of them it follows at once.
 BEAM, STEP = 600, 200
@@ -40,9 +40,9 @@ def distinct_vectors(rows: DataFrame, copies: int) -> DataFrame:
             .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn("node", F.col("ids")[0]))
 
 
-def _matrix(column: pa.ChunkedArray, kind=np.float64) -> np.ndarray:
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     lists = column.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(lists), -1)
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
 
 
 def _best(owner: np.ndarray, other: np.ndarray, score: np.ndarray, most: int) -> np.ndarray:
@@ -60,23 +60,27 @@ def _compare_neighbours(lists: pa.Table, vectors: pa.Table) -> pa.Table:
         return schema.empty_table()
     ids = vectors["node"].to_numpy()
     order = np.argsort(ids)
-    ids, values, least = ids[order], _matrix(vectors["vector"], np.float32)[order], vectors["least"].to_numpy()[order]
+    ids, values, least = ids[order], _matrix(vectors["vector"])[order], vectors["least"].to_numpy()[order]
     found = []
     for members in lists["members"].to_pylist():
         at = np.searchsorted(ids, members)
         score = values[at] @ values[at].T
         np.fill_diagonal(score, -np.inf)
         a, b = np.nonzero(score > least[at][:, None])
-        found.append((at[a], at[b], score[a, b].astype(np.float64)))
+        found.append((at[a], at[b], score[a, b]))
     a, b, score = (np.concatenate(x) for x in zip(*found))
     keep = _best(a, b, score, DEGREE)
     return pa.table([ids[a[keep]], ids[b[keep]], score[keep]], schema)
 
 
 def _keep_best(edges: pa.Table) -> pa.Table:
-    node, other, score = (edges[c].to_numpy() for c in ("node", "other", "score"))
-    keep = _best(node, other, score, DEGREE)
-    return pa.table([node[keep], other[keep], score[keep]], ["node", "other", "score"])
+    """Each node's best edges; one that was known before and is found again doesn't count as new."""
+    node, other, score, new = (edges[c].to_numpy(zero_copy_only=False) for c in ("node", "other", "score", "new"))
+    order = np.lexsort((new, other, node))
+    node, other, score, new = (x[order] for x in (node, other, score, new))
+    once = np.flatnonzero(np.concatenate([[True], (np.diff(node) != 0) | (np.diff(other) != 0)])[:len(node)])
+    keep = once[_best(node[once], other[once], score[once], DEGREE)]
+    return pa.table([node[keep], other[keep], score[keep], new[keep]], ["node", "other", "score", "new"])
 
 
 def _bucket(node: str | Column, buckets: int) -> Column:
@@ -104,17 +108,17 @@ def neighbour_graph(vectors: DataFrame, folder: str, count: int) -> DataFrame:
     block = F.pmod(F.xxhash64("order", "node"), F.lit(blocks))
     lists = orders.groupBy("order", block.alias("block")).agg(F.collect_list("node").alias("members")).select(F.col("members")[0].alias("node"), "members")
     least = vectors.select("node", F.lit(float("-inf")).alias("least"))
-    edges, total = spark.createDataFrame([], edge), None
+    edges = spark.createDataFrame([], edge)
     for number in range(BUILD_ROUNDS + 1):
         lists = lists.select(_bucket("node", buckets), "members")
         needed = lists.select(F.col("bucket").alias("needed_in"), F.explode("members").alias("node")).distinct()
         known = needed.join(vectors.join(least, "node", "left").na.fill(float("-inf"), ["least"]), "node")
         found = lists.groupBy("bucket").cogroup(known.groupBy("needed_in")).applyInArrow(_compare_neighbours, edge)
-        (edges.unionByName(found).groupBy(_bucket("node", buckets)).applyInArrow(_keep_best, edge)
-         .write.parquet(f"{folder}/round-{number}"))
-        edges = spark.read.parquet(f"{folder}/round-{number}")
-        before, total = total, edges.agg(F.sum(F.abs("score"))).first()[0] or 0.0
-        if before is not None and total - before < LEAST_GAIN * total:
+        (edges.withColumn("new", F.lit(False)).unionByName(found.withColumn("new", F.lit(True)))
+         .groupBy(_bucket("node", buckets)).applyInArrow(_keep_best, f"{edge}, new boolean").write.parquet(f"{folder}/round-{number}"))
+        written = spark.read.parquet(f"{folder}/round-{number}")
+        edges, (new, total) = written.drop("new"), written.agg(F.count_if("new"), F.count("*")).first()
+        if new <= LEAST_NEW * total:
             break
         lists = both_ways(edges)
         least = edges.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("score")).otherwise(float("-inf")).alias("least"))
@@ -175,8 +179,10 @@ def search_graph(queries: DataFrame, vectors: DataFrame, edges: DataFrame, folde
     dealt = vectors.select(_bucket("node", buckets), "node", "vector")
     beam = spark.createDataFrame([], "query long, node long, score double, followed boolean")
     least = queries.select("query", F.lit(float("-inf")).alias("least"))
-    # Besides its own place, each query starts at nodes all over the graph.
-    spread = vectors.where(F.pmod(F.xxhash64("node"), F.lit(count // 64 + 1)) == 0)
+    # Besides its own place, each query starts at nodes all over the graph, and at the longest vectors (the
+    # least padded): these are near many queries, but few nodes lead to them.
+    longest = vectors.orderBy(F.element_at("vector", -1), "node").limit(64)
+    spread = vectors.where(F.pmod(F.xxhash64("node"), F.lit(count // 64 + 1)) == 0).select("node").union(longest.select("node")).distinct()
     starts = spread.agg(F.collect_list(placed(F.col("node"))).alias("members"))
     reached = queries.crossJoin(F.broadcast(starts)).select("query", F.concat("members", F.array(placed(F.col("node")))).alias("members"))
     number, asking = 0, queries.count()
