@@ -19,13 +19,17 @@ from toxtrend.llm.neighbours import nearest
 from toxtrend.llm.phrases import remove_repeated_phrases
 from toxtrend.llm.pieces import encode_pieces
 from toxtrend.llm.placement import place_on_shards
+from toxtrend.llm.repair import repair_conversations
+from toxtrend.llm.search import ranked_search
 from toxtrend.llm.simhash import near_duplicates
 from toxtrend.llm.suffixes import cut_repeats
+from toxtrend.llm.token_counts import characters_within, count_tokens, token_total
 from toxtrend.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from toxtrend.session import run_dir
 from toxtrend.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 SHARDS = [f"shard-{i:03}" for i in range(64)]
 
 # Labels are learned from four fifths of the ids; the other fifth measures the model.
@@ -107,3 +111,27 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_windows(turns: DataFrame) -> DataFrame:
     """Per conversation: digests of its turns and of its targets, read back from the windows."""
     return conversation_digests(turns)
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Per conversation: faults found, cost and letters of the cheapest edits, and a digest of the repaired turns."""
+    edits = repair_conversations(turns).groupBy("conv_id").agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.size(F.collect_set("turn")), F.lit(0)).cast("long").alias("gaps"),
+        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")),
+        F.count_if("illegal").alias("illegal"), F.sum("cost").alias("cost"),
+        F.sort_array(F.collect_list(F.struct("place", "edit", F.concat("role", F.lit(":"), "text").alias("said")))).alias("edits"))
+    return edits.withColumn("audit", F.array_join("edits.edit", "")).withColumn(
+        "repaired_sha256", F.sha2(F.array_join("edits.said", "\n"), 256)).drop("edits")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every benchmark item, the 20 documents that rank highest for its text."""
+    return ranked_search(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), run_dir(spark, "benchmark_search"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: bytes, tokens, whether they exceed a context of 4096, and how many characters fit into one."""
+    counted = count_tokens(documents(spark, tables_dir), piece_model(tokenizer_dir))
+    return counted.select("doc_id", "n_bytes", token_total(F.col("counts")).cast("long").alias("n_tokens"),
+                          (token_total(F.col("counts")) > CONTEXT_TOKENS).alias("over_limit"),
+                          characters_within(F.col("counts"), CONTEXT_TOKENS).alias("chars_in_limit"))
