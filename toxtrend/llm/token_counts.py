@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from itertools import groupby
+from functools import lru_cache
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,15 @@ from pyspark.sql import functions as F
 
 from toxtrend.llm.pieces import SPACE, PieceCodec
 
-# Words remembered with their steps, and the longest such word.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 40
+# Words remembered with their counts, and the longest such word.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 500_000, 40
 
 # Characters of text counted before a batch is handed on.
 BATCH_CHARS = 2_000_000
 
 
-class PrefixSteps(dict):
-    """By word: how much each character adds to the count of tokens, as 32-bit numbers in bytes.
+class PrefixCounts(dict):
+    """By word: token counts of its first 1, 2, ... characters, as 32-bit numbers in bytes.
 
     Words are those of the codec, across whose borders no token reaches.
     """
@@ -39,40 +40,48 @@ class PrefixSteps(dict):
 
     def _counts(self, text: str) -> list[int]:
         """Counts at all prefixes of a text made of known characters."""
-        fits_together = self.codec._fits
         last, counts = [None] * len(text) + [-1], [0] * (len(text) + 1)  # by last position; at -1 the empty prefix
         for end, (token, length, fits) in self.codec.automaton.iter(text):
             if last[end] is None and (before := last[end - length]) is not None:
                 if (fit := fits.get(before)) is None:
-                    fit = fits[before] = fits_together(before, token)
+                    fit = fits[before] = self.codec._fits(before, token)
                 if fit:
                     last[end], counts[end] = token, counts[end - length] + 1
         return counts[:-1]
 
-    def __missing__(self, word: str) -> bytes:
-        counts, total = [], 0
+    def _mixed_counts(self, word: str) -> list[int]:
+        """The same for any characters; one unknown to the model takes a token for each of its bytes."""
+        counts = [0]
         for known, run in groupby(word, self.codec.known.__contains__):
-            if known:
-                counts += [total + c for c in self._counts("".join(run))]
-            else:  # one token for each byte of an unknown character
-                for character in run:
-                    counts.append((counts[-1] if counts else 0) + len(character.encode()))
-            total = counts[-1]
-        steps = array("i", [b - a for a, b in zip([0, *counts], counts)]).tobytes()
+            before, run = counts[-1], "".join(run)
+            counts += (before + c for c in (self._counts(run) if known else accumulate(len(c.encode()) for c in run)))
+        return counts[1:]
+
+    def __missing__(self, word: str) -> bytes:
+        counts = array("i", self._counts(word) if self.codec.known.issuperset(word) else self._mixed_counts(word)).tobytes()
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
-            self[word] = steps
-        return steps
+            self[word] = counts
+        return counts
 
     def table(self, text: str) -> np.ndarray:
         """Token counts of the first 0, 1, 2, ... characters of ``text``."""
         words = self.codec.words.findall(SPACE + text.replace(" ", SPACE))
-        counts = np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32).cumsum(dtype=np.int32)
+        within = np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        totals = within[lengths.cumsum() - 1]
+        counts = within + np.repeat(totals.cumsum(dtype=np.int32) - totals, lengths)
         counts[0] = 0  # the space put before a text costs nothing while the text is empty
         return counts
 
 
+@lru_cache(1)
+def prefix_counts(model: bytes) -> PrefixCounts:
+    """One table for all tasks of a worker, so that each finds what earlier ones have learned."""
+    return PrefixCounts(model)
+
+
 def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` reduced to doc_id, ``n_bytes`` (in UTF-8) and ``counts`` (array of int).
 
@@ -82,11 +91,11 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     aren't read.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = PrefixSteps(model)
+        known = prefix_counts(model)
         for rows in batches:
             texts, start, tables, chars = rows.column(1), 0, [], 0
             for place, text in enumerate(texts, 1):
-                tables.append(steps.table(text.as_py() or ""))
+                tables.append(known.table(text.as_py() or ""))
                 chars += len(tables[-1])
                 if chars >= BATCH_CHARS or place == len(texts):
                     ends = np.cumsum([0, *map(len, tables)], dtype=np.int32)
