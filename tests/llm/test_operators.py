@@ -14,7 +14,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from toxtrend.llm import jobs, mixing
+from toxtrend.llm import jobs, mixing, neighbours
 from toxtrend.llm.chat import conversation_digests, format_conversations
 from toxtrend.llm.exact import exact_duplicates
 from toxtrend.llm.mixing import mix_sources
@@ -135,6 +135,20 @@ def test_nearest_vectors_are_found(spark, scratch):
     assert nearest(rows.limit(0), F.col("vec_id") == 0, f"{scratch}/none").count() == 0
 
 
+def test_buckets_hold_all_vectors_that_lists_name(spark, monkeypatch, scratch):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 50)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(900, 8))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<double>")
+    # Lists may come out in another order each time they are computed.
+    collect_list, mixed = F.collect_list, F.udf(lambda x: random.sample(x, len(x)), "array<long>").asNondeterministic()
+    monkeypatch.setattr(neighbours.F, "collect_list", lambda column: mixed(collect_list(column)))
+    edges = neighbour_graph(rows, f"{scratch}/graph", 900).collect()
+    assert len(edges) == 900 * neighbours.DEGREE
+    with pytest.raises(LookupError):
+        neighbours._places(np.array([1, 3]), np.array([2]))
+
+
 def test_one_very_long_vector_spoils_nothing(spark, scratch):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 12))

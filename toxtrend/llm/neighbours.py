@@ -53,6 +53,14 @@ def _best(owner: np.ndarray, other: np.ndarray, score: np.ndarray, most: int) ->
     return order[np.arange(len(order)) - np.searchsorted(owner[order], owner[order]) < most]
 
 
+def _places(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of ``wanted`` is in the sorted ``ids``; all must be there."""
+    at = np.searchsorted(ids, wanted)
+    if len(at) and (at.max() >= len(ids) or (ids[at] != wanted).any()):
+        raise LookupError("a vector is missing from its bucket")
+    return at
+
+
 def _compare_neighbours(lists: pa.Table, vectors: pa.Table) -> pa.Table:
     """Compare the members of each list with each other; give those better than what a member has."""
     schema = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("score", pa.float64())])
@@ -63,7 +71,7 @@ def _compare_neighbours(lists: pa.Table, vectors: pa.Table) -> pa.Table:
     ids, values, least = ids[order], _matrix(vectors["vector"])[order], vectors["least"].to_numpy()[order]
     found = []
     for members in lists["members"].to_pylist():
-        at = np.searchsorted(ids, members)
+        at = _places(ids, np.asarray(members))
         score = values[at] @ values[at].T
         np.fill_diagonal(score, -np.inf)
         a, b = np.nonzero(score > least[at][:, None])
@@ -106,7 +114,7 @@ def neighbour_graph(vectors: DataFrame, folder: str, count: int) -> DataFrame:
     blocks = count // 64 + 1
     orders = vectors.select("node", F.explode(F.sequence(F.lit(1), F.lit(3))).alias("order"))
     block = F.pmod(F.xxhash64("order", "node"), F.lit(blocks))
-    lists = orders.groupBy("order", block.alias("block")).agg(F.collect_list("node").alias("members")).select(F.col("members")[0].alias("node"), "members")
+    lists = orders.groupBy("order", block.alias("block")).agg(F.min("node").alias("node"), F.collect_list("node").alias("members"))
     least = vectors.select("node", F.lit(float("-inf")).alias("least"))
     edges = spark.createDataFrame([], edge)
     for number in range(BUILD_ROUNDS + 1):
@@ -151,7 +159,7 @@ def _score(asked: pa.Table, vectors: pa.Table) -> pa.Table:
     ids, values, found = ids[order], _matrix(vectors["vector"])[order], []
     for query, vector, least, nodes in zip(asked["query"].to_numpy(), _matrix(asked["vector"]), asked["least"].to_numpy(), asked["nodes"]):
         nodes = nodes.values.to_numpy()
-        score = (values[np.searchsorted(ids, nodes)] * vector).sum(axis=1)
+        score = (values[_places(ids, nodes)] * vector).sum(axis=1)
         good = score > least
         found.append((np.full(good.sum(), query), nodes[good], score[good]))
     query, node, score = (np.concatenate(x) for x in zip(*found))

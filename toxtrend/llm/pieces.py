@@ -9,10 +9,13 @@ token of the prefix before it is stored.  The ids are then read off the table fr
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, groupby
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 SPACE = "▁"  # stands for the space inside pieces
 
 # Words remembered with their ids before the older half is given up, and the longest such word.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 40
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 150_000, 40
 
 # Characters of text encoded before a batch is handed on.
 BATCH_CHARS = 4_000_000
@@ -49,8 +52,8 @@ class PieceCodec:
         # No piece spans a border before a space, or next to a line break if no piece holds one.
         stop = "".join(c for c in "\n\r\t" if c not in self.known)
         self.words = re.compile(f"{SPACE}+[^{SPACE}{stop}]*|[^{SPACE}{stop}]+" + (f"|[{stop}]" if stop else ""))
-        self.remembered: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.remembered: dict[str, bytes] = {}  # ids as 32-bit numbers
+        self.older: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
         """BPE by its definition: join the best-scored neighbours, leftmost first, while any join."""
@@ -83,30 +86,27 @@ class PieceCodec:
             at -= len(self.pieces[token])
         return ids[::-1]
 
-    def _word(self, word: str) -> tuple[int, ...]:
+    def _word(self, word: str) -> bytes:
         if (ids := self.older.get(word)) is not None:
             pass
         elif self.known.issuperset(word):
-            ids = tuple(self._table(word))
+            ids = array("i", self._table(word)).tobytes()
         else:
-            ids = tuple(chain.from_iterable(
+            ids = array("i", chain.from_iterable(
                 self._table("".join(run)) if known else [self.byte_id[b] for b in "".join(run).encode()]
-                for known, run in groupby(word, self.known.__contains__)))
+                for known, run in groupby(word, self.known.__contains__))).tobytes()
         if len(word) <= REMEMBERED_LENGTH:
             if len(self.remembered) >= REMEMBERED_WORDS:
                 self.older, self.remembered = self.remembered, {}
             self.remembered[word] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        out = []
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
-            out += self.remembered.get(word) or self._word(word)
-        return out
+    def encode(self, text: str) -> np.ndarray:
+        words = self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join([self.remembered.get(word) or self._word(word) for word in words]), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
+        ids = ids.tolist()
         try:
             text = b"".join(map(self.bytes.__getitem__, ids)).decode()
         except (KeyError, UnicodeDecodeError):  # control ids, or bytes that are no text
@@ -114,6 +114,12 @@ class PieceCodec:
         return text[1:] if text[:1] == " " else text
 
 
+@lru_cache(1)
+def piece_codec(model: bytes) -> PieceCodec:
+    """One codec for all tasks of a worker, so that each finds what earlier ones have learned."""
+    return PieceCodec(model)
+
+
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` reduced to doc_id, ``ids`` (array of int) and ``decoded`` (the text of these ids).
 
@@ -121,7 +127,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     decode to the empty text.  Repeated rows are encoded each; other columns aren't read.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = piece_codec(model)
 
         def batch(keys, ids, texts):
             return pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(ids, pa.list_(pa.int32())), pa.array(texts, pa.string())],
@@ -132,7 +138,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
                 found = codec.encode(text.as_py() or "")
                 keys.append(key.as_py())
                 texts.append(codec.decode(found))
-                ids.append(pa.array(found, pa.int32()).to_numpy(zero_copy_only=True) if found else [])
+                ids.append(found)
                 chars += len(texts[-1])
                 if chars >= BATCH_CHARS:
                     yield batch(keys, ids, texts)
