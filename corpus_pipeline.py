@@ -6,7 +6,7 @@ last return the columns of the documents; the last returns the token ids of each
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxtrend.llm import jobs
@@ -19,17 +19,20 @@ from toxtrend.llm.toxicity import score_toxicity
 from toxtrend.session import broadcast_if_small, run_dir
 
 
+def place(docs: DataFrame) -> tuple[Column, Column]:
+    """Where each row is: a hash of its file's path, and its number in that file."""
+    meta = docs.metadataColumn("_metadata")
+    return F.xxhash64(meta["file_path"]).alias("file"), meta["row_index"].alias("row")
+
+
 def located(docs: DataFrame) -> DataFrame:
     """``text`` under an id that is unique even where doc_ids repeat or are NULL: (no id, id, file, row)."""
-    meta = docs.metadataColumn("_metadata")
-    return docs.select("text", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", meta["file_path"].alias("file"),
-                                        meta["row_index"].alias("row")).alias("doc_id"))
+    return docs.select("text", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *place(docs)).alias("doc_id"))
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` less the rows whose (file, row) is in ``dropped``."""
-    meta = docs.metadataColumn("_metadata")
-    rows = docs.select(F.struct("*").alias("doc"), meta["file_path"].alias("file"), meta["row_index"].alias("row"))
+    rows = docs.select(F.struct("*").alias("doc"), *place(docs))
     return rows.join(broadcast_if_small(dropped.select("file", "row")), ["file", "row"], "left_anti").select("doc.*")
 
 
@@ -43,7 +46,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     folder = run_dir(spark, "pipeline-exact")
-    exact_duplicates(docs, folder).where("NOT kept").select("file", "row").write.parquet(f"{folder}/dropped")
+    exact_duplicates(docs, folder).where("NOT kept").select(F.xxhash64("file").alias("file"), "row").write.parquet(f"{folder}/dropped")
     return without(docs, spark.read.parquet(f"{folder}/dropped"))
 
 
@@ -56,11 +59,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
-    folder, meta = run_dir(spark, "pipeline-mix"), docs.metadataColumn("_metadata")
-    place = meta["file_path"].alias("file"), meta["row_index"].alias("row")
-    docs.select(*place, "doc_id", "source", word_count().alias("size")).write.parquet(f"{folder}/sizes")
+    folder = run_dir(spark, "pipeline-mix")
+    docs.select(*place(docs), "doc_id", "source", word_count().alias("size")).write.parquet(f"{folder}/sizes")
     mix_sources(spark.read.parquet(f"{folder}/sizes")).where("copies > 0").select("file", "row", "copies").write.parquet(f"{folder}/taken")
-    taken = docs.select(F.struct("*").alias("doc"), *place).join(broadcast_if_small(spark.read.parquet(f"{folder}/taken")), ["file", "row"])
+    taken = docs.select(F.struct("*").alias("doc"), *place(docs)).join(broadcast_if_small(spark.read.parquet(f"{folder}/taken")), ["file", "row"])
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
