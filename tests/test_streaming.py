@@ -6,14 +6,18 @@ import datetime as dt
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from toxtrend.plans import audits as A
 from toxtrend.plans import clean as C
 from toxtrend.plans import prevalence as P
 from toxtrend.plans import revisions as RV
 from toxtrend.streaming import deliveries as SD
 from toxtrend.streaming.csv_ingest import quarantined, stream_csv_ingest
-from toxtrend.streaming.runner import folder_stream
+from toxtrend.streaming import untested as untested_counts
+from toxtrend.streaming.runner import folder_stream, write_batch
+from toxtrend.streaming.untested import stream_untested_counts
 from toxtrend.sources import csv_lines as CSV
 
 from fixtures import EDGE_ROWS, edge_frame
@@ -173,3 +177,46 @@ def test_an_unfinished_compaction_is_ignored_and_redone(spark, scratch):
     again = SD.append_reduced(spark, _stream(spark, landing, schema), out, ck, SD.late_arrivals, SD.merge_late_arrivals, compact_every=2)
     assert _multiset(again) == want
     assert (left / "_SUCCESS").exists()
+
+
+def _csv_rows(name, lines, first=0):
+    return [(name, n, line, dt.datetime(2011, 5, 1)) for n, line in enumerate(lines, first)]
+
+
+@pytest.mark.parametrize("halves", [(0, 1, 2), (1, 0, 2), (2, 1, 0)])
+def test_a_csv_file_split_over_batches_is_whole(spark, scratch, halves):
+    whole = ["AGE,SEX", "30,1", "31,2", "32", "33,1", "34,2"]
+    parts = [_csv_rows("person_1999_000.csv", whole[i:i + 2], i) for i in (0, 2, 4)]
+    schema = "file_name string, line_no bigint, line string, arrived_at timestamp"
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    for step, half in enumerate(halves):
+        spark.createDataFrame(parts[half], schema).coalesce(1).write.parquet(f"{landing}/file={step}")
+        got = stream_csv_ingest(spark, _stream(spark, landing, spark.createDataFrame([], schema).schema).drop("file"), out, ck)
+        if halves[0] != 0 and 0 not in halves[:step + 1]:
+            assert got.count() == 0  # the header has not come yet
+    assert sorted((r["line_no"], r["age"], r["sex"]) for r in got.collect()) == [(1, 30, 1), (2, 31, 2), (4, 33, 1), (5, 34, 2)]
+    assert [(r["line_no"], r["reason"]) for r in quarantined(spark, out).collect()] == [(3, "field_count")]
+
+
+def test_untested_counts_fall_and_survive_a_stop_in_mid_write(spark, scratch, monkeypatch):
+    untested, tested = list(EDGE_ROWS[4]), list(EDGE_ROWS[4])
+    tested[10], tested[11] = 5, 600
+    batches = [edge_frame(spark), edge_frame(spark, [tested, untested]), edge_frame(spark, EDGE_ROWS[:3])]
+    landing, out, ck, schema = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", batches[0].schema
+    run = lambda: stream_untested_counts(spark, _stream(spark, landing, schema), out, ck)
+    _land(batches[:1], landing)
+    assert _multiset(run()) == _multiset(A.untested_person_counts(batches[0]))
+    before = {r["year"]: r["neither"] for r in run().collect()}
+    _land(batches[1:], landing, first=1)
+
+    def stop(rows, root, batch_id, partition_by=()):
+        write_batch(rows, root, batch_id, partition_by)
+        (Path(root) / f"batch_id={batch_id:012d}" / "_SUCCESS").unlink()
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as broken:
+        broken.setattr(untested_counts, "write_batch", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    after = run()
+    assert _multiset(after) == _multiset(A.untested_person_counts(batches[0].unionByName(batches[1]).unionByName(batches[2])))
+    assert {r["year"]: r["neither"] for r in after.collect()}[1999] == before[1999] - 1

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toxtrend.operators.aggregates import table_shape
+from toxtrend.operators.aggregates import require_same_rows, table_shape
+from toxtrend.plans import adjusted as ADJ
+from toxtrend.plans import as_of as AS_OF
 from toxtrend.plans import audits as A
 from toxtrend.plans import clean as C
 from toxtrend.plans import profiles as PR
@@ -18,13 +20,14 @@ from toxtrend.plans import report as REPORT
 from toxtrend.plans import revisions as RV
 from toxtrend.plans import prevalence as P
 from toxtrend.plans import trend as T
-from toxtrend.session import run_dir
+from toxtrend.session import broadcast_if_small, run_dir
 from toxtrend.sources import csv_lines as CSV
 from toxtrend.sources import dbf as DBF
 from toxtrend.sources.files import read_csv_by_name, write_csv_by_year
 from toxtrend.sources.tables import load_table, read_table, save_table
 from toxtrend.streaming import csv_ingest as SI
 from toxtrend.streaming import deliveries as SD
+from toxtrend.streaming import untested as SU
 from toxtrend.streaming.runner import table_stream
 from toxtrend.study import CLEAN_COLUMNS, CLEAN_DDL, PERSON_COLUMNS, PERSON_TYPES, STUDY
 
@@ -82,6 +85,23 @@ def clean_year(spark: SparkSession, tables_dir: str, year: int = 2010) -> DataFr
     return C.clean_long(raw, STUDY)
 
 
+def clean_year_range(spark: SparkSession, tables_dir: str, first: int = STUDY.first_year, last: int = STUDY.last_year) -> DataFrame:
+    """Clean each year from ``first`` to ``last`` in a run of its own, and check the union of these runs.
+
+    Each run replaces its year's partition of one table, so it can be repeated.  The job fails if the
+    table differs from the rows that cleaning all years at once gives for these years.
+    """
+    from pyspark.sql import functions as F
+    path = f"{run_dir(spark, 'clean_year_range')}/clean_long"
+    save_table(spark.createDataFrame([], CLEAN_DDL), path)
+    for year in range(first, last + 1):
+        (clean_year(spark, tables_dir, year).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year").parquet(path))
+    union = load_table(spark, path, CLEAN_COLUMNS, CLEAN_DDL)
+    require_same_rows(union, clean_table(spark, tables_dir).where(F.col("year").between(first, last)))
+    return union
+
+
 # Prevalence --------------------------------------------------------------------
 
 def prevalence_by_sex_period(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,6 +148,11 @@ def prevalence_by_drug_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.prevalence_by_drug_year(clean_table(spark, tables_dir))
 
 
+def prevalence_as_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prevalence by drug type and crash year as it stood at the end of each delivery year."""
+    return AS_OF.prevalence_as_of_year(person_records(spark, tables_dir))
+
+
 def prevalence_by_all_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.prevalence_by_all_groups(clean_table(spark, tables_dir))
 
@@ -170,6 +195,11 @@ def trend_logistic_by_drug_agecat(spark: SparkSession, tables_dir: str) -> DataF
     return T.trend_logistic_table(clean_table(spark, tables_dir), STUDY, by=("agecat",))
 
 
+def trend_logistic_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend of each study label over the years, adjusted for sex and age group."""
+    return ADJ.trend_logistic_adjusted(clean_table(spark, tables_dir))
+
+
 # Sources and sinks ------------------------------------------------------------------
 
 # Column order of the typed person table built from CSV files.
@@ -213,6 +243,43 @@ def dbf_to_csv_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dbf_to_csv(spark, tables_dir, run_dir(spark, "dbf_to_csv_by_year"))
 
 
+def dbf_to_csv(spark: SparkSession, files: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Convert dBase files to yearly CSV, every field under its stored name; return what was written, read back.
+
+    Names and types come from the files' headers; the result has lower-case names.
+    """
+    fields = DBF.stored_fields(files)
+    rows = DBF.dbf_scan_all(files, fields).drop("file_name", "record_no")
+    path = write_csv_by_year(rows, f"{out_dir or run_dir(spark, 'dbf_to_csv')}/yearly_csv")
+    return read_csv_by_name(spark, path, {"year": "int", **{name.lower(): dtype for name, dtype in fields.items()}})
+
+
+def clean_any_result_slots(spark: SparkSession, lines: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Clean CSV person files whose number of drug result columns differs; saved by year and reloaded."""
+    path = save_table(C.clean_long(CSV.csv_scan_any_slots(lines)), f"{out_dir or run_dir(spark, 'clean_any_result_slots')}/clean_long")
+    return load_table(spark, path, CLEAN_COLUMNS, CLEAN_DDL)
+
+
+def load_usable_files(spark: SparkSession, lines: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Load the CSV person files that are usable as a whole; report every file.
+
+    Writes three tables under ``out_dir``: ``ingest`` (typed rows and malformed lines, see ``staged_scan``),
+    ``rejected`` (all lines of rejected files, by reason) and ``files``, the report, which is returned: file_name,
+    reason (NULL if usable), data_lines and loaded_rows.
+    """
+    from pyspark.sql import functions as F
+    out_dir = out_dir or run_dir(spark, "load_usable_files")
+    save_table(CSV.file_checks(lines), f"{out_dir}/checks", partition_by=())
+    checks = load_table(spark, f"{out_dir}/checks")
+    checked = lines.join(broadcast_if_small(checks.select("file_name", "reason")), "file_name")
+    save_table(checked.where("reason IS NOT NULL"), f"{out_dir}/rejected", partition_by=("reason",))
+    save_table(CSV.staged_scan(checked.where("reason IS NULL").drop("reason")), f"{out_dir}/ingest", partition_by=("part", "year"))
+    loaded = load_table(spark, f"{out_dir}/ingest").where(F.col("part") == CSV.ROWS_PART).groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
+    report = checks.join(loaded, "file_name", "left").na.fill(0, ["loaded_rows"])
+    save_table(report, f"{out_dir}/files", partition_by=())
+    return load_table(spark, f"{out_dir}/files")
+
+
 def csv_scan_person_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CSV.csv_scan(csv_lines(spark, tables_dir))
 
@@ -385,38 +452,45 @@ def incremental_clean_by_year(spark: SparkSession, tables_dir: str,
 
 # Streaming ------------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = run_dir(spark, job)
+def _stream_dirs(spark: SparkSession, job: str, folder: str | None) -> tuple[str, str]:
+    """Where a streaming job writes and keeps its progress: under ``folder``, which a later call can go on from."""
+    base = folder or run_dir(spark, job)
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def stream_latest_person_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "stream_latest_person_snapshot")
+def stream_latest_person_snapshot(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_latest_person_snapshot", folder)
     stream = table_stream(spark, tables_dir, PERSON_RECORDS)
     return SD.stream_latest_snapshot(spark, stream, out, ck)
 
 
-def stream_late_arrivals_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "stream_late_arrivals_by_year")
+def stream_late_arrivals_by_year(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_late_arrivals_by_year", folder)
     stream = table_stream(spark, tables_dir, PERSON_RECORDS)
     return SD.stream_late_arrivals(spark, stream, out, ck).select(
         "year", "rows", "late_rows", "last_received")
 
 
-def stream_clean_person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "stream_clean_person_records")
+def stream_clean_person_records(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_clean_person_records", folder)
     stream = table_stream(spark, tables_dir, PERSON_RECORDS)
     return SD.stream_clean(spark, stream, out, ck)
 
 
-def stream_prevalence_by_drug_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "stream_prevalence_by_drug_year")
+def stream_prevalence_by_drug_year(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_prevalence_by_drug_year", folder)
     stream = table_stream(spark, tables_dir, PERSON_RECORDS)
     return SD.stream_prevalence(spark, stream, out, ck)
 
 
-def stream_csv_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "stream_csv_file_ingest")
+def stream_untested_person_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep the yearly counts of persons without usable results current; they can fall as results arrive."""
+    out, ck = _stream_dirs(spark, "stream_untested_person_counts", folder)
+    return SU.stream_untested_counts(spark, table_stream(spark, tables_dir, PERSON_RECORDS), out, ck)
+
+
+def stream_csv_file_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_csv_file_ingest", folder)
     stream = table_stream(spark, tables_dir, PERSON_CSV_LINES)
     return SI.stream_csv_ingest(spark, stream, out, ck)
 
@@ -429,3 +503,10 @@ def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = save_table(clean_table(spark, tables_dir), f"{base}/clean_long")
     clean = load_table(spark, path, CLEAN_COLUMNS, CLEAN_DDL)
     return REPORT.write_report(spark, clean, f"{base}/report")
+
+
+def publish_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean once, and publish every dataset of the report as a CSV file in reading order."""
+    base = run_dir(spark, "publish_report_csv")
+    clean = load_table(spark, save_table(clean_table(spark, tables_dir), f"{base}/clean_long"), CLEAN_COLUMNS, CLEAN_DDL)
+    return REPORT.publish_csv(spark, clean, f"{base}/csv")

@@ -48,6 +48,18 @@ def table_shape(df: DataFrame) -> DataFrame:
         "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns"))
 
 
+def require_same_rows(found: DataFrame, expected: DataFrame) -> None:
+    """Raise an error unless both hold the same rows as often, whatever their order; NULL equals NULL.
+
+    One shuffle on whole rows, which are counted before it; a few differing rows come to the error.
+    """
+    columns = expected.columns
+    signed = found.select(*columns, F.lit(1).alias("extra")).unionAll(expected.select(*columns, F.lit(-1).alias("extra")))
+    differing = signed.groupBy(*columns).agg(F.sum("extra").alias("extra")).where("extra != 0").limit(5).collect()
+    if differing:
+        raise ValueError(f"rows differ (extra below 0: missing), among them {differing}")
+
+
 def count_distinct_with_null(c: str) -> Column:
     """Exact distinct count that, like a set of values, also counts one NULL."""
     return (F.countDistinct(F.col(c))

@@ -17,6 +17,8 @@ are distinct by construction, so no distinct step is needed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +80,19 @@ def drug_category_sql(slot: str, cfg: StudyConfig = STUDY) -> str:
     return classify_ranges_sql(slot, cfg.drug_rules)
 
 
-def slot_mask_sql(cfg: StudyConfig = STUDY) -> str:
-    """Bit mask of the categories in a row's result slots; code ranges map straight to bits."""
+# Array column that holds a row's drug results where their number differs between files.
+DRUG_RESULTS = "drug_results"
+
+
+def slot_mask_sql(cfg: StudyConfig = STUDY, results: str | None = None) -> str:
+    """Bit mask of the categories in a row's result slots; code ranges map straight to bits.
+
+    ``results`` names an array of slots of any length; without it, the three slot columns count.
+    """
     cats = list(cfg.slot_categories)
     bit_rules = [(lo, hi, 1 << cats.index(label)) for lo, hi, label in cfg.drug_rules]
+    if results:
+        return f"coalesce(aggregate({results}, 0, (mask, code) -> mask | coalesce({classify_ranges_sql('code', bit_rules)}, 0)), 0)"
     return " | ".join(f"coalesce({classify_ranges_sql(s, bit_rules)}, 0)" for s in DRUG_SLOTS)
 
 
@@ -142,16 +153,18 @@ def recode_persons(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
         *[f"{drug_category_sql(s, cfg)} AS drug{i + 1}" for i, s in enumerate(DRUG_SLOTS)])
 
 
-def person_masks(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
+def person_masks(raw: DataFrame, cfg: StudyConfig = STUDY, by: Sequence[str] = ()) -> DataFrame:
     """Per person key: the category mask S, the variant mask V and the row count.
 
     V has bit ``v`` set when a row had variant ``v`` of (sex, age group,
     alcohol); see ``variant_index_sql``.  Both masks are merged with
-    ``bit_or``, which aggregates partially before the shuffle.
+    ``bit_or``, which aggregates partially before the shuffle.  Rows with an array
+    ``drug_results`` are cleaned over all of its slots.  ``by`` adds columns to the key.
     """
+    results = DRUG_RESULTS if DRUG_RESULTS in raw.columns else None
     rows = cohort_filter(raw, cfg).selectExpr(
-        *PERSON_ID, f"{slot_mask_sql(cfg)} AS slot_mask", f"{variant_index_sql(cfg)} AS variant")
-    return rows.groupBy(*PERSON_ID_COLUMNS).agg(
+        *PERSON_ID, *by, f"{slot_mask_sql(cfg, results)} AS slot_mask", f"{variant_index_sql(cfg)} AS variant")
+    return rows.groupBy(*PERSON_ID_COLUMNS, *by).agg(
         F.expr("bit_or(slot_mask)").alias("category_mask"),
         F.expr("bit_or(shiftleft(CAST(1 AS BIGINT), variant))").alias("variant_mask"),
         F.expr("count(1)").alias("n_rows"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from toxtrend.plans import prevalence as P
 from toxtrend.plans import trend as T
+from toxtrend.sources.files import NA_TEXT
 from toxtrend.study import STUDY, StudyConfig
 
 # Report datasets in report order: name and how it is computed from the clean table.
@@ -31,9 +32,14 @@ REPORT_DATASETS: tuple[tuple[str, Callable[[DataFrame, StudyConfig], DataFrame]]
 )
 
 
-def numbered(rows: DataFrame, drug_types: tuple[str, ...] = STUDY.drug_types, ages: tuple[str, ...] = STUDY.age_labels) -> DataFrame:
+# The same with the crosstab by sex and period in long form, as it is published.
+PUBLISHED_DATASETS = (("prevalence_by_sex_period_long", P.prevalence_by_sex_period_long), *REPORT_DATASETS[1:])
+
+
+def numbered(rows: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
     """``rows`` with ``row_no``, their position from 0: by each column in turn, labels in level order, missing last."""
-    levels, keys = {"drug_type": drug_types, "agecat": ages}, []
+    levels = {"drug_type": cfg.drug_types, "drug": cfg.trend_labels, "agecat": cfg.age_labels, "sex": [label for _, label in cfg.sex_labels]}
+    keys = []
     for name in rows.columns:
         column = F.col(f"`{name}`")
         if name in levels:
@@ -49,7 +55,7 @@ def write_report(spark: SparkSession, clean: DataFrame, out_dir: str,
     listings = []
     for name, build in REPORT_DATASETS:
         path = f"{out_dir}/{name}"
-        numbered(build(clean, cfg), cfg.trend_labels if name.startswith("trend") else cfg.drug_types, cfg.age_labels).write.mode("overwrite").parquet(path)
+        numbered(build(clean, cfg), cfg).write.mode("overwrite").parquet(path)
         saved = spark.read.parquet(path)
         listings.append(saved.select(
             F.lit(name).alias("dataset"),
@@ -59,3 +65,24 @@ def write_report(spark: SparkSession, clean: DataFrame, out_dir: str,
     for part in listings[1:]:
         out = out.unionByName(part)
     return out
+
+
+def publish_csv(spark: SparkSession, clean: DataFrame, out_dir: str, cfg: StudyConfig = STUDY) -> DataFrame:
+    """Write each published dataset as one CSV file in reading order, missing values as NA; return what the files say.
+
+    One row per dataset, row (``row_no`` from 1, the place in the file) and column, with its value in
+    ``text`` or ``number``.  A dataset has a row per label, group and year at most, so it fits in one file.
+    """
+    published = None
+    for name, build in PUBLISHED_DATASETS:
+        rows, path = build(clean, cfg), f"{out_dir}/{name}"
+        ordered = numbered(rows, cfg).coalesce(1).sortWithinPartitions("row_no").drop("row_no")
+        ordered.write.option("header", True).option("nullValue", NA_TEXT).csv(path)
+        # The ids of a single file's rows count up from 0 in file order.
+        saved = (spark.read.schema(rows.schema).option("header", True).option("nullValue", NA_TEXT).csv(path)
+                 .withColumn("row_no", (F.monotonically_increasing_id() + 1).cast("int")))
+        value = lambda field, kind: f"CAST({f'`{field.name}`' if (field.dataType.typeName() == 'string') == (kind == 'string') else 'NULL'} AS {kind})"
+        cells = ", ".join(f"named_struct('column_name', '{f.name}', 'text', {value(f, 'string')}, 'number', {value(f, 'double')})" for f in rows.schema)
+        listed = saved.selectExpr(f"'{name}' AS dataset", "row_no", f"inline(array({cells}))")
+        published = listed if published is None else published.unionByName(listed)
+    return published

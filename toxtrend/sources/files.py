@@ -17,12 +17,13 @@ def write_csv_by_year(df: DataFrame, path: str, header_names: Mapping[str, str]
     """Write ``df`` as CSV with a header, one folder per value of ``partition_by``.
 
     Missing values are written as ``NA`` and timestamps as ISO-8601 text with
-    microseconds.  ``header_names`` renames columns in the header only.
+    microseconds.  ``header_names`` renames columns in the header only.  A text ``NA`` can't be told
+    from a missing value.  The number of files follows the size of each folder.
     """
     names = header_names or {}
     out = df.select(*[df[c].alias(names.get(c, c)) if c != partition_by else df[c]
                       for c in df.columns])
-    (out.write.mode(mode).partitionBy(partition_by)
+    (out.hint("rebalance", partition_by).write.mode(mode).partitionBy(partition_by)
      .option("header", True).option("nullValue", NA_TEXT)
      .option("timestampFormat", ISO_TIMESTAMP)
      .csv(path))

@@ -14,10 +14,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("year",),
                mode: str = "errorifexists") -> str:
-    """Write ``df`` as Parquet, partitioned by ``partition_by`` (the crash year by default)."""
+    """Write ``df`` as Parquet, partitioned by ``partition_by`` (the crash year by default).
+
+    Rows are first dealt by these columns into tasks of about the advisory partition size: a small
+    year ends up in one file, a large one is written by several tasks.
+    """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
     writer.parquet(path)
     return path
 

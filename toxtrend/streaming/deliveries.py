@@ -44,8 +44,8 @@ COMPACT_EVERY = 16
 
 
 def late_arrivals(rows: DataFrame) -> DataFrame:
-    """Per crash year: rows, rows delivered from 1 January of year + 2 on, and the last delivery time."""
-    late = "received_at >= make_timestamp(year + 2, 1, 1, 0, 0, 0)"
+    """Per crash year: rows, rows delivered from 1 January (UTC) of year + 2 on, and the last delivery time."""
+    late = "received_at >= make_timestamp(year + 2, 1, 1, 0, 0, 0, 'UTC')"
     return rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.expr(f"count_if({late})").alias("late_rows"),

@@ -76,23 +76,27 @@ def folder_id(folder: str) -> int:
     return int(folder.rstrip("/").rsplit("=", 1)[1])
 
 
-def latest_compaction(spark: SparkSession, root: str) -> str | None:
-    """The newest finished compaction folder under ``root``, if any.
+def latest_finished(spark: SparkSession, root: str, prefix: str, before: int | None = None) -> str | None:
+    """The newest finished folder under ``root`` with ``prefix``, and an id below ``before`` if given.
 
     A write ends with its ``_SUCCESS`` file, so a folder without one was left by a job that died.
     """
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return None
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    done = sorted(n for n in names if n.startswith(COMPACTED_PREFIX) and fs.exists(path(f"{root.rstrip('/')}/{n}/_SUCCESS")))
-    return f"{root.rstrip('/')}/{done[-1]}" if done else None
+    folders = sorted((f"{root.rstrip('/')}/{s.getPath().getName()}" for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix)), reverse=True)
+    return next((f for f in folders if (before is None or folder_id(f) < before) and fs.exists(path(f"{f}/_SUCCESS"))), None)
+
+
+def latest_compaction(spark: SparkSession, root: str) -> str | None:
+    """The newest finished compaction folder under ``root``, if any."""
+    return latest_finished(spark, root, COMPACTED_PREFIX)
 
 
-def latest_batch(spark: SparkSession, root: str) -> str | None:
-    folders = batch_folders(spark, root)
-    return folders[-1] if folders else None
+def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """The newest finished batch folder under ``root`` (with an id below ``before``), if any."""
+    return latest_finished(spark, root, BATCH_PREFIX, before)
 
 
 def run_to_end(stream_out: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
