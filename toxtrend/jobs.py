@@ -19,6 +19,7 @@ from toxtrend.plans import profiles as PR
 from toxtrend.plans import report as REPORT
 from toxtrend.plans import revisions as RV
 from toxtrend.plans import prevalence as P
+from toxtrend.plans import testing as TESTING
 from toxtrend.plans import trend as T
 from toxtrend.session import broadcast_if_small, run_dir
 from toxtrend.sources import csv_lines as CSV
@@ -78,6 +79,11 @@ def clean_all_years_one_row_per_drug(spark: SparkSession, tables_dir: str) -> Da
     return clean_table(spark, tables_dir, one_row_per_drug=True)
 
 
+def clean_tested_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean table without persons who have no usable alcohol or drug result."""
+    return C.clean_from_masks(C.tested_persons(C.person_masks(person_records(spark, tables_dir))))
+
+
 def clean_year(spark: SparkSession, tables_dir: str, year: int = 2010) -> DataFrame:
     """Clean one crash year; the year filter is pushed to the scan."""
     from pyspark.sql import functions as F
@@ -361,6 +367,14 @@ def rows_by_year_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.rows_by_year_state(person_records(spark, tables_dir))
 
 
+def substance_combinations_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TESTING.substance_combinations_by_year(person_records(spark, tables_dir))
+
+
+def state_testing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TESTING.state_testing_coverage(person_records(spark, tables_dir))
+
+
 def untested_person_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.untested_person_counts(person_records(spark, tables_dir))
 

@@ -123,8 +123,8 @@ def unique_id(cfg: StudyConfig = STUDY) -> Column:
     return F.expr(unique_id_sql())
 
 
-def cohort_filter(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
-    """Rows of fatally injured drivers in the study states who died within an hour.
+def cohort_filter(raw: DataFrame, cfg: StudyConfig = STUDY, any_state: bool = False) -> DataFrame:
+    """Rows of fatally injured drivers in the study states (or in ``any_state``) who died within an hour.
 
     The driver, injury and state predicates are plain comparisons, so they reach
     the Parquet scan as pushed filters.  A row whose one-hour test is unknown
@@ -132,7 +132,7 @@ def cohort_filter(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
     """
     return raw.filter(
         f"per_typ = {cfg.driver_code} AND inj_sev = {cfg.fatal_code} "
-        f"AND state IN ({', '.join(str(s) for s in cfg.states)}) AND {within_hour_sql(cfg)}")
+        + ("" if any_state else f"AND state IN ({', '.join(str(s) for s in cfg.states)}) ") + f"AND {within_hour_sql(cfg)}")
 
 
 def study_cohort(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
@@ -252,6 +252,13 @@ def clean_from_masks(masks: DataFrame, cfg: StudyConfig = STUDY,
     return rows.select(*CLEAN_COLUMNS)
 
 
+def tested_persons(masks: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
+    """Mask rows of persons with at least one usable alcohol or drug result."""
+    sexes, ages, alcohol = _levels(cfg)
+    known = sum(1 << i for i in range(len(sexes) * len(ages) * len(alcohol)) if alcohol[i % len(alcohol)] is not None)
+    return masks.where(f"category_mask != 0 OR variant_mask & {known} != 0")
+
+
 def person_drug_sets(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
     """Each cohort person's sorted set of slot categories and their row count."""
     return person_masks(raw, cfg).select(
@@ -404,6 +411,12 @@ SELECT unique_id, sex, year, agecat, drug_type, positive_for_drug FROM (
 CLEAN_LONG_TABLE_SQL = _clean_long_sql(False)
 CLEAN_LONG_ONE_ROW_PER_DRUG_SQL = _clean_long_sql(True)
 
+# Without the persons who have no usable result at all.
+CLEAN_TESTED_PERSONS_SQL = f"""
+SELECT * FROM ({CLEAN_LONG_TABLE_SQL}) clean
+WHERE unique_id IN (SELECT unique_id FROM ({CLEAN_LONG_TABLE_SQL}) c WHERE positive_for_drug IS NOT NULL)
+"""
+
 # One crash year (2010) of the clean table: the all-years rows of that year, since
 # the person key carries the year and the missing-value rule depends only on it.
 CLEAN_YEAR_2010_SQL = f"SELECT * FROM ({CLEAN_LONG_TABLE_SQL}) clean WHERE year = 2010"
