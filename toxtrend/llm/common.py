@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than the space and the ASCII controls 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Rows of long texts that go to Python at once; 10,000 as by default take much memory on both sides.
+TEXT_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
 # A key is hot when it holds more than one row in this many; so at most this many keys are hot.
 HOT_KEYS = 1000
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Settings for the jobs that run inside the ``with`` block; those from before come back after it."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

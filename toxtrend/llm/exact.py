@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxtrend.llm.common import join_groups, text_or_empty
+from toxtrend.llm.common import join_groups, session_settings, text_or_empty
 
 # State on disk; files aren't allocated ahead, which would take megabytes for each partition.
 STATE_SETTINGS = {
@@ -40,18 +40,12 @@ def seen_digests(spark: SparkSession, digests: str, state: str) -> DataFrame:
     One row per digest: ``digest``, ``first`` (no_id, doc_id, file, row) and ``group_size``.
     """
     schema = spark.read.parquet(digests).schema
-    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
-    for key, value in STATE_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
+    with session_settings(spark, STATE_SETTINGS):
         (spark.readStream.schema(schema).parquet(digests).groupBy("digest")
          .agg(F.min("place").alias("first"), F.count("*").alias("group_size"))
          .writeStream.outputMode("update").format("noop").option("checkpointLocation", state)
          .trigger(availableNow=True).start().awaitTermination())
         entries = spark.read.format("statestore").load(state)
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     first, size = entries.schema["value"].dataType.names
     return entries.select("key.digest", F.col("value")[first].alias("first"), F.col("value")[size].alias("group_size"))
 
