@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxtrend.llm import jobs
-from toxtrend.llm.common import word_count
+from toxtrend.llm.common import TEXT_BATCHES, session_settings, word_count
 from toxtrend.llm.exact import exact_duplicates
 from toxtrend.llm.mixing import mix_sources
 from toxtrend.llm.pieces import encode_pieces
@@ -39,7 +39,8 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
     folder = run_dir(spark, "pipeline-toxicity")
-    score_toxicity(located(docs), jobs.toxicity_model(docs, sf_dir, folder)).where("score >= 0.5").select("doc_id.*").write.parquet(f"{folder}/dropped")
+    with session_settings(spark, TEXT_BATCHES):
+        score_toxicity(located(docs), jobs.toxicity_model(docs, sf_dir, folder)).where("score >= 0.5").select("doc_id.*").write.parquet(f"{folder}/dropped")
     return without(docs, spark.read.parquet(f"{folder}/dropped"))
 
 
@@ -53,7 +54,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
     folder = run_dir(spark, "pipeline-near")
-    near_duplicates(located(docs), folder).where("doc_id != component_id").select("doc_id.*").write.parquet(f"{folder}/dropped")
+    with session_settings(spark, TEXT_BATCHES):
+        near_duplicates(located(docs), folder).where("doc_id != component_id").select("doc_id.*").write.parquet(f"{folder}/dropped")
     return without(docs, spark.read.parquet(f"{folder}/dropped"))
 
 
