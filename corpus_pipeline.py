@@ -70,7 +70,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def to_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document the mix takes, repeats included."""
-    return encode_pieces(docs, jobs.piece_model()).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
+    folder = run_dir(spark, "pipeline-ids")
+    with session_settings(spark, TEXT_BATCHES):
+        encode_pieces(docs, jobs.piece_model()).select("doc_id", F.size("ids").alias("n_tokens"), "ids").write.parquet(f"{folder}/ids")
+    return spark.read.parquet(f"{folder}/ids")
 
 
 STAGES = [
