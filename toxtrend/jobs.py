@@ -14,14 +14,18 @@ from toxtrend.operators.aggregates import require_same_rows, table_shape
 from toxtrend.plans import adjusted as ADJ
 from toxtrend.plans import as_of as AS_OF
 from toxtrend.plans import audits as A
+from toxtrend.plans import breaks as BREAKS
 from toxtrend.plans import clean as C
+from toxtrend.plans import history as H
 from toxtrend.plans import profiles as PR
 from toxtrend.plans import report as REPORT
 from toxtrend.plans import revisions as RV
 from toxtrend.plans import prevalence as P
 from toxtrend.plans import testing as TESTING
 from toxtrend.plans import trend as T
+from toxtrend.plans import validation as V
 from toxtrend.session import broadcast_if_small, run_dir
+from toxtrend.sources import compaction as CO
 from toxtrend.sources import csv_lines as CSV
 from toxtrend.sources import dbf as DBF
 from toxtrend.sources.files import read_csv_by_name, write_csv_by_year
@@ -206,6 +210,11 @@ def trend_logistic_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ADJ.trend_logistic_adjusted(clean_table(spark, tables_dir))
 
 
+def trend_break_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year in which each study label's trend bends most clearly."""
+    return BREAKS.trend_break_year(clean_table(spark, tables_dir))
+
+
 # Sources and sinks ------------------------------------------------------------------
 
 # Column order of the typed person table built from CSV files.
@@ -371,6 +380,11 @@ def substance_combinations_by_year(spark: SparkSession, tables_dir: str) -> Data
     return TESTING.substance_combinations_by_year(person_records(spark, tables_dir))
 
 
+def prevalence_weighted_for_untested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly prevalence among all cohort drivers, with tested drivers standing for similar untested ones."""
+    return TESTING.prevalence_weighted_for_untested(person_records(spark, tables_dir))
+
+
 def state_testing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TESTING.state_testing_coverage(person_records(spark, tables_dir))
 
@@ -437,6 +451,53 @@ def upsert_person_revisions(spark: SparkSession, tables_dir: str,
     return load_table(spark, table, A.RECORD_COLUMNS, _table_schema(raw.select(*A.RECORD_COLUMNS)))
 
 
+# A late delivery, in the default runs of the jobs below.
+LATE_DELIVERY = "2012-01-01 00:00:00+00:00"
+
+
+def upsert_person_revisions_by_year(spark: SparkSession, tables_dir: str, year: int = 2010, since: str = LATE_DELIVERY) -> DataFrame:
+    """Merge the rows of one crash year received from ``since`` on into the table of all others; tell what changed per year.
+
+    The table is stored by year, and the merge rewrites the files of that year only.
+    """
+    from pyspark.sql import functions as F
+    raw = person_records(spark, tables_dir).select(*A.RECORD_COLUMNS)
+    out = run_dir(spark, "upsert_person_revisions_by_year")
+    late = (F.col("year") == year) & (F.col("received_at") >= F.lit(since).cast("timestamp"))
+    table, schema = f"{out}/table", _table_schema(raw)
+    RV.merge_into_table(spark, table, raw.where(~late), f"{out}/staging/others")
+    files = load_table(spark, table, schema=schema).select("year", F.col("_metadata.file_path").alias("file")).distinct()
+    save_table(files, f"{out}/files_before", partition_by=())
+    RV.merge_into_table(spark, table, raw.where(late), f"{out}/staging/delivery")
+    before = load_table(spark, f"{out}/staging/others", schema=schema)  # the first merge's rows, which stay there
+    return RV.merge_summary(raw, raw.where(late), before, load_table(spark, table, schema=schema), load_table(spark, f"{out}/files_before"))
+
+
+def person_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered version of each person record, with the period in which it was valid."""
+    return H.person_version_history(person_records(spark, tables_dir))
+
+
+def clean_release_changes(spark: SparkSession, tables_dir: str, released: str = LATE_DELIVERY) -> DataFrame:
+    """Test results that differ between the clean table as it was at ``released`` and today's."""
+    return H.clean_release_changes(person_records(spark, tables_dir), released)
+
+
+def compact_person_table(spark: SparkSession, path: str, out_dir: str | None = None, file_rows: int = CO.FILE_ROWS) -> DataFrame:
+    """Rewrite the person table stored by year at ``path`` into few files; tells each year's rows, monthly deliveries and files."""
+    from pyspark.sql import functions as F
+    compacted = f"{out_dir or run_dir(spark, 'compact_person_table')}/table"
+    new = CO.compact_table(spark, path, compacted, list(A.RECORD_COLUMNS), file_rows=file_rows)
+    day = F.expr("date_from_unix_date(CAST(floor(unix_seconds(received_at) / 86400) AS INT))")
+    months = new.groupBy("year").agg(F.countDistinct(F.trunc(day, "month")).alias("deliveries"))
+    return CO.file_counts(new).join(months, "year").select("year", "rows", "deliveries", "files")
+
+
+def validate_person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the code book and of crash logic per year; offending rows are written to a quarantine."""
+    return V.validate_person_records(spark, person_records(spark, tables_dir), run_dir(spark, "validate_person_records"))
+
+
 def clean_from_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the latest version of each person record, save it by year and reload it."""
     latest = RV.latest_per_key(person_records(spark, tables_dir))

@@ -65,6 +65,28 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame, s
     return table_path
 
 
+def merge_summary(raw: DataFrame, delivery: DataFrame, before: DataFrame, after: DataFrame, files_before: DataFrame,
+                  key: Sequence[str] = PERSON_KEY) -> DataFrame:
+    """What merging ``delivery`` did to each crash year of ``raw``, from the keyed table before and after it.
+
+    Gives the delivery's rows, the table's rows, the keys that were added and those whose row was replaced, and
+    whether the year's files are others than those listed in ``files_before`` (year, file).  Only years with
+    other files are compared row by row.
+    """
+    files = after.select("year", F.col("_metadata.file_path").alias("file")).distinct()
+    rewritten = files.join(files_before, ["year", "file"], "left_anti").select("year").distinct().withColumn("rewritten", F.lit(True))
+    values = [c for c in before.columns if c not in key]
+
+    def side(table, name):
+        return table.join(F.broadcast(rewritten), "year", "left_semi").select(*key, F.struct(*values).alias("row"), F.lit(name).alias("side"))
+    pairs = side(before, "old").unionByName(side(after, "new")).groupBy(*key).agg(
+        *(F.max(F.when(F.col("side") == s, F.col("row"))).alias(s) for s in ("old", "new")))
+    changes = pairs.groupBy("year").agg(F.count_if(F.expr("old IS NULL")).alias("added"), F.count_if(F.expr("old IS NOT NULL AND NOT (old <=> new)")).alias("replaced"))
+    return (raw.select("year").distinct().join(delivery.groupBy("year").agg(F.count("*").alias("delivered_rows")), "year", "left")
+            .join(after.groupBy("year").agg(F.count("*").alias("persons")), "year", "left").join(changes, "year", "left").join(rewritten, "year", "left")
+            .na.fill(0).na.fill(False).select("year", "delivered_rows", "persons", "added", "replaced", "rewritten"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -97,3 +119,16 @@ def clean_over_sql(source_sql: str) -> str:
 
 
 CLEAN_FROM_LATEST_SNAPSHOT_SQL = clean_over_sql(LATEST_PER_KEY_SQL)
+
+# A delivery of rows of 2010 that came from 2012 on, merged into a table of all other rows.
+_OTHERS_SQL = LATEST_PER_KEY_SQL.replace("FROM person_records", "FROM (SELECT * FROM person_records WHERE NOT (year = 2010 AND received_at >= TIMESTAMP '2012-01-01')) o")
+
+MERGE_OF_ONE_YEAR_SQL = f"""
+WITH late AS (SELECT * FROM person_records WHERE year = 2010 AND received_at >= TIMESTAMP '2012-01-01'),
+old AS ({_OTHERS_SQL}), new AS ({LATEST_PER_KEY_SQL}),
+keys AS (SELECT n.year, o.st_case IS NULL AS added, o.received_at < n.received_at AS replaced
+         FROM new n LEFT JOIN old o ON {' AND '.join(f'o.{c} IS NOT DISTINCT FROM n.{c}' for c in PERSON_KEY)})
+SELECT year, (SELECT count(*) FROM late WHERE late.year = keys.year) AS delivered_rows, count(*) AS persons, count(*) FILTER (WHERE added) AS added,
+       count(*) FILTER (WHERE replaced) AS replaced, year = 2010 AND (SELECT count(*) FROM late) > 0 AS rewritten
+FROM keys GROUP BY year
+"""

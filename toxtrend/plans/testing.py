@@ -1,4 +1,4 @@
-"""What was tested and found together: substance combinations, and how regularly each state tests."""
+"""What was tested and found together, how regularly each state tests, and prevalence weighted for who was not tested."""
 
 from __future__ import annotations
 
@@ -38,8 +38,45 @@ def state_testing_coverage(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFram
         F.col("state").isin(*cfg.states).alias("in_study"))
 
 
+def prevalence_weighted_for_untested(raw: DataFrame, cfg: StudyConfig = STUDY) -> DataFrame:
+    """Per year and drug type: percent positive among the tested, and among all drivers if untested ones were like the
+    tested ones of their state, sex and age group.
+
+    A person counts once for each (state, sex, age group) they were recorded with.  Groups in which nobody was
+    tested have no one to stand for them; ``covered`` counts the others.  Persons are reduced in one
+    shuffle, and then to counts per group.
+    """
+    rows = C.cohort_filter(raw, cfg).selectExpr(
+        *C.PERSON_ID, f"{C.slot_mask_sql(cfg)} AS slot_mask", f"{C.alcohol_sql(cfg)} AS alcohol",
+        f"named_struct('state', state, 'sex', {C.sex_label_sql(cfg)}, 'agecat', {C.age_group_sql(cfg)}) AS place")
+    persons = rows.groupBy(*C.PERSON_ID_COLUMNS).agg(
+        F.expr("bit_or(slot_mask)").alias("mask"), C.any_three_valued("alcohol").alias("alcohol"), F.collect_set("place").alias("places"))
+    flags = {d: "alcohol" if d == cfg.alcohol_label else f"CASE WHEN mask != 0 THEN mask & {1 << cfg.slot_categories.index(d)} != 0 END" for d in cfg.drug_types}
+    strata = persons.select("year", F.explode("places").alias("place"), *(F.expr(f).alias(d) for d, f in flags.items())).groupBy("year", "place").agg(
+        F.count("*").alias("persons"), *(F.struct(F.lit(d).alias("drug_type"), F.count(d).alias("tested"), F.count_if(d).alias("x")).alias(f"of_{d}") for d in flags))
+    long = strata.select("year", "persons", F.inline(F.array(*(f"of_{d}" for d in flags))))
+    covered = F.sum(F.when(F.col("tested") > 0, F.col("persons")).otherwise(0))
+    weighted = F.sum(F.try_divide(F.col("persons") * 100.0 * F.col("x"), F.col("tested")))
+    return long.groupBy("year", "drug_type").agg(
+        F.sum("persons").alias("persons"), F.sum("tested").alias("tested"), covered.alias("covered"),
+        F.try_divide(100.0 * F.sum("x"), F.sum("tested")).alias("perc_tested"), F.try_divide(weighted, covered).alias("perc_weighted"))
+
+
 # Reference SQL (DuckDB, over a ``person_records`` view) ---------------------------
 
+PREVALENCE_WEIGHTED_FOR_UNTESTED_SQL = f"""
+WITH units AS (SELECT DISTINCT unique_id, year, state, sex, agecat
+               FROM ({C.RECODED_ROWS_SQL.replace("SELECT unique_id, year,", "SELECT state, unique_id, year,", 1)}) r),
+flags AS (SELECT unique_id, unnest([{{'drug': 'Alcohol', 'flag': alcohol}}, {{'drug': 'Cannabinoid', 'flag': cannabinoid}}, {{'drug': 'Depressant', 'flag': depressant}},
+            {{'drug': 'Narcotic', 'flag': narcotic}}, {{'drug': 'Other', 'flag': other}}, {{'drug': 'Stimulant', 'flag': stimulant}}]) AS f
+          FROM ({C.PERSON_DRUG_INDICATORS_SQL}) p),
+strata AS (SELECT year, f.drug AS drug_type, count(*) AS n, count(f.flag) AS t, count(*) FILTER (WHERE f.flag) AS x
+           FROM units JOIN flags USING (unique_id) GROUP BY year, f.drug, state, sex, agecat)
+SELECT year, drug_type, sum(n)::BIGINT, sum(t)::BIGINT, coalesce(sum(n) FILTER (WHERE t > 0), 0)::BIGINT,
+       100.0 * sum(x) / nullif(sum(t), 0), sum(n * 100.0 * x / t) FILTER (WHERE t > 0) / sum(n) FILTER (WHERE t > 0)
+FROM strata GROUP BY year, drug_type
+"""
+
 SUBSTANCE_COMBINATIONS_SQL = f"""
 SELECT year, combination, count(*) AS persons, round_even(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY year), 1)::DOUBLE AS perc_persons
 FROM (SELECT year, coalesce(nullif(concat_ws('+', CASE WHEN alcohol THEN 'Alcohol' END, CASE WHEN cannabinoid THEN 'Cannabinoid' END,
