@@ -20,7 +20,7 @@ from toxtrend.llm.exact import exact_duplicates
 from toxtrend.llm.mixing import mix_sources
 from toxtrend.llm.neighbours import nearest, neighbour_graph
 from toxtrend.llm.pieces import encode_pieces
-from toxtrend.llm.placement import lookup_table, place_on_shards
+from toxtrend.llm.placement import _order, lookup_table, place_on_shards, write_shards
 from toxtrend.llm.simhash import near_duplicates
 from toxtrend.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -81,6 +81,22 @@ def test_conversations_read_back_whole(spark):
     assert format_conversations(table.limit(0)).count() == 0
 
 
+def test_shards_hold_whole_rows_where_a_plain_table_puts_them(spark, scratch):
+    names, size = ["1", "2", "x y"], 101
+    wishes = [[(start + n * step) % size for n in range(size)] for start, step in (_order(name, size) for name in names)]
+    plain, turn = {}, 0
+    while len(plain) < size:
+        plain[next(slot for slot in wishes[turn % 3] if slot not in plain)] = names[turn % 3]
+        turn += 1
+    assert [names[i] for i in lookup_table(names, size)] == [plain[slot] for slot in range(size)]
+    rows = [(i % 90, "word " * (i % 7), i) for i in range(200)] + [(None, None, 1), (None, "", 1), (5, "long " * 50_000, 1), (5, "again", 1), (5, "again", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, slot long")
+    found = write_shards(place_on_shards(docs, F.col("doc_id"), names, size), f"{scratch}/shards").collect()
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in found))) == sorted(str(r[:2]) for r in rows)
+    assert all(r["shard"] == plain[r["slot"]] for r in found) and len({(r["doc_id"], r["shard"]) for r in found}) == 91
+    assert write_shards(place_on_shards(docs.limit(0), F.col("doc_id"), names, size), f"{scratch}/none").count() == 0
+
+
 def test_shards_get_even_shares_and_few_keys_move(spark):
     names = [f"s{i}" for i in range(10)]
     table, fewer = lookup_table(names, 10007), lookup_table(names[:-1], 10007)

@@ -18,7 +18,7 @@ from toxtrend.llm.mixing import mix_sources
 from toxtrend.llm.neighbours import nearest
 from toxtrend.llm.phrases import remove_repeated_phrases
 from toxtrend.llm.pieces import encode_pieces
-from toxtrend.llm.placement import place_on_shards
+from toxtrend.llm.placement import place_on_shards, write_shards
 from toxtrend.llm.repair import repair_conversations
 from toxtrend.llm.search import ranked_search
 from toxtrend.llm.simhash import near_duplicates
@@ -78,9 +78,10 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: its slot in the lookup table and its shard."""
-    docs = documents(spark, tables_dir).select("doc_id", "source", "n_chars")
-    return place_on_shards(docs, F.col("doc_id"), SHARDS).select("doc_id", "slot", "shard", "source", "n_chars")
+    """Write every document to its shard; per document, as read back: its slot, its shard and a digest of its text."""
+    placed = place_on_shards(documents(spark, tables_dir), F.col("doc_id"), SHARDS)
+    shards = write_shards(placed, f"{run_dir(spark, 'shard_placement')}/shards")
+    return shards.select("doc_id", "slot", "shard", "source", "n_chars", F.sha2("text", 256).alias("text_sha256"))
 
 
 def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,6 +58,10 @@ def place_on_shards(rows: DataFrame, key: Column, shards: list[str], size: int =
     return rows.drop("shard").withColumn("slot", slot).join(F.broadcast(table), "slot")
 
 
-def write_shards(placed: DataFrame, path: str) -> None:
-    """Write one folder per shard; large shards are split over files, small ones aren't."""
-    placed.drop("slot").hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+def write_shards(placed: DataFrame, path: str) -> DataFrame:
+    """Write whole rows to one folder per shard, and return them as read back.
+
+    Large shards are split over files and tasks, small ones aren't.
+    """
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return placed.sparkSession.read.schema(placed.schema).parquet(path)
