@@ -1,4 +1,4 @@
-"""The year of a bend against fits on single rows, version periods, quarantine and compaction, on rows made up here."""
+"""The year of a bend against fits on single rows, version periods, quarantine, compaction and profiles, on rows made up here."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from toxtrend import jobs
-from toxtrend.plans import history, validation
+from toxtrend.plans import history, profiles, validation
 from toxtrend.plans.breaks import trend_break_year
 from toxtrend.sources.compaction import compact_table, file_counts
 from toxtrend.study import CLEAN_DDL, STUDY
@@ -86,3 +86,10 @@ def test_compaction_keeps_rows_and_bounds_files(spark, scratch):
     assert new.groupBy("_metadata.file_path").count().agg({"count": "max"}).first()[0] <= 25
     report = jobs.compact_person_table(spark, f"{scratch}/compacted", f"{scratch}/again").orderBy("year").collect()
     assert [tuple(x) for x in report] == [(2005, 120, 1, 1), (2006, 1, 1, 1)]
+
+
+def test_quartiles_of_few_values_and_of_none(spark):
+    few = spark.createDataFrame([(7, None), (1, None), (7, None), (2, None), (None, None)], "a int, b int")
+    found = {x["column_name"]: tuple(x)[1:] for x in profiles.numeric_profile(few, ["a", "b"]).collect()}
+    assert found == {"a": (5, 1, 1.0, 1.75, 4.5, 4.25, 7.0, 7.0), "b": (5, 5, *[None] * 6)}
+    assert [tuple(x) for x in profiles.numeric_profile(few.limit(0), ["a"]).collect()] == [("a", 0, 0, *[None] * 6)]

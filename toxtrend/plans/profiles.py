@@ -1,15 +1,14 @@
 """Column profiles of the raw records and of the clean long table.
 
-Quartiles use Spark's exact ``percentile``, which interpolates linearly at the
-zero-based position (n - 1) p.  It keeps a count per distinct value, so its
-state is bounded by the number of distinct codes of a column, not by rows.
+Values are counted per column before the shuffle, and exact quartiles are read off the running totals of
+these counts, so no task holds the values or the counts of all others in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxtrend.functions.recode import lit_sql
@@ -21,22 +20,37 @@ RAW_NUMERIC = ("veh_no", "per_no", "year", "state", "per_typ", "inj_sev", "lag_h
 CLEAN_CATEGORIES = ("sex", "agecat", "drug_type", "positive_for_drug")
 
 
+def value_counts(df: DataFrame, columns: Sequence[str], dtype: str) -> DataFrame:
+    """(column_name, value, n): how often each value, NULL included, occurs in each column; values are cast to ``dtype``."""
+    pairs = ", ".join(f"named_struct('column_name', {lit_sql(c)}, 'value', CAST({c} AS {dtype}))" for c in columns)
+    return df.selectExpr(f"inline(array({pairs}))").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+
+
+def spread(counts: DataFrame) -> DataFrame:
+    """Rows, NULLs, range, mean and exact quartiles of each column, from its numeric ``value_counts``.
+
+    The quartile p lies at the zero-based position (n - 1) p of the sorted values, between two neighbours if
+    need be.  The value at a position is the first whose running total exceeds it.
+    """
+    known = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
+    column = Window.partitionBy("column_name")
+    totals = counts.select("column_name", "value", "n", known.alias("known"), F.sum(known).over(column.orderBy("value")).alias("up_to"),
+                           F.sum(known).over(column).alias("all"))
+
+    def quartile(p: float):
+        at = (F.col("all") - 1) * F.lit(p)
+        low, high = (F.min(F.when(F.col("up_to") > position, F.col("value"))) for position in (F.floor(at), F.ceil(at)))
+        return low + (high - low) * F.max(at - F.floor(at))
+    return totals.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), (F.sum("n") - F.sum("known")).alias("nulls"), F.min("value").alias("min"), quartile(0.25).alias("q1"),
+        quartile(0.5).alias("median"), F.try_divide(F.sum(F.col("value") * F.col("n")), F.sum("known")).alias("mean"), quartile(0.75).alias("q3"),
+        F.max("value").alias("max"))
+
+
 def numeric_profile(df: DataFrame, columns: Sequence[str] = RAW_NUMERIC) -> DataFrame:
-    """One row per column: rows, nulls, min, q1, median, mean, q3, max (NULL if no value)."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(columns):
-        aggs += [F.count(c).alias(f"n_{i}"),
-                 F.min(c).cast("double").alias(f"min_{i}"),
-                 F.max(c).cast("double").alias(f"max_{i}"),
-                 F.avg(c).alias(f"mean_{i}"),
-                 F.expr(f"percentile({c}, array(0.25, 0.5, 0.75))").alias(f"q_{i}")]
-    one = df.agg(*aggs)
-    items = ", ".join(
-        f"named_struct('column_name', {lit_sql(c)}, 'nulls', rows - n_{i}, 'min', min_{i}, "
-        f"'q1', q_{i}[0], 'median', q_{i}[1], 'mean', mean_{i}, 'q3', q_{i}[2], 'max', max_{i})"
-        for i, c in enumerate(columns))
-    return one.selectExpr("rows", f"inline(array({items}))").select(
-        "column_name", "rows", "nulls", "min", "q1", "median", "mean", "q3", "max")
+    """One row per column, also for an empty table: rows, nulls, min, q1, median, mean, q3, max (NULL if no value)."""
+    counts = value_counts(df, columns, "DOUBLE")
+    return spread(counts.unionByName(df.sparkSession.createDataFrame([(c, None, 0) for c in columns], counts.schema)))
 
 
 def clean_table_profile(clean: DataFrame, categories: Sequence[str] = CLEAN_CATEGORIES) -> DataFrame:
@@ -44,30 +58,14 @@ def clean_table_profile(clean: DataFrame, categories: Sequence[str] = CLEAN_CATE
 
     ``year`` gets min, quartiles, mean and max; each category column a count
     per value (``true``/``false`` for the flag) and ``NA`` for its NULLs when
-    there are any; ``unique_id`` its row count.
+    there are any; ``unique_id`` its row count.  All of them come from one count of values.
     """
-    numeric = clean.agg(
-        F.count(F.lit(1)).alias("n"), F.min("year").alias("mn"), F.max("year").alias("mx"),
-        F.avg("year").alias("mean"),
-        F.expr("percentile(year, array(0.25, 0.5, 0.75))").alias("q"))
-    stats = numeric.selectExpr(
-        "inline(array("
-        "named_struct('column_name', 'year', 'statistic', 'min', 'value', CAST(mn AS DOUBLE)), "
-        "named_struct('column_name', 'year', 'statistic', 'q1', 'value', q[0]), "
-        "named_struct('column_name', 'year', 'statistic', 'median', 'value', q[1]), "
-        "named_struct('column_name', 'year', 'statistic', 'mean', 'value', mean), "
-        "named_struct('column_name', 'year', 'statistic', 'q3', 'value', q[2]), "
-        "named_struct('column_name', 'year', 'statistic', 'max', 'value', CAST(mx AS DOUBLE)), "
-        "named_struct('column_name', 'unique_id', 'statistic', 'count', 'value', CAST(n AS DOUBLE))))")
-    pairs = ", ".join(f"named_struct('column_name', {lit_sql(c)}, 'v', lower(CAST({c} AS STRING)))"
-                      if c == "positive_for_drug" else
-                      f"named_struct('column_name', {lit_sql(c)}, 'v', CAST({c} AS STRING))"
-                      for c in categories)
-    values = clean.selectExpr(f"inline(array({pairs}))")
-    counts = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    levels = counts.selectExpr("column_name", "coalesce(v, 'NA') AS statistic",
-                               "CAST(n AS DOUBLE) AS value")
-    return stats.unionByName(levels)
+    counts = value_counts(clean, ["year", *categories], "STRING")
+    year = spread(counts.where("column_name = 'year'").withColumn("value", F.col("value").cast("double")))
+    stats = ", ".join(f"named_struct('column_name', 'year', 'statistic', '{s}', 'value', {s})" for s in ("min", "q1", "median", "mean", "q3", "max"))
+    numbers = year.selectExpr(f"inline(array({stats}, named_struct('column_name', 'unique_id', 'statistic', 'count', 'value', CAST(rows AS DOUBLE))))")
+    return numbers.unionByName(counts.where("column_name != 'year'").selectExpr(
+        "column_name", "coalesce(value, 'NA') AS statistic", "CAST(n AS DOUBLE) AS value"))
 
 
 # Reference SQL (DuckDB) -----------------------------------------------------------
