@@ -107,10 +107,10 @@ def test_shards_get_even_shares_and_few_keys_move(spark):
     assert len(placed) == 1001 and all(r["shard"] == names[table[r["slot"]]] for r in placed)
 
 
-def test_mix_meets_targets(spark):
+def test_mix_meets_targets(spark, scratch):
     r = random.Random(2)
     rows = [(i, r.choice(["a", "b", "b", "b", "c", None]), r.randint(0, 300)) for i in range(4000)] + [(None, "empty", 0)]
-    found = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), f"{scratch}/mix").collect()
     taken, target = defaultdict(int), {}
     for x in found:
         taken[x["source"]] += x["size"] * x["copies"]
@@ -120,14 +120,46 @@ def test_mix_meets_targets(spark):
     assert sum(target.values()) == pytest.approx(sum(x[2] for x in rows))
 
 
+def test_tilts_solve_the_balance_of_each_source(spark, scratch):
+    r = random.Random(7)
+    sizes = {"few": [r.randint(1, 90) for _ in range(30)], "many": [int(r.lognormvariate(4, 1.5)) + 1 for _ in range(3000)], None: [5, 5, 800], "b": [40] * 500}
+    rows = [(i, s, n) for s in sizes for i, n in enumerate(sizes[s])] + [(1, "none", 0), (2, "many", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    sums = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
+    targets = mixing.source_targets(sums)
+    found = {x["source"]: x["tilt"] for x in mixing.source_tilts(docs, targets, f"{scratch}/tilts").collect()}
+    assert set(found) == set(sizes)
+    for x in targets.where("source_size > 0").collect():
+        size = np.array(sizes[x["source"]])
+        mean = x["source_size"] / x["source_rows"]
+        words = lambda tilt: (size * np.minimum(3, np.exp(np.minimum(50, tilt * size / (size + mean))))).sum()
+        low, high = -1e4, 1e4
+        for _ in range(200):
+            low, high = ((low + high) / 2, high) if words((low + high) / 2) < x["target"] * (1 - 1e-12) else (low, (low + high) / 2)
+        assert words(found[x["source"]]) == pytest.approx(x["target"], rel=2e-5)
+        assert x["target"] == pytest.approx(3 * x["source_size"]) or found[x["source"]] == pytest.approx(high, rel=1e-3, abs=1e-3)
+
+
+def test_mix_keeps_odd_rows_and_their_columns(spark, scratch):
+    rows = [(1, "a", 10, "x"), (1, "a", 10, "x"), (None, None, 0, None), (None, None, 7, "y"), (3, "b", 0, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, tilt string").withColumns(
+        {"mix_rate": F.lit("old"), "target": F.lit("old"), "lang": F.lit("en")})
+    found = mix_sources(docs, f"{scratch}/odd").collect()
+    assert sorted(map(str, (x[:4] for x in found))) == sorted(map(str, ((r[0], r[1], r[2], r[3]) for r in rows)))
+    assert all(x["lang"] == "en" and x["target"] != "old" and 0 <= x["copies"] <= 3 for x in found)
+    again = mix_sources(docs, f"{scratch}/again").collect()
+    assert sorted(map(str, again)) == sorted(map(str, found))
+    assert mix_sources(docs.limit(0), f"{scratch}/none").count() == 0
+
+
 @pytest.mark.parametrize("block_rows", [10_000, 100])
-def test_mix_makes_up_for_long_documents(spark, monkeypatch, block_rows):
+def test_mix_makes_up_for_long_documents(spark, scratch, monkeypatch, block_rows):
     monkeypatch.setattr(mixing, "BLOCK_ROWS", block_rows)
     r = random.Random(4)
     rows = [(i, "abcdef"[i % 6], r.randint(1, 300)) for i in range(3000)]
     rows += [(3000 + i, "abcdef"[i % 6], size) for i, size in enumerate([60_000] * 6 + [25_000] * 12)]
     taken, target = defaultdict(int), {}
-    for x in mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect():
+    for x in mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), f"{scratch}/mix").collect():
         taken[x["source"]] += x["size"] * x["copies"]
         target[x["source"]] = x["target"]
         assert 0 <= x["copies"] <= 3

@@ -103,9 +103,9 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words the mix takes."""
-    sizes = f"{run_dir(spark, 'source_mix')}/sizes"
-    documents(spark, tables_dir).select("doc_id", "source", word_count().alias("size")).write.parquet(sizes)
-    mixed = mix_sources(spark.read.parquet(sizes))
+    folder = run_dir(spark, "source_mix")
+    documents(spark, tables_dir).select("doc_id", "source", word_count().alias("size")).write.parquet(f"{folder}/sizes")
+    mixed = mix_sources(spark.read.parquet(f"{folder}/sizes"), folder)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
