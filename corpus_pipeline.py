@@ -63,7 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
     folder = run_dir(spark, "pipeline-mix")
     docs.select(*place(docs), "doc_id", "source", word_count().alias("size")).write.parquet(f"{folder}/sizes")
-    mix_sources(spark.read.parquet(f"{folder}/sizes")).where("copies > 0").select("file", "row", "copies").write.parquet(f"{folder}/taken")
+    mix_sources(spark.read.parquet(f"{folder}/sizes"), folder).where("copies > 0").select("file", "row", "copies").write.parquet(f"{folder}/taken")
     taken = docs.select(F.struct("*").alias("doc"), *place(docs)).join(broadcast_if_small(spark.read.parquet(f"{folder}/taken")), ["file", "row"])
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
