@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from toxtrend.llm import jobs, mixing, neighbours
-from toxtrend.llm.chat import conversation_digests, format_conversations
+from toxtrend.llm.chat import about_tokens, conversation_digests, format_conversations
 from toxtrend.llm.exact import exact_duplicates
 from toxtrend.llm.mixing import mix_sources
 from toxtrend.llm.neighbours import nearest, neighbour_graph
@@ -81,6 +81,41 @@ def test_conversations_read_back_whole(spark):
     assert format_conversations(table.limit(0)).count() == 0
 
 
+def test_windows_keep_budget_system_turn_and_history(spark):
+    # Made-up turns; the number of letters stands for their tokens.
+    r, budget, history = random.Random(8), 100, 25
+    turns = [(c, t, "system" if not t and c % 2 else ("user", "assistant")[t % 2], chr(97 + t % 26) * r.randint(1, 30)) for c in range(8) for t in range(60)]
+    turns.append((3, 60, "assistant", "long" * 50))
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    windows = format_conversations(table, budget, history, tokens=F.length).orderBy("conv_id", "window").collect()
+    for c in range(8):
+        own, done = [(x[2], x[3]) for x in turns if x[0] == c], 0
+        for w in (x for x in windows if x["conv_id"] == c):
+            said = [tuple(part[2:].split("|>\n", 1)) for part in w["text"].split("</s>\n")[:-1]]
+            old, new = said[:w["repeated"]], said[w["repeated"]:]
+            assert new == own[done:done + len(new)] and len(new) > 0
+            if w["window"]:
+                system = own[:c % 2]  # comes again in every window
+                assert old[:len(system)] == system
+                again = old[len(system):]
+                assert again == own[done - len(again):done] and sum(len(text) for _, text in again) <= history
+            assert sum(len(text) for _, text in said) <= budget or len(new) == 1
+            targets = [w["text"][m["start"] - 1:m["start"] - 1 + m["length"]] for m in w["loss"]]
+            assert targets == [text for role, text in new if role == "assistant"]
+            done += len(new)
+        assert done == len(own)
+
+
+def test_token_estimate_holds_for_text_without_spaces(spark):
+    library = sentencepiece.SentencePieceProcessor(model_proto=jobs.piece_model())
+    r = random.Random(9)
+    texts = ["The quick brown fox jumps over the lazy dog, twice. " * 20, "今日は天気がいいから散歩しましょう。" * 20, "".join(r.choices("0123456789", k=500)),
+             "".join(r.choices("ABCDEFGHabcdefghijkl0123456789+/", k=900)), "antidisestablishmentarianism" * 20]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", about_tokens(F.col("text")).alias("n"))
+    for x in rows.collect():
+        assert 0.4 * len(library.encode(texts[x["id"]])) < x["n"] < 3 * len(library.encode(texts[x["id"]])), x
+
+
 def test_shards_hold_whole_rows_where_a_plain_table_puts_them(spark, scratch):
     names, size = ["1", "2", "x y"], 101
     wishes = [[(start + n * step) % size for n in range(size)] for start, step in (_order(name, size) for name in names)]

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 CONTROL = r"(\||/?s>|/?INST\])"
 END = "</s>\n"
 
+# Scripts without spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+
 # Tokens of a window, and how many of them may repeat turns of the window before.
 BUDGET, HISTORY = 2048, 256
 
@@ -28,8 +31,12 @@ def unescaped(text: Column) -> Column:
 
 
 def about_tokens(text: Column) -> Column:
-    """Runs of letters or digits and single other marks, plus four for the turn's own marks."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]")) + 4
+    """About as many tokens as ``text`` has, plus four for the turn's own marks.
+
+    Every six letters of a word and every two digits of a number count as one, and so does each
+    other mark and each character of a script that writes no spaces between words.
+    """
+    return F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]{{1,6}}|\p{{N}}{{1,2}}|[^\p{{L}}\p{{M}}\p{{N}}\s]")) + 4
 
 
 def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens=about_tokens) -> DataFrame:
