@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from toxtrend import jobs
 from toxtrend.sources import dbf
@@ -56,3 +57,21 @@ def test_fields_named_like_scan_columns_are_refused(spark):
     named = spark.createDataFrame([("person_1999.dbf", dbf_file([("YEAR", "N", 4, 0)], []))], "file_name string, content binary")
     with pytest.raises(ValueError):
         dbf.dbf_scan_all(named)
+
+
+def test_computed_contents_are_made_once(spark, files):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(content):
+        made.add(1)
+        return content
+    computed = files.select("file_name", F.udf(counted, "binary")("content").alias("content"))
+    assert dbf.stored_fields(computed) == dbf.stored_fields(files)
+    assert made.value == files.count()
+
+
+def test_line_ends_and_bytes_above_127_stay_in_their_fields(spark):
+    made_up = dbf_file([("A", "C", 4, 0), ("B", "C", 4, 0)], [(" ", "a\nb\xe9", "c\x85d"), (" ", "\xc3\xa9", "zz")])
+    table = spark.createDataFrame([("person_2001.dbf", made_up)], "file_name string, content binary")
+    assert [(r["A"], r["B"]) for r in dbf.dbf_scan_all(table).orderBy("record_no").collect()] == [("a\nb\xe9", "c\x85d"), ("\xc3\xa9", "zz")]
+    assert dbf.dbf_scan_all(table, encoding="UTF-8").where("record_no = 1").first()["A"] == "\xe9"
