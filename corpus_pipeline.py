@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxtrend.llm import jobs
-from toxtrend.llm.common import TEXT_BATCHES, session_settings, word_count
+from toxtrend.llm.common import TEXT_BATCHES, word_count
 from toxtrend.llm.exact import exact_duplicates
 from toxtrend.llm.mixing import mix_sources
 from toxtrend.llm.pieces import encode_pieces
 from toxtrend.llm.simhash import near_duplicates
 from toxtrend.llm.toxicity import score_toxicity
-from toxtrend.session import broadcast_if_small, run_dir
+from toxtrend.session import broadcast_if_small, run_dir, session_settings
 
 
 def place(docs: DataFrame) -> tuple[Column, Column]:

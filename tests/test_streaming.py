@@ -220,3 +220,10 @@ def test_untested_counts_fall_and_survive_a_stop_in_mid_write(spark, scratch, mo
     after = run()
     assert _multiset(after) == _multiset(A.untested_person_counts(batches[0].unionByName(batches[1]).unionByName(batches[2])))
     assert {r["year"]: r["neither"] for r in after.collect()}[1999] == before[1999] - 1
+
+
+def test_untested_counts_keep_their_state_by_an_aggregation(spark, scratch):
+    rows = edge_frame(spark)
+    _land([rows], f"{scratch}/landing")
+    stream_untested_counts(spark, _stream(spark, f"{scratch}/landing", rows.schema), f"{scratch}/out", f"{scratch}/ck")
+    assert [r["operatorName"] for r in spark.read.format("state-metadata").load(f"{scratch}/ck").collect()] == ["stateStoreSave"]

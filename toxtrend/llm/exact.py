@@ -11,15 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxtrend.llm.common import join_groups, session_settings, text_or_empty
-
-# State on disk; files aren't allocated ahead, which would take megabytes for each partition.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",  # of all partitions on an executor together
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "64",
-}
+from toxtrend.llm.common import join_groups, text_or_empty
+from toxtrend.session import STATE_SETTINGS, session_settings
 
 
 def normalised(column: str = "text") -> Column:
