@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections import Counter
 from itertools import groupby
 
-from toxtrend.llm.suffixes import cut_repeats
+import pyarrow as pa
+
+from toxtrend.llm.suffixes import _cut, cut_repeats
 
 
 def cut_by_scan(texts, length):
@@ -36,3 +38,24 @@ def test_repeated_ids_and_null_ids_are_documents_of_their_own(spark, saved, scra
 
 def test_an_empty_table_gives_no_rows(spark, saved, scratch):
     assert cut_repeats(saved([], "doc_id long, text string"), f"{scratch}/out").count() == 0
+
+
+def test_a_task_needs_one_python_process_to_cut_and_number_suffixes(spark, saved, scratch, monkeypatch):
+    """Each process takes memory of its own, beside that of the executor."""
+    docs, steps = saved([(i, "a" * 60) for i in range(9)], "doc_id long, text string"), []
+    by_id = type(docs).repartitionById
+
+    def watched(suffixes, *how):
+        steps.append(suffixes._jdf.queryExecution().executedPlan().toString().count("MapInArrow"))
+        return by_id(suffixes, *how)
+    monkeypatch.setattr(type(docs), "repartitionById", watched)
+    assert [r["n_removed"] for r in cut_repeats(docs, f"{scratch}/out", 60).collect()] == [60] * 9
+    assert steps == [1, 1]
+
+
+def test_remaining_bytes_are_handed_on_a_few_documents_at_a_time():
+    spans = pa.array([[{"at": 1, "to": 3}]] * 2500, pa.list_(pa.struct([("at", pa.int32()), ("to", pa.int32())])))
+    rows = pa.RecordBatch.from_arrays([pa.array(range(2500)), pa.array(["abcd"] * 2500), spans], ["doc_id", "text", "spans"])
+    found = list(_cut(iter([rows])))
+    assert [b.num_rows for b in found] == [1000, 1000, 500]
+    assert [r for b in found for r in b.to_pylist()] == [{"doc_id": i, "kept": b"ad", "n_bytes": 4, "n_removed": 2, "n_spans": 1} for i in range(2500)]

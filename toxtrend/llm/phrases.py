@@ -9,6 +9,7 @@ once, are compiled into an Aho-Corasick automaton, and all documents of the shar
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -103,7 +104,7 @@ def earlier_windows(docs: DataFrame, folder: str, width: int) -> DataFrame:
     text, at its first place.  What is found there also holds for the other places of the text.
     """
     spark, key, place = docs.sparkSession, ["mark", "whole"], F.struct("doc", "row", "at", "n")
-    found = compare_suffixes(lambda some: segment_suffixes(some, width, MARK, word_tokens), docs, f"{folder}/compared")
+    found = compare_suffixes(partial(segment_suffixes, length=width, mark_length=MARK, tokens=word_tokens), docs, f"{folder}/compared")
     texts = found.groupBy(key).agg(F.min(place).alias("first"), F.bit_or("state").alias("state"))
     (texts.where(F.col("state").bitwiseAND(PARTLY) > 0).select("first.*", "mark").groupBy("doc", "row")
      .agg(F.collect_list(F.struct("at", "n", "mark")).alias("parts")).write.parquet(f"{folder}/partly"))
