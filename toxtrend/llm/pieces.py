@@ -23,10 +23,14 @@ from pyspark.sql import DataFrame
 SPACE = "▁"  # stands for the space inside pieces
 
 # Words remembered with their ids before the older half is given up, and the longest such word.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 150_000, 40
+# Every Python process of an executor keeps its own, also while it does other work.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 50_000, 40
+
+# Pairs of tokens remembered before they are learned anew.
+REMEMBERED_PAIRS = 500_000
 
 # Characters of text encoded before a batch is handed on.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 
 class PieceCodec:
@@ -49,6 +53,7 @@ class PieceCodec:
         for i, p in self.pieces.items():
             self.automaton.add_word(p, (i, len(p), {}))  # the dict remembers which tokens fit before it
         self.automaton.make_automaton()
+        self.pairs = 0  # in all these dicts
         # No piece spans a border before a space, or next to a line break if no piece holds one.
         stop = "".join(c for c in "\n\r\t" if c not in self.known)
         self.words = re.compile(f"{SPACE}+[^{SPACE}{stop}]*|[^{SPACE}{stop}]+" + (f"|[{stop}]" if stop else ""))
@@ -71,13 +76,22 @@ class PieceCodec:
         pair = [self.pieces[i] for i in (before, after) if i >= 0]
         return self._merged("".join(pair)) == pair
 
+    def _learned(self, fits: dict[int, bool], before: int, token: int) -> bool:
+        if self.pairs >= REMEMBERED_PAIRS:
+            for _, _, known in self.automaton.values():
+                known.clear()
+            self.pairs = 0
+        self.pairs += 1
+        fit = fits[before] = self._fits(before, token)
+        return fit
+
     def _table(self, text: str) -> list[int]:
         """Ids of a text made of known characters."""
         last = [None] * len(text) + [-1]  # by the last position of a prefix; at -1 that of the empty one
         for end, (token, length, fits) in self.automaton.iter(text):
             if last[end] is None and (before := last[end - length]) is not None:
                 if (fit := fits.get(before)) is None:
-                    fit = fits[before] = self._fits(before, token)
+                    fit = self._learned(fits, before, token)
                 if fit:
                     last[end] = token
         ids, at = [], len(text) - 1
