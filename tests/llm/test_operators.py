@@ -6,7 +6,9 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -40,6 +42,15 @@ def test_exact_copies_keep_the_smallest_id(spark, saved, scratch, texts_with_cop
     assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in clash} == {i: e[:3] for i, e in expected.items()}
 
 
+def test_exact_copies_leave_no_state_store_open(spark, saved, scratch):
+    """An open store keeps a folder of its own among Spark's temporary files, and memory with it."""
+    local = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir()))
+    stores = lambda: {path for depth in ("*", "*/*", "*/*/*") for path in local.glob(f"spark-{depth}/StateStoreId*")}
+    before = stores()
+    assert exact_duplicates(saved([(i, f"text {i % 5}", None) for i in range(20)], DOCS), f"{scratch}/out").where("kept").count() == 5
+    assert stores() <= before
+
+
 def test_near_copies_link_by_differing_bits(spark, saved, scratch, texts_with_copies):
     def bits(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

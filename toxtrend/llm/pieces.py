@@ -159,6 +159,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
                     keys, ids, texts, chars = [], [], [], 0
             if keys:
                 yield batch(keys, ids, texts)
+            pa.default_memory_pool().release_unused()  # the process stays after its task, and would keep it
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {key}, ids array<int>, decoded string")
