@@ -75,3 +75,20 @@ def test_line_ends_and_bytes_above_127_stay_in_their_fields(spark):
     table = spark.createDataFrame([("person_2001.dbf", made_up)], "file_name string, content binary")
     assert [(r["A"], r["B"]) for r in dbf.dbf_scan_all(table).orderBy("record_no").collect()] == [("a\nb\xe9", "c\x85d"), ("\xc3\xa9", "zz")]
     assert dbf.dbf_scan_all(table, encoding="UTF-8").where("record_no = 1").first()["A"] == "\xe9"
+
+
+def test_what_a_file_settles_is_not_worked_out_per_record(files):
+    plan = dbf.dbf_scan_all(files)._jdf.queryExecution().optimizedPlan().toString()
+    per_record = plan[:plan.index("Generate posexplode")]
+    assert "regexp_extract" not in per_record and "lambda" not in per_record
+
+
+def test_odd_files_keep_their_records(spark):
+    # Made-up files: one comes twice, others lack their year, their name or their content, and one breaks off in a record.
+    made_up = dbf_file([("A", "N", 2, 0), ("B", "C", 2, 0)], [(" ", "1", "x"), (" ", "", "y")])
+    table = spark.createDataFrame([("person_2001.dbf", made_up), ("person_2001.dbf", made_up), ("crashes.dbf", made_up), (None, made_up), ("person_2002.dbf", None),
+                                   ("person_2003.dbf", made_up[:-4]), ("person_2004.dbf", b"")], "file_name string, content binary")
+    rows = [tuple(r) for r in dbf.dbf_scan_all(table).collect()]
+    both = [(0, 1, "x"), (1, None, "y")]
+    expected = [(name, year, *r) for name, year in [("person_2001.dbf", 2001)] * 2 + [("crashes.dbf", None), (None, None)] for r in both] + [("person_2003.dbf", 2003, 0, 1, "x")]
+    assert sorted(map(repr, rows)) == sorted(map(repr, expected))
