@@ -164,6 +164,29 @@ def test_merge_into_table_rewrites_only_touched_years(spark, scratch):
     assert _multiset(spark.read.parquet(table).select(*want.columns)) == _multiset(want)
 
 
+def test_merging_a_batch_again_leaves_all_files(spark, scratch):
+    first, second, *_ = _deliveries(spark)
+    year, case, person = F.col("year"), F.col("st_case"), F.col("per_no")
+    # Rows without a year, without a key or without a delivery time, some of them twice, and a later column that decides a tie.
+    odd = second.limit(3).withColumn("year", F.lit(None).cast("int")).unionByName(second.limit(2).withColumn("veh_no", F.lit(None).cast("int")))
+    untimed = first.limit(2).withColumn("per_no", person + 900).withColumn("received_at", F.lit(None).cast("timestamp"))
+    tie = first.orderBy(year, case, person).limit(1).withColumn("drugs", F.lit(99))
+    batch = second.unionByName(odd).unionByName(odd).unionByName(untimed).unionByName(tie).localCheckpoint()
+    table = f"{scratch}/table"
+    files = lambda: sorted(str(p) for p in Path(table).rglob("*.parquet"))
+    RV.merge_into_table(spark, table, first.limit(0), f"{scratch}/staging_none")
+    assert not Path(table).exists()
+    RV.merge_into_table(spark, table, first, f"{scratch}/staging_0")
+    assert not Path(f"{scratch}/staging_0").exists()  # a new table replaces nothing
+    RV.merge_into_table(spark, table, batch, f"{scratch}/staging_1")
+    merged, want = files(), _multiset(RV.latest_per_key(first.unionByName(batch)))
+    assert _multiset(spark.read.parquet(table).select(*RV.RECORD_COLUMNS)) == want
+    RV.merge_into_table(spark, table, batch, f"{scratch}/staging_2")
+    assert files() == merged
+    RV.merge_into_table(spark, table, first, f"{scratch}/staging_3")
+    assert files() == merged
+
+
 def test_an_unfinished_compaction_is_ignored_and_redone(spark, scratch):
     batches = _deliveries(spark)
     landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"

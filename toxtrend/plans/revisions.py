@@ -49,7 +49,14 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame, s
     the table by dynamic partition overwrite.  Other partitions are neither
     read nor written, so a merge costs the size of the years it touches, not
     of the table.  The staged copy stays, so a failed replace can be re-run.
+
+    A table that isn't there yet has nothing to replace and is written without a staged copy.  If the
+    stored rows stand against all updates, as when a batch is merged again, nothing is replaced.
     """
+    if not _exists(spark, table_path):
+        if not updates.isEmpty():
+            merge_latest(None, updates, key, columns).write.partitionBy("year").parquet(table_path)
+        return table_path
     touched = [r[0] for r in updates.select("year").distinct().collect()]
     if not touched:
         return table_path
@@ -57,11 +64,14 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame, s
     in_touched = F.col("year").isin(known) if known else F.lit(False)
     if None in touched:
         in_touched = in_touched | F.col("year").isNull()
-    current = (spark.read.parquet(table_path).filter(in_touched)
-               if _exists(spark, table_path) else None)
-    merge_latest(current, updates, key, columns).write.partitionBy("year").parquet(staging_path)
-    (spark.read.parquet(staging_path).select(*columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table_path))
+    current = spark.read.parquet(table_path).filter(in_touched)
+    # The last column compared: of equal rows, the stored one wins.
+    merged = merge_latest(current.withColumn("stored", F.lit(True)), updates.withColumn("stored", F.lit(False)), key, [*columns, "stored"])
+    merged.write.partitionBy("year").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    if not staged.where("NOT stored").isEmpty():
+        (staged.select(*columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table_path))
     return table_path
 
 
