@@ -88,6 +88,15 @@ def test_compaction_keeps_rows_and_bounds_files(spark, scratch):
     assert [tuple(x) for x in report] == [(2005, 120, 1, 1), (2006, 1, 1, 1)]
 
 
+def test_compaction_report_reads_the_new_table_once(spark, scratch):
+    rows = [record(61, 1, 1, 1), record(61, 1, 1, 1), record(61, 1, 2, 2), record(62, 1, 1, 1, year=None), (*record(63, 1, 1, 1, year=2007)[:-1], None)]
+    spark.createDataFrame(rows, RAW_DDL).write.partitionBy("year").parquet(f"{scratch}/table")
+    report = jobs.compact_person_table(spark, f"{scratch}/table", f"{scratch}/new")
+    assert sorted(map(tuple, report.collect())) == [(2005, 3, 1, 1), (2007, 1, 0, 1)]  # rows without a year are kept, not reported
+    assert spark.read.parquet(f"{scratch}/new/table").count() == len(rows)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_quartiles_of_few_values_and_of_none(spark):
     few = spark.createDataFrame([(7, None), (1, None), (7, None), (2, None), (None, None)], "a int, b int")
     found = {x["column_name"]: tuple(x)[1:] for x in profiles.numeric_profile(few, ["a", "b"]).collect()}

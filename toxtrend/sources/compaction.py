@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxtrend.operators.aggregates import require_same_rows
@@ -12,10 +12,13 @@ from toxtrend.session import broadcast_if_small
 FILE_ROWS = 1_000_000
 
 
-def file_counts(table: DataFrame, by: str = "year") -> DataFrame:
-    """Per value of the partition column ``by``: its rows and data files, of a table read from files."""
-    return (table.groupBy(by, F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n"))
-            .groupBy(by).agg(F.sum("n").alias("rows"), F.count("*").alias("files")))
+def file_counts(table: DataFrame, by: str = "year", **distinct: Column) -> DataFrame:
+    """Per value of the partition column ``by``: its rows and data files, of a table read from files.
+
+    Each further column, given by name, is counted in the same pass: its distinct values, NULL not among them.
+    """
+    files = table.groupBy(by, F.col("_metadata.file_path").alias("file"), *(c.alias(name) for name, c in distinct.items())).agg(F.count("*").alias("n"))
+    return files.groupBy(by).agg(F.sum("n").alias("rows"), F.countDistinct("file").alias("files"), *(F.countDistinct(name).alias(name) for name in distinct))
 
 
 def compact_table(spark: SparkSession, path: str, compacted: str, columns: list[str], by: str = "year", file_rows: int = FILE_ROWS) -> DataFrame:
@@ -29,7 +32,8 @@ def compact_table(spark: SparkSession, path: str, compacted: str, columns: list[
     leaves only an unfinished new folder.
     """
     old = spark.read.parquet(path)
-    parts = broadcast_if_small(file_counts(old, by).select(F.col(by).alias("of"), F.ceil(F.col("rows") / file_rows).alias("parts")))
+    counted = file_counts(old, by).select(F.col(by).alias("of"), F.ceil(F.col("rows") / file_rows).alias("parts"))
+    parts = broadcast_if_small(spark.createDataFrame(counted.toArrow()))  # a row per value; counted once
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
     dealt = old.select(*columns, place).join(parts, F.col(by).eqNullSafe(F.col("of")))
     (dealt.withColumn("part", F.pmod("place", "parts")).repartition(by, "part").select(*columns)
